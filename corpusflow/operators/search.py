@@ -46,7 +46,11 @@ HITS = T.StructType(
     [T.StructField("query_id", T.LongType()), T.StructField("id", T.StringType()), T.StructField("score", T.DoubleType())]
 )
 
-RANK_ORDER = [F.col("score").desc_nulls_last(), F.col("id").asc()]
+
+
+def rank_order() -> list[Column]:
+    """Score descending with nulls last, then id ascending."""
+    return [F.col("score").desc_nulls_last(), F.col("id").asc()]
 
 
 def _empty_hits(spark) -> DataFrame:
@@ -77,9 +81,9 @@ def topk(
     scored = rows.where(V.well_formed("embedding", len(q))).select("id", V.cosine_to("embedding", q).alias("score"))
     if k <= 0:
         scored = scored.limit(0)
-    top = scored.orderBy(*RANK_ORDER).limit(max(k, 0))
+    top = scored.orderBy(*rank_order()).limit(max(k, 0))
     # At most k rows reach this window.
-    return top.select(F.row_number().over(Window.orderBy(*RANK_ORDER)).alias("rank"), "id", "score")
+    return top.select(F.row_number().over(Window.orderBy(*rank_order())).alias("rank"), "id", "score")
 
 
 def _select_topk(key: np.ndarray, id_rank: np.ndarray, k: int) -> np.ndarray:
@@ -166,7 +170,7 @@ def _collect_block(block: DataFrame, dim: int, extra: str | None = None):
 
 def final_topk(candidates: DataFrame, k: int) -> DataFrame:
     """Global top k per query from partial candidates (a group-limited window)."""
-    w = Window.partitionBy("query_id").orderBy(*RANK_ORDER)
+    w = Window.partitionBy("query_id").orderBy(*rank_order())
     return (
         candidates.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
