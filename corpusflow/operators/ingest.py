@@ -22,10 +22,9 @@ from corpusflow.operators import corpus as C
 
 
 def distinct_submissions(texts: DataFrame) -> DataFrame:
-    """One row per ``seq`` (replayed deliveries are identical rows)."""
-    return texts.groupBy("seq").agg(
-        F.first("text", ignorenulls=True).alias("text"), F.min("received_at").alias("received_at")
-    )
+    """One row per ``seq``: replayed deliveries are identical rows, so a hash
+    ``distinct`` (partially applied before the shuffle) removes them."""
+    return texts.select("seq", "text", "received_at").distinct()
 
 
 def with_content_ids(texts: DataFrame, key, text_col: str = "text", out: str = "id") -> DataFrame:

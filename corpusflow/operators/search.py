@@ -272,12 +272,35 @@ def _assign_kernel(bc):
     return run
 
 
+def _local_lloyd(X: np.ndarray, C: int, iters: int, seed: int) -> np.ndarray:
+    """k-means with cosine assignment on an in-memory sample (rows are unit vectors)."""
+    rnd = np.random.default_rng(seed)
+    cents = X[rnd.choice(len(X), size=C, replace=False)].copy()
+    for _ in range(iters):
+        best, fit = _assign(X, cents)
+        counts = np.bincount(best, minlength=C)
+        sums = np.zeros_like(cents)
+        np.add.at(sums, best, X)
+        new = cents.copy()
+        filled = counts > 0
+        new[filled] = sums[filled] / counts[filled][:, None]
+        empty = np.nonzero(~filled)[0]
+        if len(empty):
+            new[empty] = X[np.argsort(fit)[: len(empty)]]
+        if len(empty) == 0 and np.max(np.abs(new - cents)) <= 1e-13:
+            return new
+        cents = new
+    return cents
+
+
 def build_ivf(
     corpus: DataFrame,
     dim: int = S.DECLARED_DIM,
     cells: int | None = None,
     max_iter: int = 200,
     seed: int = 7,
+    fixed_point: bool = True,
+    sample_rows: int = 200_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster unit vectors into cells (Lloyd's k-means with cosine assignment).
 
@@ -285,7 +308,11 @@ def build_ivf(
     where each centroid is the mean of the unit vectors in its cell, each
     vector sits in the cell of its most similar centroid and no cell is empty
     (a fixed point). ``cells`` defaults to the ceiling of the square root of
-    the vector count. Only centroids (cells x dim doubles) are broadcast.
+    the vector count. Centroids are first fitted on a sample of at most
+    ``sample_rows`` vectors, then Lloyd passes over all vectors polish them to
+    the fixed point; only centroids (cells x dim doubles) are broadcast.
+    With ``fixed_point=False`` the passes may stop early; vectors are still
+    assigned to their most similar final centroid.
     """
     spark = corpus.sparkSession
     ship_package(spark)
@@ -294,12 +321,16 @@ def build_ivf(
     if n == 0:
         raise ValueError("no searchable vectors to index")
     C = min(n, cells or math.ceil(math.sqrt(n)))
-    seeds = units.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), F.col("id")).limit(C).select("unit").collect()
-    cents = np.array([r["unit"] for r in seeds], dtype=np.float64)
+    frac = min(1.0, sample_rows / n)
+    sample = units.sample(fraction=frac, seed=seed).select("unit").collect() if frac < 1.0 else units.select("unit").collect()
+    X = np.array([r["unit"] for r in sample], dtype=np.float64).reshape(len(sample), dim)
+    if len(X) < C:
+        X = np.array([r["unit"] for r in units.select("unit").limit(C).collect()], dtype=np.float64)
+    cents = _local_lloyd(X, C, 300, seed)
     stable = False
     for _ in range(max_iter):
         bc = spark.sparkContext.broadcast(cents)
-        stats = units.select("unit").mapInPandas(_lloyd_step(bc), _STATS)
+        stats = units.select("unit").mapInPandas(_lloyd_step(bc), _STATS).persist()
         members = (
             stats.where(F.col("cell") >= 0)
             .select("cell", "n", F.posexplode("sums").alias("pos", "v"))
@@ -307,8 +338,6 @@ def build_ivf(
             .agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
             .collect()
         )
-        worst = stats.where(F.col("cell") < 0).orderBy("fit").limit(C).collect()
-        bc.unpersist()
         sums = np.zeros_like(cents)
         counts = np.zeros(C, dtype=np.int64)
         for r in members:
@@ -319,20 +348,24 @@ def build_ivf(
         filled = counts > 0
         new[filled] = sums[filled] / counts[filled][:, None]
         empty = np.nonzero(~filled)[0]
-        for i, c in enumerate(empty):
-            if i < len(worst):
+        if len(empty):
+            # Re-seed empty cells with the worst-fitting vectors (one per batch).
+            worst = stats.where(F.col("cell") < 0).orderBy("fit").limit(len(empty)).collect()
+            for i, c in enumerate(empty[: len(worst)]):
                 new[c] = np.array(worst[i]["sums"], dtype=np.float64)
-        if len(empty) == 0 and np.max(np.abs(new - cents)) <= 1e-13:
+        stats.unpersist()
+        bc.unpersist()
+        done = len(empty) == 0 and np.max(np.abs(new - cents)) <= 1e-13
+        cents = new
+        if done:
             stable = True
-            cents = new
             break
-        cents = new
-    if not stable:
+        if not fixed_point and len(empty) == 0:
+            break
+    if not stable and fixed_point:
         raise RuntimeError("k-means did not reach a fixed point; raise max_iter")
     bc = spark.sparkContext.broadcast(cents)
-    assigned = units.select("id", "unit").mapInPandas(
-        _assign_kernel(bc), "id string, cell int"
-    )
+    assigned = units.select("id", "unit").mapInPandas(_assign_kernel(bc), "id string, cell int")
     assignments = assigned.join(units.select("id", "embedding"), "id").select("id", "cell", "embedding")
     centroids = spark.createDataFrame(
         [(int(i), [float(x) for x in cents[i]]) for i in range(C)], "cell int, centroid array<double>"
@@ -408,3 +441,73 @@ def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
     )
     per_query = hit.groupBy("query_id").agg((F.sum(F.coalesce("_hit", F.lit(0))) / F.count(F.lit(1))).alias("r"))
     return per_query.agg(F.count(F.lit(1)).alias("queries"), F.avg("r").alias("recall"))
+
+
+def _probe_cells_kernel(bc, margin: float):
+    """Per vector: every cell whose centroid angle is within ``margin`` of its best cell's."""
+
+    def run(batches):
+        cents = bc.value
+        norms = np.linalg.norm(cents, axis=1)
+        norms[norms == 0.0] = 1.0
+        cu = cents / norms[:, None]
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            units = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
+            ang = np.arccos(np.clip(units @ cu.T, -1.0, 1.0))
+            bound = ang.min(axis=1)[:, None] + margin
+            r, c = np.nonzero(ang <= bound)
+            yield pd.DataFrame({"id": pdf["id"].to_numpy()[r], "cell": c.astype(np.int32)})
+
+    return run
+
+
+def near_duplicates(
+    corpus: DataFrame,
+    threshold: float = 0.999,
+    dim: int = S.DECLARED_DIM,
+    bucket_rows: int = 2_000,
+    iterations: int = 10,
+) -> DataFrame:
+    """Unordered pairs of distinct rows whose cosine similarity is at least ``threshold``.
+
+    Exact, without comparing all pairs: vectors are clustered into cells
+    (:func:`build_ivf`). If cos(u, w) >= threshold the angle between them is
+    at most d = acos(threshold), and by the triangle inequality on the sphere
+    w's cell lies within 2d of u's best centroid angle. Each vector therefore
+    probes only those cells, and is compared with the members of each probed
+    cell, keeping ``id_a < id_b`` so every pair is reported once. Large cells
+    are split into salted buckets of about ``bucket_rows`` members (the probes
+    are replicated to each bucket), so a dense cell never lands in one task.
+    """
+    spark = corpus.sparkSession
+    ship_package(spark)
+    assignments, centroids = build_ivf(corpus, dim, max_iter=iterations, fixed_point=False)
+    members = checkpoint(assignments)
+    cent_rows = centroids.orderBy("cell").collect()
+    cents = np.array([r["centroid"] for r in cent_rows], dtype=np.float64)
+    margin = 2.0 * math.acos(min(1.0, max(-1.0, threshold))) + 1e-9
+    bc = spark.sparkContext.broadcast(cents)
+    units = unit_vectors(corpus, dim).select("id", "unit")
+    probes = units.mapInPandas(_probe_cells_kernel(bc, margin), "id string, cell int")
+    # One row per cell: the bucket count of every cell is a bounded table.
+    buckets = members.groupBy("cell").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows))).cast("int").alias("_buckets")
+    )
+    m = members.join(F.broadcast(buckets), "cell").select(
+        "cell",
+        F.pmod(F.xxhash64("id"), F.col("_buckets")).cast("int").alias("_b"),
+        F.col("id").alias("id_b"),
+        F.col("embedding").alias("_vb"),
+        V.norm("embedding").alias("_nb"),
+    )
+    p = (
+        probes.join(F.broadcast(buckets), "cell")
+        .join(members.select("id", F.col("embedding").alias("_va"), V.norm("embedding").alias("_na")), "id")
+        .select("cell", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_b"), F.col("id").alias("id_a"), "_va", "_na")
+    )
+    # Norms are computed once per row; each candidate pair costs one dot product.
+    score = V.dot("_va", F.col("_vb")) / (F.col("_na") * F.col("_nb"))
+    pairs = p.join(m, ["cell", "_b"]).where((F.col("id_a") < F.col("id_b")) & (score >= F.lit(threshold)))
+    return pairs.select("id_a", "id_b", score.alias("score"))

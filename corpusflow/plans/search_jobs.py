@@ -98,3 +98,8 @@ def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(t1 - t0).alias("exact_seconds"),
         F.lit(t2 - t1).alias("approx_seconds"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str, threshold: float = 0.999) -> DataFrame:
+    """Pairs of stored documents whose vectors have cosine similarity of at least 0.999."""
+    return SR.near_duplicates(_corpus(spark, tables_dir), threshold)

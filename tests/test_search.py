@@ -113,3 +113,26 @@ def test_ivf_probing_every_cell_equals_knn(spark):
     approx = SR.ivf_search(assignments, centroids, qdf, k=5, n_probe=max(1, cells // 3), dim=dim)
     recall = SR.recall_at_k(approx, SR.knn(corpus, qdf, k=5, dim=dim)).collect()[0].recall
     assert 0.0 < recall <= 1.0
+
+
+def test_near_duplicates_match_brute_force(spark):
+    rnd = random.Random(21)
+    dim = 6
+    base = [[rnd.gauss(0, 1) for _ in range(dim)] for _ in range(60)]
+    rows = []
+    for i, v in enumerate(base):
+        rows.append((f"b{i:03d}", v))
+        if i % 4 == 0:
+            rows.append((f"n{i:03d}", [x + rnd.gauss(0, 0.01) for x in v]))
+        if i % 9 == 0:
+            rows.append((f"x{i:03d}", list(v)))
+    rows.append(("zero", [0.0] * dim))
+    corpus = corpus_df(spark, rows)
+    got = {(r.id_a, r.id_b) for r in SR.near_duplicates(corpus, 0.999, dim=dim, bucket_rows=5).collect()}
+    want = set()
+    for i, (a, va) in enumerate(rows):
+        for b, vb in rows[i + 1 :]:
+            s = cos(va, vb)
+            if s is not None and s >= 0.999:
+                want.add(tuple(sorted((a, b))))
+    assert got == want and len(want) > 10
