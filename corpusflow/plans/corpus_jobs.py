@@ -122,3 +122,100 @@ def coerce_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every stored vector against the declared size."""
     return C.validate_embeddings(read_table(spark, tables_dir, "corpus_rows"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CORPUS_SCAN_SQL = "SELECT id, text, created, embedding, task_id FROM corpus_rows"
+
+LOOKUP_PATCHED_IDS_SQL = """
+WITH keys AS (
+  SELECT DISTINCT lower(regexp_replace(id, '^\\s+|\\s+$', '', 'g')) AS id FROM corpus_patches
+)
+SELECT k.id, c.id IS NOT NULL AS found, c.text, c.created
+FROM keys k LEFT JOIN corpus_rows c ON c.id = k.id
+WHERE regexp_full_match(k.id, '[0-9a-f]{32}')
+"""
+
+DELETE_CANCELLED_REPORT_SQL = """
+WITH keys AS (
+  SELECT DISTINCT json_extract_string(payload_ref, '$.id') AS id
+  FROM embed_tasks
+  WHERE status IN ('cancelled', 'expired')
+    AND json_valid(payload_ref) AND json_type(payload_ref) = 'OBJECT'
+    AND json_type(payload_ref, '$.id') = 'VARCHAR'
+)
+SELECT k.id, k.id IN (SELECT id FROM corpus_rows) AS deleted FROM keys k
+"""
+
+PATCHED_CORPUS_SQL = """
+WITH p AS (
+  SELECT seq, lower(trim(id)) AS id,
+         list_distinct(list_filter(fields, lambda f: f IN ('text', 'created', 'embedding', 'task_id'))) AS f,
+         text, created, embedding, task_id
+  FROM corpus_patches
+),
+ok AS (
+  SELECT p.* FROM p JOIN corpus_rows c ON c.id = p.id
+  WHERE NOT (list_contains(f, 'text') AND p.text IS NULL)
+    AND NOT (list_contains(f, 'created') AND p.created IS NULL)
+    AND NOT (list_contains(f, 'embedding') AND p.embedding IS NOT NULL
+             AND NOT (len(p.embedding) = 64 AND list_count(p.embedding) = 64))
+),
+last_text AS (SELECT id, arg_max(text, seq) AS v FROM ok WHERE list_contains(f, 'text') GROUP BY id),
+last_created AS (SELECT id, arg_max(created, seq) AS v FROM ok WHERE list_contains(f, 'created') GROUP BY id),
+last_embedding AS (SELECT id, arg_max_null(embedding, seq) AS v FROM ok WHERE list_contains(f, 'embedding') GROUP BY id),
+last_task AS (SELECT id, arg_max_null(task_id, seq) AS v FROM ok WHERE list_contains(f, 'task_id') GROUP BY id)
+SELECT c.id,
+       CASE WHEN t.id IS NULL THEN c.text ELSE t.v END AS text,
+       CASE WHEN cr.id IS NULL THEN c.created ELSE cr.v END AS created,
+       CASE WHEN e.id IS NULL THEN c.embedding ELSE e.v END AS embedding,
+       CASE WHEN k.id IS NULL THEN c.task_id ELSE k.v END AS task_id
+FROM corpus_rows c
+LEFT JOIN last_text t ON t.id = c.id
+LEFT JOIN last_created cr ON cr.id = c.id
+LEFT JOIN last_embedding e ON e.id = c.id
+LEFT JOIN last_task k ON k.id = c.id
+"""
+
+CONFORMED_CORPUS_SQL = """
+SELECT id, text, created, embedding, task_id FROM corpus_rows
+WHERE embedding IS NULL OR (len(embedding) = 64 AND list_count(embedding) = 64)
+"""
+
+CHECKED_CORPUS_SQL = """
+WITH r AS (
+  SELECT c.*, count(*) OVER (PARTITION BY id) AS n FROM corpus_rows c
+),
+v AS (
+  SELECT id, CASE
+    WHEN id IS NULL OR NOT regexp_full_match(id, '[0-9a-f]{32}') THEN 'bad_id'
+    WHEN n > 1 THEN 'duplicate_id'
+    WHEN text IS NULL THEN 'null_text'
+    WHEN created IS NULL THEN 'null_created'
+    WHEN embedding IS NOT NULL AND len(embedding) <> 64 THEN 'bad_size'
+    WHEN embedding IS NOT NULL AND list_count(embedding) <> 64 THEN 'null_element'
+  END AS reason
+  FROM r
+)
+SELECT id, reason IS NULL AS valid, reason FROM v
+"""
+
+COERCED_PATCH_IDS_SQL = """
+SELECT seq, id AS raw_id,
+       CASE WHEN regexp_full_match(lower(regexp_replace(id, '^\\s+|\\s+$', '', 'g')), '[0-9a-f]{32}')
+            THEN lower(regexp_replace(id, '^\\s+|\\s+$', '', 'g')) END AS id,
+       regexp_full_match(lower(regexp_replace(id, '^\\s+|\\s+$', '', 'g')), '[0-9a-f]{32}') AS valid
+FROM corpus_patches
+"""
+
+EMBEDDING_CHECKS_SQL = """
+SELECT id, reason IS NULL AS valid, reason FROM (
+  SELECT id, CASE
+    WHEN embedding IS NULL THEN NULL
+    WHEN len(embedding) <> 64 THEN 'wrong_size'
+    WHEN list_count(embedding) <> 64 THEN 'null_element'
+  END AS reason
+  FROM corpus_rows
+)
+"""

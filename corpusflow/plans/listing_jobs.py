@@ -106,3 +106,44 @@ def paginate_requests(spark: SparkSession, tables_dir: str, page: int = 3, size:
         position="pos",
     )
     return out.select((F.col("pos") + F.lit(skip)).cast("int").alias("pos"), "query_id", "asked_at")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+FAILED_TASKS_SQL = "SELECT id, status FROM embed_tasks WHERE status = 'failed'"
+TASKS_OF_OTHER_WORKERS_SQL = "SELECT id, worker_id FROM embed_tasks WHERE worker_id <> 'embed-w07'"
+TASKS_RESERVED_MORE_THAN_ONCE_SQL = "SELECT id, attempts FROM embed_tasks WHERE attempts > 1"
+TASKS_CREATED_SINCE_SQL = "SELECT id, created_at FROM embed_tasks WHERE created_at >= TIMESTAMP '2026-08-01 00:00:00'"
+TASKS_FINISHED_BEFORE_SQL = "SELECT id, finished_at FROM embed_tasks WHERE finished_at < TIMESTAMP '2026-04-01 00:00:00'"
+TASKS_NEVER_RESERVED_SQL = "SELECT id, attempts FROM embed_tasks WHERE attempts <= 0"
+TASKS_WAITING_SQL = "SELECT id, status FROM embed_tasks WHERE status IN ('pending', 'retry_scheduled')"
+COMPLETED_AFTER_RETRIES_SQL = "SELECT id, status, attempts FROM embed_tasks WHERE status = 'completed' AND attempts > 1"
+CHUNK_TASKS_OR_MANY_ATTEMPTS_SQL = "SELECT id, handler, attempts FROM embed_tasks WHERE handler = 'embed_chunk' OR attempts >= 3"
+TASKS_NOT_OF_WORKER_SQL = "SELECT id, worker_id FROM embed_tasks WHERE NOT (worker_id = 'embed-w07')"
+TEXT_AND_ID_SQL = "SELECT text, id FROM corpus_rows"
+
+FAILING_TASKS_PAGE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY attempts DESC NULLS LAST, created_at ASC NULLS LAST, id ASC) AS INTEGER) AS pos,
+       id, attempts, created_at, status
+FROM (
+  SELECT * FROM embed_tasks WHERE status IN ('failed', 'retry_scheduled')
+  ORDER BY attempts DESC NULLS LAST, created_at ASC NULLS LAST, id ASC
+  LIMIT 50 OFFSET 20
+)
+"""
+
+CORPUS_IN_TASK_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY task_id ASC NULLS LAST, created DESC NULLS LAST, id ASC) AS pos, id, task_id, created
+FROM corpus_rows
+"""
+
+FIRST_TASKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at, id) AS INTEGER) AS pos, id, created_at
+FROM (SELECT id, created_at FROM embed_tasks ORDER BY created_at, id LIMIT 100)
+"""
+
+THIRD_PAGE_OF_REQUESTS_SQL = """
+SELECT CAST(pos AS INTEGER) AS pos, query_id, asked_at
+FROM (SELECT row_number() OVER (ORDER BY asked_at, query_id) AS pos, query_id, asked_at FROM query_texts)
+WHERE pos BETWEEN 51 AND 75
+"""
