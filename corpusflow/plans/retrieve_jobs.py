@@ -46,3 +46,45 @@ def ingest_to_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
     backfilled = out.write(filled, "corpus_backfilled")
     hits = R.retrieve(read_table(spark, tables_dir, "query_texts"), embedder, backfilled)
     return out.write(R.answer(hits), "answers")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+RANKED_HITS_SQL = """
+WITH ev AS (SELECT text, any_value(embedding) AS embedding FROM embedder_vectors GROUP BY text),
+q AS (
+  SELECT q.query_id, CASE WHEN q.k IS NULL THEN 10 WHEN q.k < 0 THEN 0 ELSE q.k END AS k,
+         CASE WHEN len(ev.embedding) = 64 THEN ev.embedding END AS qv
+  FROM query_texts q LEFT JOIN ev ON ev.text = q.query
+),
+cv AS (SELECT id, text, created, embedding AS v FROM corpus_rows WHERE len(embedding) = 64 AND list_count(embedding) = 64),
+scored AS (
+  SELECT q.query_id, q.k, cv.id, cv.text, cv.created,
+         CASE WHEN sqrt(list_dot_product(v::DOUBLE[], v::DOUBLE[])) * sqrt(list_dot_product(qv::DOUBLE[], qv::DOUBLE[])) = 0 THEN NULL
+              ELSE list_dot_product(v::DOUBLE[], qv::DOUBLE[])
+                   / (sqrt(list_dot_product(v::DOUBLE[], v::DOUBLE[])) * sqrt(list_dot_product(qv::DOUBLE[], qv::DOUBLE[]))) END AS score
+  FROM q, cv WHERE q.qv IS NOT NULL AND q.k > 0
+),
+ranked AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC NULLS LAST, id) AS rank FROM scored)
+  WHERE rank <= k
+)
+SELECT query_id, 'OK' AS status, CAST(rank AS INTEGER) AS rank, id, text, created, score FROM ranked
+UNION ALL
+SELECT query_id, CASE WHEN qv IS NULL THEN 'INVALID' ELSE 'NO_RESULTS' END, NULL, NULL, NULL, NULL, NULL
+FROM q WHERE query_id NOT IN (SELECT query_id FROM ranked)
+"""
+
+EXTRACTIVE_ANSWERS_SQL = f"""
+WITH h AS ({RANKED_HITS_SQL})
+SELECT query_id, any_value(status) AS status,
+       CASE WHEN any_value(status) = 'OK' THEN arg_min(text, rank) END AS response,
+       CASE WHEN any_value(status) = 'OK' THEN list(id ORDER BY rank) ELSE [] END AS used_source_ids
+FROM h GROUP BY query_id
+"""
+
+DAILY_REQUEST_STATUS_SQL = f"""
+WITH a AS ({EXTRACTIVE_ANSWERS_SQL})
+SELECT CAST(q.asked_at AS DATE) AS day, a.status, count(*) AS queries
+FROM a JOIN query_texts q USING (query_id) GROUP BY 1, 2
+"""

@@ -103,3 +103,54 @@ def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str, threshold: float = 0.999) -> DataFrame:
     """Pairs of stored documents whose vectors have cosine similarity of at least 0.999."""
     return SR.near_duplicates(_corpus(spark, tables_dir), threshold)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_COSINE = """
+CASE WHEN sqrt(list_dot_product(v::DOUBLE[], v::DOUBLE[])) * sqrt(list_dot_product(q::DOUBLE[], q::DOUBLE[])) = 0 THEN NULL
+     ELSE list_dot_product(v::DOUBLE[], q::DOUBLE[])
+          / (sqrt(list_dot_product(v::DOUBLE[], v::DOUBLE[])) * sqrt(list_dot_product(q::DOUBLE[], q::DOUBLE[]))) END
+"""
+
+
+def _topk_sql(dim: int, where: str = "TRUE") -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, id) AS INTEGER) AS rank, id, score
+FROM (
+  SELECT id, {_COSINE.replace('q::', f'list_resize([1.0], {dim}, 1.0)::')} AS score
+  FROM (SELECT id, embedding AS v FROM corpus_rows
+        WHERE embedding IS NOT NULL AND len(embedding) = {dim} AND list_count(embedding) = {dim} AND {where})
+  ORDER BY score DESC NULLS LAST, id LIMIT 10
+)
+"""
+
+
+TOP10_ALL_ONES_SQL = _topk_sql(64)
+TOP10_ALL_ONES_48_SQL = _topk_sql(48)
+TOP10_ALL_ONES_SINCE_AUGUST_SQL = _topk_sql(64, "created >= TIMESTAMP '2026-08-01 00:00:00'")
+
+TOP10_PER_REQUEST_SQL = f"""
+WITH ev AS (SELECT text, any_value(embedding) AS embedding FROM embedder_vectors GROUP BY text),
+qv AS (
+  SELECT q.query_id, ev.embedding AS q FROM query_texts q JOIN ev ON ev.text = q.query
+  WHERE len(ev.embedding) = 64 AND list_count(ev.embedding) = 64
+    AND list_bool_or(list_transform(ev.embedding, lambda x: x <> 0))
+),
+cv AS (SELECT id, embedding AS v FROM corpus_rows WHERE len(embedding) = 64 AND list_count(embedding) = 64),
+scored AS (SELECT query_id, id, {_COSINE} AS score FROM qv, cv)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC NULLS LAST, id) AS rank FROM scored
+) WHERE rank <= 10
+"""
+
+NEAR_DUPLICATE_PAIRS_SQL = """
+WITH v AS (
+  SELECT id, embedding::DOUBLE[] AS e, sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS n
+  FROM corpus_rows
+  WHERE len(embedding) = 64 AND list_count(embedding) = 64 AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
+)
+SELECT a.id AS id_a, b.id AS id_b, list_dot_product(a.e, b.e) / (a.n * b.n) AS score
+FROM v a JOIN v b ON a.id < b.id
+WHERE list_dot_product(a.e, b.e) / (a.n * b.n) >= 0.999
+"""
