@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow import schema as S
 from corpusflow.plans.embed_jobs import lookup_embedder
-from corpusflow.plans.envelope_jobs import DUE_AS_OF
+from corpusflow.plans.envelope_jobs import DECODED_MESSAGES_SQL, DUE_AS_OF
 from corpusflow.plans.params import INGEST_NOW, content_key
 from corpusflow.sources import RunFolder, read_table
 from corpusflow.sources.tables import table_path
@@ -66,3 +66,10 @@ def stream_task_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.ledger(spark, tasks, out.sub("tables")).select(
         "id", "status", "started_at", "finished_at", "attempts", "worker_id", "last_error", "reservation_ref"
     )
+
+
+# Reference SQL (DuckDB): a stream, once consumed, equals the batch result.
+
+STREAM_DECODED_MESSAGES_SQL = (
+    "SELECT message_id, task_id, payload, queue_ref, available_at, is_due FROM (" + DECODED_MESSAGES_SQL + ")"
+)
