@@ -11,6 +11,7 @@ from corpusflow import schema as S
 from corpusflow.plans.embed_jobs import lookup_embedder
 from corpusflow.plans.envelope_jobs import DECODED_MESSAGES_SQL, DUE_AS_OF
 from corpusflow.plans.params import INGEST_NOW, content_key
+from corpusflow.plans.task_jobs import CURRENT_LEDGER_SQL
 from corpusflow.sources import RunFolder, read_table
 from corpusflow.sources.tables import table_path
 from corpusflow.streaming import embed as SE
@@ -73,3 +74,9 @@ def stream_task_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAM_DECODED_MESSAGES_SQL = (
     "SELECT message_id, task_id, payload, queue_ref, available_at, is_due FROM (" + DECODED_MESSAGES_SQL + ")"
 )
+
+STREAMED_TASK_STATE_SQL = (
+    "SELECT id, status, started_at, finished_at, attempts, worker_id, last_error, reservation_ref FROM ("
+    + CURRENT_LEDGER_SQL
+    + ")"
+)
