@@ -53,7 +53,10 @@ def knn_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _build_index(spark: SparkSession, tables_dir: str, out: RunFolder) -> tuple[DataFrame, DataFrame]:
     assignments, centroids = SR.build_ivf(_corpus(spark, tables_dir))
-    index = out.write(assignments, "index", partition_by=["cell"])
+    # Range partitions on (cell, id) keep tasks balanced and give about one file
+    # per cell, while a very large cell still spreads over several tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    index = out.write(assignments.repartitionByRange(parts, "cell", "id"), "index", partition_by=["cell"])
     centroids = out.write(centroids, "centroids")
     return index, centroids
 
