@@ -220,12 +220,26 @@ _STATS = T.StructType(
 )
 
 
+def _row_steps(rows: int, cols: int) -> range:
+    """Row offsets so that each (rows x cols) product holds a bounded number of cells."""
+    step = max(1, _CELLS_PER_PRODUCT // max(1, cols))
+    return range(0, rows, step)
+
+
 def _assign(units: np.ndarray, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Most similar centroid per unit vector and that similarity, in bounded row chunks."""
     norms = np.linalg.norm(cents, axis=1)
     norms[norms == 0.0] = 1.0
-    sims = units @ (cents / norms[:, None]).T
-    best = np.argmax(sims, axis=1)
-    return best, sims[np.arange(len(best)), best]
+    cu = (cents / norms[:, None]).T
+    best = np.empty(len(units), dtype=np.int64)
+    fit = np.empty(len(units), dtype=np.float64)
+    step = max(1, _CELLS_PER_PRODUCT // max(1, cents.shape[0]))
+    for start in range(0, len(units), step):
+        sims = units[start : start + step] @ cu
+        b = np.argmax(sims, axis=1)
+        best[start : start + step] = b
+        fit[start : start + step] = sims[np.arange(len(b)), b]
+    return best, fit
 
 
 def _lloyd_step(bc):
@@ -385,10 +399,15 @@ def _probe_kernel(bc, n_probe: int):
             Q = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
             qn = np.linalg.norm(Q, axis=1)
             qn[qn == 0.0] = 1.0
-            sims = (Q / qn[:, None]) @ cu.T
             p = min(n_probe, cents.shape[0])
-            top = np.argpartition(-sims, p - 1, axis=1)[:, :p]
-            yield pd.DataFrame({"query_id": pdf["query_id"], "embedding": pdf["embedding"], "cells": [t.astype(np.int32).tolist() for t in top]})
+            cells = []
+            steps = _row_steps(len(Q), cents.shape[0])
+            for start in steps:
+                end = start + steps.step
+                sims = (Q[start:end] / qn[start:end, None]) @ cu.T
+                top = np.argpartition(-sims, p - 1, axis=1)[:, :p]
+                cells.extend(t.astype(np.int32).tolist() for t in top)
+            yield pd.DataFrame({"query_id": pdf["query_id"], "embedding": pdf["embedding"], "cells": cells})
 
     return run
 
@@ -455,10 +474,14 @@ def _probe_cells_kernel(bc, margin: float):
             if len(pdf) == 0:
                 continue
             units = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
-            ang = np.arccos(np.clip(units @ cu.T, -1.0, 1.0))
-            bound = ang.min(axis=1)[:, None] + margin
-            r, c = np.nonzero(ang <= bound)
-            yield pd.DataFrame({"id": pdf["id"].to_numpy()[r], "cell": c.astype(np.int32)})
+            ids = pdf["id"].to_numpy()
+            steps = _row_steps(len(units), cents.shape[0])
+            for start in steps:
+                chunk = units[start : start + steps.step]
+                ang = np.arccos(np.clip(chunk @ cu.T, -1.0, 1.0))
+                bound = ang.min(axis=1)[:, None] + margin
+                r, c = np.nonzero(ang <= bound)
+                yield pd.DataFrame({"id": ids[start : start + steps.step][r], "cell": c.astype(np.int32)})
 
     return run
 

@@ -46,9 +46,13 @@ def _status_of(kind: Column) -> Column:
 
 
 def distinct_events(transitions: DataFrame) -> DataFrame:
-    """One row per ``seq`` with ``copies``, the number of identical deliveries."""
-    cols = [c for c in transitions.columns if c != "seq"]
-    return transitions.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
+    """One row per ``seq`` with ``copies``, the number of identical deliveries.
+
+    Deliveries of one event are identical rows, so grouping by every column is
+    a hash aggregate (partially applied before the shuffle) that keeps one row
+    per seq.
+    """
+    return transitions.groupBy(*transitions.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def classify_events(events: DataFrame, tasks: DataFrame) -> DataFrame:
