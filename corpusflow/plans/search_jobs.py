@@ -16,8 +16,9 @@ from corpusflow.operators import search as SR
 from corpusflow.plans.embed_jobs import lookup_embedder
 from corpusflow.sources import RunFolder, read_table
 
-# Share of cells probed per query by default (at least one).
-PROBE_SHARE = 0.25
+# Cells probed per query by default: this share of all cells, and at least MIN_PROBES.
+PROBE_SHARE = 0.10
+MIN_PROBES = 8
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def ann_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _n_probe(centroids: DataFrame) -> int:
     cells = centroids.count()
-    return max(1, math.ceil(cells * PROBE_SHARE))
+    return min(cells, max(MIN_PROBES, math.ceil(cells * PROBE_SHARE)))
 
 
 def ann_search(spark: SparkSession, tables_dir: str) -> DataFrame:
