@@ -11,6 +11,13 @@ so the final outcomes equal the batch ingest over the whole stream:
 * ``corpus/``       corpus rows for those winners (latest per id counts)
 * ``work_items/``   one embedding work item per id inserted for the first time
 * ``quarantine/``   null texts
+
+Each micro-batch checks its ids against the stored ids and the earlier
+winners. The check against stored ids costs a pass over the stored ids in any
+design without a key index, and earlier winners are never more numerous than
+stored ids, so a batch costs O(batch + stored ids). Keyed streaming state
+(``applyInPandasWithState``) would avoid re-reading the winners but calls
+Python once per id, which measured about six times slower.
 """
 
 from __future__ import annotations
