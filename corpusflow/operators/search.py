@@ -486,6 +486,32 @@ def _probe_cells_kernel(bc, margin: float):
     return run
 
 
+_PAIRS = T.StructType(
+    [T.StructField("id_a", T.StringType()), T.StructField("id_b", T.StringType()), T.StructField("score", T.DoubleType())]
+)
+
+
+def _pair_block(threshold: float):
+    """One grid block: probes x members of a cell, compared with one matrix product."""
+
+    def run(probes: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if len(probes) == 0 or len(members) == 0:
+            return pd.DataFrame({"id_a": [], "id_b": [], "score": []})
+        a = np.stack(probes["_va"].to_numpy()).astype(np.float64)
+        b = np.stack(members["_vb"].to_numpy()).astype(np.float64)
+        na = np.linalg.norm(a, axis=1)
+        nb = np.linalg.norm(b, axis=1)
+        sc = (a @ b.T) / np.outer(na, nb)
+        ida = probes["id_a"].to_numpy(dtype=object)
+        idb = members["id_b"].to_numpy(dtype=object)
+        r, c = np.nonzero(sc >= threshold)
+        keep = ida[r] < idb[c]
+        r, c = r[keep], c[keep]
+        return pd.DataFrame({"id_a": ida[r], "id_b": idb[c], "score": sc[r, c]})
+
+    return run
+
+
 def near_duplicates(
     corpus: DataFrame,
     threshold: float = 0.999,
@@ -499,10 +525,13 @@ def near_duplicates(
     (:func:`build_ivf`). If cos(u, w) >= threshold the angle between them is
     at most d = acos(threshold), and by the triangle inequality on the sphere
     w's cell lies within 2d of u's best centroid angle. Each vector therefore
-    probes only those cells, and is compared with the members of each probed
-    cell, keeping ``id_a < id_b`` so every pair is reported once. Large cells
-    are split into salted buckets of about ``bucket_rows`` members (the probes
-    are replicated to each bucket), so a dense cell never lands in one task.
+    probes only those cells and is compared with the members of each probed
+    cell, keeping ``id_a < id_b`` so every pair is reported once.
+
+    Each cell is cut into a grid of blocks with at most about ``bucket_rows``
+    probes and members each: probes are replicated across the member chunks
+    of their cell and members across its probe chunks, so a dense cell is
+    spread over many tasks and every block is one bounded matrix product.
     """
     spark = corpus.sparkSession
     ship_package(spark)
@@ -513,24 +542,32 @@ def near_duplicates(
     margin = 2.0 * math.acos(min(1.0, max(-1.0, threshold))) + 1e-9
     bc = spark.sparkContext.broadcast(cents)
     units = unit_vectors(corpus, dim).select("id", "unit")
-    probes = units.mapInPandas(_probe_cells_kernel(bc, margin), "id string, cell int")
-    # One row per cell: the bucket count of every cell is a bounded table.
-    buckets = members.groupBy("cell").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows))).cast("int").alias("_buckets")
+    probes = checkpoint(units.mapInPandas(_probe_cells_kernel(bc, margin), "id string, cell int"))
+    member_counts = members.groupBy("cell").agg(F.count(F.lit(1)).alias("_m"))
+    probe_counts = probes.groupBy("cell").agg(F.count(F.lit(1)).alias("_p"))
+    # One row per cell: the grid shape of every cell is a bounded table.
+    grid = member_counts.join(probe_counts, "cell").select(
+        "cell",
+        F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(bucket_rows))).cast("int").alias("_mb"),
+        F.greatest(F.lit(1), F.ceil(F.col("_p") / F.lit(bucket_rows))).cast("int").alias("_pb"),
     )
-    m = members.join(F.broadcast(buckets), "cell").select(
+    m = members.join(F.broadcast(grid), "cell").select(
         "cell",
-        F.pmod(F.xxhash64("id"), F.col("_buckets")).cast("int").alias("_b"),
+        F.pmod(F.xxhash64("id"), F.col("_mb")).cast("int").alias("_mchunk"),
+        F.explode(F.sequence(F.lit(0), F.col("_pb") - 1)).alias("_pchunk"),
         F.col("id").alias("id_b"),
         F.col("embedding").alias("_vb"),
-        V.norm("embedding").alias("_nb"),
     )
     p = (
-        probes.join(F.broadcast(buckets), "cell")
-        .join(members.select("id", F.col("embedding").alias("_va"), V.norm("embedding").alias("_na")), "id")
-        .select("cell", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_b"), F.col("id").alias("id_a"), "_va", "_na")
+        probes.join(F.broadcast(grid), "cell")
+        .join(members.select("id", F.col("embedding").alias("_va")), "id")
+        .select(
+            "cell",
+            F.pmod(F.xxhash64("id", F.lit(1)), F.col("_pb")).cast("int").alias("_pchunk"),
+            F.explode(F.sequence(F.lit(0), F.col("_mb") - 1)).alias("_mchunk"),
+            F.col("id").alias("id_a"),
+            "_va",
+        )
     )
-    # Norms are computed once per row; each candidate pair costs one dot product.
-    score = V.dot("_va", F.col("_vb")) / (F.col("_na") * F.col("_nb"))
-    pairs = p.join(m, ["cell", "_b"]).where((F.col("id_a") < F.col("id_b")) & (score >= F.lit(threshold)))
-    return pairs.select("id_a", "id_b", score.alias("score"))
+    keys = ["cell", "_pchunk", "_mchunk"]
+    return p.groupBy(*keys).cogroup(m.groupBy(*keys)).applyInPandas(_pair_block(threshold), _PAIRS)
