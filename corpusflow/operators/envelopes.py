@@ -121,3 +121,27 @@ def reconcile(tasks: DataFrame, envelopes: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return j.select("task_id", in_ledger.alias("in_ledger"), messages.alias("messages"), "ledger_status", finding.alias("finding"))
+
+
+def unpublished_work(corpus: DataFrame, envelopes: DataFrame, tasks: DataFrame, repository: str = "raw_inputs") -> DataFrame:
+    """Rows still waiting for a vector that no work-item message on the stream asks for.
+
+    Such rows are never embedded by the stream (a work item lost between
+    insert and publish). One row per corpus row with a null vector and no
+    message whose payload names it: ``id``, ``task_id``, ``task_status`` (the
+    ledger status of its task, null if absent) and ``task_published`` (whether
+    any message carries its task id, for example with a bad payload).
+    """
+    named = envelopes.select(
+        P.string_field("payload_ref", "$.id").alias("id"),
+        (P.string_field("payload_ref", "$.repository") == F.lit(repository)).alias("_repo"),
+    ).where(F.col("_repo") & F.col("id").isNotNull()).select("id").distinct()
+    by_task = envelopes.select(F.col("task_id")).distinct().withColumn("_pub", F.lit(True))
+    status = tasks.select(F.col("id").alias("task_id"), F.col("status").alias("task_status"))
+    waiting = corpus.where(F.col("embedding").isNull()).select("id", "task_id")
+    return (
+        waiting.join(named, "id", "left_anti")
+        .join(status, "task_id", "left")
+        .join(by_task, "task_id", "left")
+        .select("id", "task_id", "task_status", F.coalesce(F.col("_pub"), F.lit(False)).alias("task_published"))
+    )

@@ -37,6 +37,15 @@ def envelope_latest_per_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EV.latest_per_task(read_table(spark, tables_dir, "task_envelopes"))
 
 
+def unpublished_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows waiting for a vector that no work-item message asks for."""
+    return EV.unpublished_work(
+        read_table(spark, tables_dir, "corpus_rows"),
+        read_table(spark, tables_dir, "task_envelopes"),
+        read_table(spark, tables_dir, "embed_tasks"),
+    )
+
+
 def envelope_ledger_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger against stream."""
     return EV.reconcile(read_table(spark, tables_dir, "embed_tasks"), read_table(spark, tables_dir, "task_envelopes"))
@@ -95,3 +104,15 @@ SELECT ids.task_id, t.id IS NOT NULL AS in_ledger, coalesce(m.n, 0) AS messages,
             WHEN m.n > 1 THEN 'republished' ELSE 'ok' END AS finding
 FROM ids LEFT JOIN embed_tasks t ON t.id = ids.task_id LEFT JOIN m ON m.task_id = ids.task_id
 """
+
+UNPUBLISHED_WORK_SQL = """
+WITH named AS (
+  SELECT DISTINCT json_extract_string(jp, '$.id') AS id
+  FROM (SELECT CASE WHEN payload_ref <> '' AND json_valid(payload_ref) THEN payload_ref END AS jp FROM task_envelopes)
+  WHERE json_type(jp) = 'OBJECT' AND json_type(jp, '$.id') = 'VARCHAR'
+    AND json_type(jp, '$.repository') = 'VARCHAR' AND json_extract_string(jp, '$.repository') = 'raw_inputs'
+)
+SELECT c.id, c.task_id, t.status AS task_status, c.task_id IN (SELECT task_id FROM task_envelopes) AND c.task_id IS NOT NULL AS task_published
+FROM corpus_rows c LEFT JOIN embed_tasks t ON t.id = c.task_id
+WHERE c.embedding IS NULL AND c.id NOT IN (SELECT id FROM named)
+"""

@@ -65,6 +65,7 @@ def extra_pairs():
         (VJ, "due_envelopes", "DUE_PER_TASK_SQL"),
         (VJ, "envelope_latest_per_task", "LATEST_MESSAGE_PER_TASK_SQL"),
         (VJ, "envelope_ledger_reconcile", "LEDGER_STREAM_FINDINGS_SQL"),
+        (VJ, "unpublished_work", "UNPUBLISHED_WORK_SQL"),
         (STJ, "stream_envelope_decode", "STREAM_DECODED_MESSAGES_SQL"),
         (STJ, "stream_task_state", "STREAMED_TASK_STATE_SQL"),
         (TJ, "transition_log_checks", "EVENT_VERDICTS_SQL"),
