@@ -24,6 +24,7 @@ def test_round_trip_through_message_fields(spark):
 
 
 def test_times_offsets_and_quarantine(spark):
+    # Made up for the test: a truncated payload and a time that is not ISO 8601.
     rows = [
         ("1-0", "t", "", "", "p", "h", "", "", "2026-09-05T12:00:00"),
         ("2-0", "t", "", "", "p", "h", "[]", "q", "2026-09-05T13:30:00+02:00"),
@@ -47,6 +48,7 @@ def test_times_offsets_and_quarantine(spark):
 
 
 def test_payload_statuses_and_sorted_json(spark):
+    # Made up for the test, including a deliberately broken JSON payload.
     tasks = spark.createDataFrame(
         [
             (i, None, None, "p", "h", p, "pending", AS_OF, None, None, 0, None, None, None, None)
