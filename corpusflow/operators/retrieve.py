@@ -39,9 +39,8 @@ def retrieve(
     embedded = E.embed_queries(asked, embedder, dim).join(asked.select("query_id", "_k"), "query_id")
     embedded = embedded.cache()
     searchable = embedded.where((F.col("status") == "OK") & (F.col("_k") > 0))
-    max_k = searchable.agg(F.max("_k")).first()[0] or 0
-    hits = SR.knn(corpus, searchable.select("query_id", "embedding"), k=int(max_k), dim=dim)
-    hits = hits.join(searchable.select("query_id", "_k"), "query_id").where(F.col("rank") <= F.col("_k"))
+    # Every request keeps its own k inside the scoring kernel.
+    hits = SR.knn(corpus, searchable.select("query_id", "embedding", "_k"), dim=dim, k_col="_k")
     docs = corpus.select("id", "text", "created")
     ranked = hits.join(docs, "id").select(
         "query_id", F.lit("OK").alias("status"), F.col("rank").cast("int").alias("rank"), "id", "text", "created", "score"

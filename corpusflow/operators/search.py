@@ -41,9 +41,16 @@ QUERY_BLOCK = 20_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # Scores computed per matrix product (rows x queries), to bound worker memory.
 _CELLS_PER_PRODUCT = 4_000_000
+# Multiply-adds allowed for fitting centroids on the driver's sample.
+_LOCAL_FLOP_BUDGET = 20_000_000_000
 
 HITS = T.StructType(
-    [T.StructField("query_id", T.LongType()), T.StructField("id", T.StringType()), T.StructField("score", T.DoubleType())]
+    [
+        T.StructField("query_id", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("k", T.IntegerType()),
+    ]
 )
 
 
@@ -105,11 +112,22 @@ def _select_topk(key: np.ndarray, id_rank: np.ndarray, k: int) -> np.ndarray:
     return mask
 
 
+def _k_groups(qk: np.ndarray, cols: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Split query columns into groups sharing a power-of-two k at least their own k."""
+    bucket = np.left_shift(1, np.ceil(np.log2(np.maximum(qk[cols], 1))).astype(np.int64))
+    return [(int(b), cols[bucket == b]) for b in np.unique(bucket)]
+
+
 def _score_kernel(block, k: int, with_cells: bool):
-    """Per Arrow batch: score rows against the broadcast query block, keep partial top-k per query."""
+    """Per Arrow batch: score rows against the broadcast query block, keep partial top-k per query.
+
+    Each query keeps at least its own k candidates (queries are grouped by k
+    rounded up to a power of two, so a large k for one query does not widen
+    every query's candidate list).
+    """
 
     def run(batches):
-        qids, Q, probes = block.value
+        qids, Q, probes, qk = block.value
         qn = np.linalg.norm(Q, axis=1)
         for pdf in batches:
             if len(pdf) == 0:
@@ -126,21 +144,23 @@ def _score_kernel(block, k: int, with_cells: bool):
                 groups = [(np.arange(len(ids)), np.arange(len(qids)))]
             for rows, qcols in groups:
                 step = max(1, _CELLS_PER_PRODUCT // max(1, len(rows)))
-                for start in range(0, len(qcols), step):
-                    qc = qcols[start : start + step]
-                    dots = vecs[rows] @ Q[qc].T
-                    denom = vn[rows][:, None] * qn[qc][None, :]
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        sc = np.where(denom == 0.0, np.nan, dots / denom)
-                    key = np.where(np.isnan(sc), -np.inf, sc)
-                    r, c = np.nonzero(_select_topk(key, id_rank[rows], k))
-                    yield pd.DataFrame(
-                        {
-                            "query_id": qids[qc][c].astype(np.int64),
-                            "id": ids[rows][r],
-                            "score": pd.Series(sc[r, c]).astype("Float64"),
-                        }
-                    )
+                for kk, kcols in ([(k, qcols)] if qk is None else _k_groups(qk, np.asarray(qcols))):
+                    for start in range(0, len(kcols), step):
+                        qc = kcols[start : start + step]
+                        dots = vecs[rows] @ Q[qc].T
+                        denom = vn[rows][:, None] * qn[qc][None, :]
+                        with np.errstate(divide="ignore", invalid="ignore"):
+                            sc = np.where(denom == 0.0, np.nan, dots / denom)
+                        key = np.where(np.isnan(sc), -np.inf, sc)
+                        r, c = np.nonzero(_select_topk(key, id_rank[rows], kk))
+                        yield pd.DataFrame(
+                            {
+                                "query_id": qids[qc][c].astype(np.int64),
+                                "id": ids[rows][r],
+                                "score": pd.Series(sc[r, c]).astype("Float64"),
+                                "k": (np.full(len(c), k) if qk is None else qk[qc][c]).astype(np.int32),
+                            }
+                        )
 
     return run
 
@@ -158,46 +178,60 @@ def _blocks(queries: DataFrame, block_size: int) -> list[DataFrame]:
     ]
 
 
-def _collect_block(block: DataFrame, dim: int, extra: str | None = None):
+def _collect_block(block: DataFrame, dim: int, extra: str | None = None, k_col: str | None = None):
     rows = block.collect()
     nbytes = len(rows) * dim * 8
     if nbytes > MAX_BROADCAST_BYTES:
         raise ValueError(f"query block of {nbytes} bytes exceeds the broadcast bound")
     qids = np.array([r["query_id"] for r in rows], dtype=np.int64)
     Q = np.array([r["embedding"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
-    return qids, Q, ([r[extra] for r in rows] if extra else None)
+    qk = np.array([r[k_col] for r in rows], dtype=np.int64) if k_col else None
+    return qids, Q, ([r[extra] for r in rows] if extra else None), qk
 
 
-def final_topk(candidates: DataFrame, k: int) -> DataFrame:
-    """Global top k per query from partial candidates (a group-limited window)."""
+def final_topk(candidates: DataFrame, k: int | None = None) -> DataFrame:
+    """Global top k per query from partial candidates (a group-limited window).
+
+    With ``k=None`` each query keeps the ``k`` carried by its candidates.
+    """
     w = Window.partitionBy("query_id").orderBy(*rank_order())
+    limit = F.col("k") if k is None else F.lit(k)
     return (
         candidates.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
+        .where(F.col("rank") <= limit)
         .select("query_id", "rank", "id", "score")
     )
 
 
-def knn(corpus: DataFrame, queries: DataFrame, k: int = 10, dim: int = S.DECLARED_DIM, block_size: int = QUERY_BLOCK) -> DataFrame:
+def knn(
+    corpus: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    dim: int = S.DECLARED_DIM,
+    block_size: int = QUERY_BLOCK,
+    k_col: str | None = None,
+) -> DataFrame:
     """Exact cosine top-k for every query: ``query_id``, ``rank``, ``id``, ``score``.
 
-    ``queries`` has ``query_id`` (unique) and a well-formed ``embedding``.
+    ``queries`` has ``query_id`` (unique) and a well-formed ``embedding``;
+    with ``k_col`` each query's own k (positive) is read from that column.
     Ranked rows are corpus vectors of exactly ``dim`` elements with no null
     element; zero vectors rank last with a null score.
     """
     spark = corpus.sparkSession
-    if k <= 0:
+    if k_col is None and k <= 0:
         return _empty_hits(spark)
     ship_package(spark)
     ranked = corpus.where(V.well_formed("embedding", dim)).select("id", "embedding")
+    cols = ["query_id", "embedding"] + ([k_col] if k_col else [])
     parts = []
-    for blk in _blocks(queries.select("query_id", "embedding"), block_size):
-        qids, Q, _ = _collect_block(blk, dim)
-        bc = spark.sparkContext.broadcast((qids, Q, None))
+    for blk in _blocks(queries.select(*cols), block_size):
+        qids, Q, _, qk = _collect_block(blk, dim, k_col=k_col)
+        bc = spark.sparkContext.broadcast((qids, Q, None, qk))
         parts.append(ranked.mapInPandas(_score_kernel(bc, k, with_cells=False), HITS))
     if not parts:
         return _empty_hits(spark)
-    return final_topk(reduce(DataFrame.unionByName, parts), k)
+    return final_topk(reduce(DataFrame.unionByName, parts), None)
 
 
 # ---------------------------------------------------------------- IVF index
@@ -335,12 +369,17 @@ def build_ivf(
     if n == 0:
         raise ValueError("no searchable vectors to index")
     C = min(n, cells or math.ceil(math.sqrt(n)))
+    # The pre-fit sample holds up to 256 vectors per cell, and its local
+    # iterations are capped by a compute budget; the distributed passes below
+    # finish the job.
+    sample_rows = min(sample_rows, 256 * C)
     frac = min(1.0, sample_rows / n)
     sample = units.sample(fraction=frac, seed=seed).select("unit").collect() if frac < 1.0 else units.select("unit").collect()
     X = np.array([r["unit"] for r in sample], dtype=np.float64).reshape(len(sample), dim)
     if len(X) < C:
         X = np.array([r["unit"] for r in units.select("unit").limit(C).collect()], dtype=np.float64)
-    cents = _local_lloyd(X, C, 300, seed)
+    local_iters = int(max(1, min(300, _LOCAL_FLOP_BUDGET // max(1, len(X) * C * dim))))
+    cents = _local_lloyd(X, C, local_iters, seed)
     stable = False
     for _ in range(max_iter):
         bc = spark.sparkContext.broadcast(cents)
@@ -439,18 +478,18 @@ def ivf_search(
     )
     parts = []
     for blk in _blocks(probed, block_size):
-        qids, Q, cells = _collect_block(blk, dim, extra="cells")
+        qids, Q, cells, _ = _collect_block(blk, dim, extra="cells")
         probes: dict[int, list[int]] = {}
         for j, cs in enumerate(cells):
             for c in cs:
                 probes.setdefault(int(c), []).append(j)
         probe_map = {c: np.array(js, dtype=np.int64) for c, js in probes.items()}
-        bc = spark.sparkContext.broadcast((qids, Q, probe_map))
+        bc = spark.sparkContext.broadcast((qids, Q, probe_map, None))
         rows = index.where(F.col("cell").isin(list(probe_map))).select("id", "cell", "embedding")
         parts.append(rows.mapInPandas(_score_kernel(bc, k, with_cells=True), HITS))
     if not parts:
         return _empty_hits(spark)
-    return final_topk(reduce(DataFrame.unionByName, parts), k)
+    return final_topk(reduce(DataFrame.unionByName, parts), None)
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:

@@ -136,3 +136,20 @@ def test_near_duplicates_match_brute_force(spark):
             if s is not None and s >= 0.999:
                 want.add(tuple(sorted((a, b))))
     assert got == want and len(want) > 10
+
+
+def test_knn_with_a_k_per_query(spark):
+    dim = 5
+    rows = random_corpus(150, dim, 31)
+    rnd = random.Random(32)
+    ks = [1, 3, 4, 9, 200]
+    queries = [(j, [rnd.gauss(0, 1) for _ in range(dim)], ks[j % len(ks)]) for j in range(15)]
+    corpus = corpus_df(spark, rows).repartition(3)
+    qdf = spark.createDataFrame(queries, "query_id long, embedding array<float>, k int")
+    got = {}
+    for r in SR.knn(corpus, qdf, dim=dim, k_col="k").collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.id))
+    fl = [(i, [float(x) for x in v]) for i, v in rows]
+    for qid, v, k in queries:
+        want = brute_force(fl, [(qid, v)], k, dim)[qid]
+        assert [i for _, i in sorted(got[qid])] == want
