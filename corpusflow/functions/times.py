@@ -6,6 +6,8 @@ wall-clock fields directly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly these wall-clock fields.
+
+    Built from text, so neither the Python process's zone nor the session
+    zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_iso_utc(col: Column | str) -> Column:
     """ISO 8601 text to a UTC TIMESTAMP_NTZ; an offset is applied, naive text is UTC.
 

@@ -63,7 +63,7 @@ def decode(envelopes: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFra
         avail.alias("available_at"),
     ).withColumn(
         "is_due",
-        F.col("available_at").isNull() | (F.col("available_at") <= F.lit(as_of).cast("timestamp_ntz")),
+        F.col("available_at").isNull() | (F.col("available_at") <= TM.ntz_literal(as_of)),
     )
     return decoded, quarantine
 

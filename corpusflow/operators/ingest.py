@@ -19,6 +19,7 @@ from corpusflow.functions import ids as I
 from corpusflow.functions import payload as P
 from corpusflow.functions import text as TX
 from corpusflow.operators import corpus as C
+from corpusflow.functions import times as TM
 
 
 def distinct_submissions(texts: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def new_rows(winners: DataFrame, now: dt.datetime, handler: str = S.EMBED_HANDLE
     return winners.select(
         "id",
         "text",
-        F.lit(now).cast("timestamp_ntz").alias("created"),
+        TM.ntz_literal(now).alias("created"),
         F.lit(None).cast(S.VECTOR).alias("embedding"),
         I.derived_task_id(handler, F.col("id")).alias("task_id"),
     ).to(S.CORPUS)
@@ -84,7 +85,7 @@ def ingest(
         "seq",
         "id",
         "text",
-        F.lit(now).cast("timestamp_ntz").alias("created"),
+        TM.ntz_literal(now).alias("created"),
         F.lit(None).cast(S.VECTOR).alias("embedding"),
         F.lit(None).cast("string").alias("task_id"),
     )

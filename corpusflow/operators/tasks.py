@@ -157,8 +157,8 @@ def retry_hotspots(transitions: DataFrame, tasks: DataFrame, k: int = 20) -> Dat
 
 def stuck_reservations(ledger: DataFrame, as_of: dt.datetime, hold: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Tasks ``reserved`` whose reservation started more than ``hold`` before ``as_of`` (or never)."""
-    now = F.lit(as_of).cast("timestamp_ntz")
-    limit = F.lit(as_of - hold).cast("timestamp_ntz")
+    now = TM.ntz_literal(as_of)
+    limit = TM.ntz_literal(as_of - hold)
     held = F.floor(F.timestamp_diff("MICROSECOND", F.col("started_at"), now) / F.lit(1_000_000)).cast("long")
     return ledger.where(
         (F.col("status") == "reserved") & (F.col("started_at").isNull() | (F.col("started_at") < limit))
@@ -247,7 +247,7 @@ def backlog_by_hour(tasks: DataFrame, transitions: DataFrame, start: dt.datetime
     """
     spark = tasks.sparkSession
     events = classify_events(distinct_events(transitions), tasks).where(F.col("ignored").isNull())
-    t0 = F.lit(start).cast("timestamp_ntz")
+    t0 = TM.ntz_literal(start)
     hour_ix = F.floor(F.timestamp_diff("MINUTE", t0, F.col("ts")) / F.lit(60)).cast("long")
     per_hour = (
         events.select("task_id", F.greatest(hour_ix, F.lit(0)).alias("h"), F.struct("seq", "kind").alias("ev"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corpusflow.operators import query as Q
 from corpusflow.operators.scan import with_position
 from corpusflow.sources import read_table
+from corpusflow.functions import times as TM
 
 # Worker compared against by the inequality listings.
 WORKER = "embed-w07"
@@ -37,11 +38,11 @@ def tasks_reserved_more_than_once(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def tasks_created_since(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2026, 8, 1)) -> DataFrame:
-    return _tasks(spark, tables_dir).where(F.col("created_at") >= F.lit(since).cast("timestamp_ntz")).select("id", "created_at")
+    return _tasks(spark, tables_dir).where(F.col("created_at") >= TM.ntz_literal(since)).select("id", "created_at")
 
 
 def tasks_finished_before(spark: SparkSession, tables_dir: str, before: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
-    return _tasks(spark, tables_dir).where(F.col("finished_at") < F.lit(before).cast("timestamp_ntz")).select("id", "finished_at")
+    return _tasks(spark, tables_dir).where(F.col("finished_at") < TM.ntz_literal(before)).select("id", "finished_at")
 
 
 def tasks_never_reserved(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from corpusflow.operators import embed as E
 from corpusflow.operators import search as SR
 from corpusflow.plans.embed_jobs import lookup_embedder
 from corpusflow.sources import RunFolder, read_table
+from corpusflow.functions import times as TM
 
 # Cells probed per query by default: this share of all cells, and at least MIN_PROBES.
 PROBE_SHARE = 0.10
@@ -37,7 +38,7 @@ def vector_topk_untyped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vector_topk_filtered(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2026, 8, 1)) -> DataFrame:
     """Top 10 among documents created since ``since``; the filter runs before ranking."""
-    where = F.col("created") >= F.lit(since).cast("timestamp_ntz")
+    where = F.col("created") >= TM.ntz_literal(since)
     return SR.topk(_corpus(spark, tables_dir), [1.0] * S.DECLARED_DIM, k=10, where=where)
 
 
