@@ -187,14 +187,18 @@ def export_json(corpus: DataFrame) -> DataFrame:
     """Render each document: ``id``, ``created_iso`` and one JSON object per row.
 
     The object has keys id, text, created (the ISO text), embedding (a list of
-    numbers, nulls kept) and task_id.
+    numbers, nulls kept) and task_id. JSON has no NaN or infinity, so such
+    elements are written as null to keep every line valid JSON.
     """
     iso = TM.iso_text("created")
+    finite = F.transform(
+        "embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None).cast("float")).otherwise(x)
+    )
     doc = F.struct(
         F.col("id").alias("id"),
         F.col("text").alias("text"),
         iso.alias("created"),
-        F.col("embedding").alias("embedding"),
+        finite.alias("embedding"),
         F.col("task_id").alias("task_id"),
     )
     return corpus.select("id", iso.alias("created_iso"), F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))

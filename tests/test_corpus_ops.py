@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpusflow import schema as S
@@ -111,11 +112,14 @@ def test_check_rows_first_failure(spark):
 def test_export_json_round_trips(spark):
     import json
 
-    df = corpus_df(spark, [("ab", "t\n\"q\"", dt.datetime(2026, 1, 2, 3, 4, 5, 120), [0.1, None], None), ("cd", "x", T0, None, "k")])
+    df = corpus_df(
+        spark,
+        [("ab", "t\n\"q\"", dt.datetime(2026, 1, 2, 3, 4, 5, 120), [0.1, None, float("nan")], None), ("cd", "x", T0, None, "k")],
+    )
     rows = {r.id: r for r in C.export_json(df).collect()}
     assert rows["ab"].created_iso == "2026-01-02T03:04:05.000120" and rows["cd"].created_iso == "2026-03-02T10:00:00"
-    doc = json.loads(rows["ab"].json)
-    assert doc["text"] == "t\n\"q\"" and doc["embedding"][1] is None and doc["task_id"] is None
+    doc = json.loads(rows["ab"].json, parse_constant=lambda c: pytest.fail(f"not valid JSON: {c}"))
+    assert doc["text"] == "t\n\"q\"" and doc["embedding"][1] is None and doc["embedding"][2] is None and doc["task_id"] is None
     assert abs(doc["embedding"][0] - 0.1) < 1e-7
 
 
