@@ -36,6 +36,16 @@ from corpusflow.session import ship_package
 _WHITESPACE_RUN = re.compile(r"\s+")
 
 
+def _once(udf):
+    """Keep Catalyst from copying the UDF call into pushed-down filters.
+
+    The result is a pure function of the text, but marking the call
+    non-deterministic stops the optimizer from evaluating the expensive
+    Python function again for each filter or projection that mentions it.
+    """
+    return udf.asNondeterministic()
+
+
 def canonicalize(text: str | None) -> str | None:
     """Canonical form of one text (None stays None)."""
     if text is None:
@@ -72,11 +82,10 @@ def canonical_text(col: Column | str) -> Column:
 
     ship_package()
 
-    @F.pandas_udf(T.StringType())
     def _canon(texts: pd.Series) -> pd.Series:
         return texts.map(canonicalize, na_action="ignore")
 
-    return _canon(F.col(col) if isinstance(col, str) else col)
+    return _once(F.pandas_udf(_canon, T.StringType()))(F.col(col) if isinstance(col, str) else col)
 
 
 def content_id(col: Column | str, key: bytes | str | Iterable[int], digest_size: int = 16) -> Column:
@@ -87,8 +96,7 @@ def content_id(col: Column | str, key: bytes | str | Iterable[int], digest_size:
 
     ship_package()
 
-    @F.pandas_udf(T.StringType())
     def _cid(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: content_digest(t, raw_key, digest_size), na_action="ignore")
 
-    return _cid(F.col(col) if isinstance(col, str) else col)
+    return _once(F.pandas_udf(_cid, T.StringType()))(F.col(col) if isinstance(col, str) else col)

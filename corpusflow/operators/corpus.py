@@ -87,25 +87,35 @@ def lookup(corpus: DataFrame, keys: DataFrame, select: Sequence[str] = ("text",
     )
 
 
-def insert(corpus: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert documents with explicit ids.
+def tag_inserts(corpus: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch with an ``outcome`` per row: ``inserted``, ``duplicate`` or ``null_text``.
 
     ``batch`` has a ``seq`` (arrival order) and the corpus columns. A row is
     ``inserted`` when its id is not stored and it has the smallest seq among
-    batch rows with that id; otherwise it is a ``duplicate``; a null text is
-    ``null_text``. Returns ``(outcomes[seq, id, outcome], inserted rows)``.
+    batch rows with that id; otherwise it is a ``duplicate``.
     """
     first = batch.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("seq").alias("seq"))
     winners = first.join(corpus.select("id"), "id", "left_anti").select("seq", F.lit(True).alias("_new"))
-    tagged = batch.join(winners, "seq", "left")
     outcome = (
         F.when(F.col("text").isNull(), F.lit("null_text"))
         .when(F.col("_new"), F.lit("inserted"))
         .otherwise(F.lit("duplicate"))
     )
-    outcomes = tagged.select("seq", "id", outcome.alias("outcome"))
-    inserted = tagged.where(F.col("_new") & F.col("text").isNotNull()).select(*S.CORPUS_COLUMNS).to(S.CORPUS)
-    return outcomes, inserted
+    return batch.join(winners, "seq", "left").withColumn("outcome", outcome).drop("_new")
+
+
+def inserted_rows(tagged: DataFrame) -> DataFrame:
+    """The corpus rows of the ``inserted`` rows of a tagged batch."""
+    return tagged.where(F.col("outcome") == "inserted").select(*S.CORPUS_COLUMNS).to(S.CORPUS)
+
+
+def insert(corpus: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Insert documents with explicit ids.
+
+    Returns ``(outcomes[seq, id, outcome], inserted rows)``; see :func:`tag_inserts`.
+    """
+    tagged = tag_inserts(corpus, batch)
+    return tagged.select("seq", "id", "outcome"), inserted_rows(tagged)
 
 
 def delete(corpus: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -118,19 +128,17 @@ def delete(corpus: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return remaining, report
 
 
-def apply_patches(corpus: DataFrame, patches: DataFrame, dim: int = S.DECLARED_DIM) -> tuple[DataFrame, DataFrame]:
-    """Merge partial updates into the corpus.
+def _names(field: str) -> Column:
+    return F.array_contains(F.col("_fields"), field)
 
-    A patch's id is trimmed and lower-cased. Only the exact names ``text``,
-    ``created``, ``embedding`` and ``task_id`` count; other names and repeats
-    are ignored, and values in columns a patch does not name are ignored too.
-    A patch is rejected (and changes nothing) for the first of: ``not_found``,
-    ``null_text``, ``null_created``, ``bad_embedding`` (a non-null vector that
-    is not well formed). Per row and field, the accepted patch with the largest
-    seq naming that field wins; a null clears ``embedding`` or ``task_id``.
-    Patching ``text`` leaves ``id`` and ``embedding`` as they were.
 
-    Returns ``(patched corpus, rejects[seq, id, reason])``.
+def check_patches(corpus: DataFrame, patches: DataFrame, dim: int = S.DECLARED_DIM) -> DataFrame:
+    """Patches with their trimmed, lower-cased id, known field names and a reject ``reason``.
+
+    Only the exact names ``text``, ``created``, ``embedding`` and ``task_id``
+    count; other names and repeats are dropped. The first failing check wins:
+    ``not_found``, ``null_text``, ``null_created``, ``bad_embedding`` (a
+    non-null vector that is not well formed); accepted patches have no reason.
     """
     known = F.array_distinct(F.filter("fields", lambda f: f.isin(PATCHABLE)))
     p = patches.select(
@@ -142,25 +150,29 @@ def apply_patches(corpus: DataFrame, patches: DataFrame, dim: int = S.DECLARED_D
         "embedding",
         "task_id",
     )
-
-    def names(field: str) -> Column:
-        return F.array_contains(F.col("_fields"), field)
-
     stored = corpus.select("id", F.lit(True).alias("_stored"))
-    checked = p.join(stored, "id", "left").withColumn(
+    return p.join(stored, "id", "left").withColumn(
         "reason",
         F.when(F.col("_stored").isNull(), F.lit("not_found"))
-        .when(names("text") & F.col("text").isNull(), F.lit("null_text"))
-        .when(names("created") & F.col("created").isNull(), F.lit("null_created"))
+        .when(_names("text") & F.col("text").isNull(), F.lit("null_text"))
+        .when(_names("created") & F.col("created").isNull(), F.lit("null_created"))
         .when(
-            names("embedding") & F.col("embedding").isNotNull() & ~V.well_formed("embedding", dim),
+            _names("embedding") & F.col("embedding").isNotNull() & ~V.well_formed("embedding", dim),
             F.lit("bad_embedding"),
         ),
-    )
-    rejects = checked.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
+    ).drop("_stored")
+
+
+def merge_patches(corpus: DataFrame, checked: DataFrame) -> DataFrame:
+    """Apply the accepted patches of :func:`check_patches`: per row and field the
+    largest seq naming the field wins; a null clears ``embedding`` or ``task_id``.
+
+    The patches are reduced to one row per id (a partial aggregate) before
+    they meet the corpus.
+    """
     accepted = checked.where(F.col("reason").isNull())
     latest = accepted.groupBy("id").agg(
-        *[F.max(F.when(names(f), F.struct(F.col("seq"), F.col(f).alias("v")))).alias(f"_p_{f}") for f in PATCHABLE]
+        *[F.max(F.when(_names(f), F.struct(F.col("seq"), F.col(f).alias("v")))).alias(f"_p_{f}") for f in PATCHABLE]
     )
     merged = corpus.join(latest, "id", "left").select(
         "id",
@@ -169,7 +181,21 @@ def apply_patches(corpus: DataFrame, patches: DataFrame, dim: int = S.DECLARED_D
             for f in PATCHABLE
         ],
     )
-    return merged.select(*S.CORPUS_COLUMNS).to(S.CORPUS), rejects
+    return merged.select(*S.CORPUS_COLUMNS).to(S.CORPUS)
+
+
+def apply_patches(corpus: DataFrame, patches: DataFrame, dim: int = S.DECLARED_DIM) -> tuple[DataFrame, DataFrame]:
+    """Merge partial updates into the corpus.
+
+    A patch's id is trimmed and lower-cased; values in columns a patch does
+    not name are ignored; a rejected patch changes nothing. Patching ``text``
+    leaves ``id`` and ``embedding`` as they were.
+
+    Returns ``(patched corpus, rejects[seq, id, reason])``.
+    """
+    checked = check_patches(corpus, patches, dim)
+    rejects = checked.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
+    return merge_patches(corpus, checked), rejects
 
 
 def fill_missing(corpus: DataFrame, vectors: DataFrame) -> DataFrame:

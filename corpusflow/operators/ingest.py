@@ -69,6 +69,19 @@ def new_rows(winners: DataFrame, now: dt.datetime, handler: str = S.EMBED_HANDLE
     ).to(S.CORPUS)
 
 
+def tag(submissions: DataFrame, corpus: DataFrame, now: dt.datetime) -> DataFrame:
+    """Submissions (with content ids) tagged ``null_text``, ``inserted`` or ``duplicate``."""
+    batch = submissions.select(
+        "seq",
+        "id",
+        "text",
+        TM.ntz_literal(now).alias("created"),
+        F.lit(None).cast(S.VECTOR).alias("embedding"),
+        F.lit(None).cast("string").alias("task_id"),
+    )
+    return C.tag_inserts(corpus, batch)
+
+
 def ingest(
     submissions: DataFrame,
     corpus: DataFrame,
@@ -81,17 +94,9 @@ def ingest(
     Outcomes are ``null_text``, ``inserted`` or ``duplicate``; running again
     on the grown corpus turns every ``inserted`` into ``duplicate``.
     """
-    batch = submissions.select(
-        "seq",
-        "id",
-        "text",
-        TM.ntz_literal(now).alias("created"),
-        F.lit(None).cast(S.VECTOR).alias("embedding"),
-        F.lit(None).cast("string").alias("task_id"),
-    )
-    outcomes, inserted = C.insert(corpus, batch)
-    rows = new_rows(inserted, now, handler)
-    return outcomes, rows, worklist(rows)
+    tagged = tag(submissions, corpus, now)
+    rows = new_rows(C.inserted_rows(tagged), now, handler)
+    return tagged.select("seq", "id", "outcome"), rows, worklist(rows)
 
 
 def worklist(corpus: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from corpusflow.operators import corpus as C
 from corpusflow.operators import ingest as G
 from corpusflow.plans.params import content_key
 from corpusflow.sources import RunFolder, read_table
+from corpusflow.sources.store import checkpoint
 from corpusflow.sources.tables import table_path
 
 # A statement users might run over the corpus: documents and vectors per month.
@@ -46,7 +47,7 @@ def bulk_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = RunFolder(spark, "bulk_insert")
     corpus = read_table(spark, tables_dir, "corpus_rows")
     subs = G.distinct_submissions(read_table(spark, tables_dir, "text_inputs")).where(F.col("text").isNotNull())
-    batch = G.with_content_ids(subs, content_key(spark)).select(
+    batch = checkpoint(G.with_content_ids(subs, content_key(spark))).select(
         "seq",
         "id",
         "text",
@@ -54,11 +55,10 @@ def bulk_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast(S.VECTOR).alias("embedding"),
         F.lit(None).cast("string").alias("task_id"),
     )
-    outcomes, inserted = C.insert(corpus, batch)
-    outcomes = out.write(outcomes, "outcomes")
-    out.write(inserted, "corpus_appended")
-    out.write(outcomes.where(F.col("outcome") == "duplicate").select("seq", "id", F.lit("duplicate").alias("reason")), "rejects")
-    return outcomes
+    tagged = out.write(C.tag_inserts(corpus, batch), "batch_tagged")
+    out.write(C.inserted_rows(tagged), "corpus_appended")
+    out.write(tagged.where(F.col("outcome") == "duplicate").select("seq", "id", F.lit("duplicate").alias("reason")), "rejects")
+    return tagged.select("seq", "id", "outcome")
 
 
 def bulk_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,9 +76,10 @@ def bulk_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the patch table into the corpus; write the new version and the rejects."""
     out = RunFolder(spark, "apply_patches")
-    patched, rejects = C.apply_patches(read_table(spark, tables_dir, "corpus_rows"), read_table(spark, tables_dir, "corpus_patches"))
-    out.write(rejects, "rejects")
-    return out.write(patched, "corpus")
+    corpus = read_table(spark, tables_dir, "corpus_rows")
+    checked = out.write(C.check_patches(corpus, read_table(spark, tables_dir, "corpus_patches")), "patches_checked")
+    out.write(checked.where(F.col("reason").isNotNull()).select("seq", "id", "reason"), "rejects")
+    return out.write(C.merge_patches(corpus, checked), "corpus")
 
 
 def conform_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

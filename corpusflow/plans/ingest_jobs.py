@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.operators import corpus as C
 from corpusflow.operators import ingest as G
 from corpusflow.plans.params import INGEST_NOW, content_key
 from corpusflow.sources import RunFolder, read_table
+from corpusflow.sources.store import checkpoint
 
 
 def _submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct submissions with their content ids."""
+    """Distinct submissions with their content ids, hashed once and checkpointed.
+
+    Most intake reports use the submissions in more than one branch; the
+    checkpoint keeps the Python hash from running once per branch and cuts the
+    lineage.
+    """
     subs = G.distinct_submissions(read_table(spark, tables_dir, "text_inputs"))
-    return G.with_content_ids(subs, content_key(spark))
+    return checkpoint(G.with_content_ids(subs, content_key(spark)))
 
 
 def canonicalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,13 +43,11 @@ def ingest_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every submission; append new rows, quarantine null texts, publish work items."""
     out = RunFolder(spark, "ingest_texts")
     corpus = read_table(spark, tables_dir, "corpus_rows")
-    subs = out.write(_submissions(spark, tables_dir), "submissions")
-    outcomes, rows, work = G.ingest(subs, corpus, INGEST_NOW)
-    outcomes = out.write(outcomes, "outcomes")
-    out.write(rows, "corpus_appended")
-    out.write(work, "work_items")
-    out.write(outcomes.where(F.col("outcome") == "null_text").select("seq", F.lit("null_text").alias("reason")), "quarantine")
-    return outcomes
+    tagged = out.write(G.tag(_submissions(spark, tables_dir), corpus, INGEST_NOW), "submissions_tagged")
+    rows = out.write(G.new_rows(C.inserted_rows(tagged), INGEST_NOW), "corpus_appended")
+    out.write(G.worklist(rows), "work_items")
+    out.write(tagged.where(F.col("outcome") == "null_text").select("seq", F.lit("null_text").alias("reason")), "quarantine")
+    return tagged.select("seq", "id", "outcome")
 
 
 def embedding_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:

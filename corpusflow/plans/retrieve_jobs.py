@@ -36,7 +36,9 @@ def ingest_to_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = RunFolder(spark, "ingest_to_answer")
     embedder = lookup_embedder(spark, tables_dir)
     corpus = read_table(spark, tables_dir, "corpus_rows")
-    subs = G.with_content_ids(G.distinct_submissions(read_table(spark, tables_dir, "text_inputs")), content_key(spark))
+    subs = out.write(
+        G.with_content_ids(G.distinct_submissions(read_table(spark, tables_dir, "text_inputs")), content_key(spark)), "submissions"
+    )
     _, rows, work = G.ingest(subs, corpus, INGEST_NOW)
     appended = out.write(rows, "corpus_appended")
     out.write(work, "work_items")
