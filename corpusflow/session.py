@@ -9,6 +9,7 @@ archive with ``addPyFile``.
 
 from __future__ import annotations
 
+import io
 import os
 import threading
 import uuid
@@ -32,14 +33,22 @@ def ship_package(spark: SparkSession | None = None) -> None:
         from corpusflow.sources.store import work_root
 
         pkg_dir = os.path.dirname(os.path.abspath(corpusflow.__file__))
-        folder = os.path.join(work_root(spark), "pyfiles")
-        os.makedirs(folder, exist_ok=True)
-        archive = os.path.join(folder, f"corpusflow-{uuid.uuid4().hex[:8]}.zip")
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
             for base, _, files in os.walk(pkg_dir):
                 for name in files:
                     if name.endswith(".py"):
                         full = os.path.join(base, name)
                         zf.write(full, os.path.join("corpusflow", os.path.relpath(full, pkg_dir)))
+        # Written through Hadoop's FileSystem API, so the shared folder may be
+        # on any store the cluster uses (HDFS, object storage, a local disk).
+        archive = os.path.join(work_root(spark), "pyfiles", f"corpusflow-{uuid.uuid4().hex[:8]}.zip")
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(archive)
+        stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+        try:
+            stream.write(bytearray(buf.getvalue()))
+        finally:
+            stream.close()
         sc.addPyFile(archive)
         _shipped.add(sc.applicationId)

@@ -32,6 +32,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        # Only a local session gets a scratch folder of its own.
         root = tempfile.mkdtemp(prefix="corpusflow-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "checkpoints"))
