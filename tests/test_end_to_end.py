@@ -36,3 +36,24 @@ def test_ingest_embed_search_answer(spark):
     answers = {r.query_id: r for r in R.answer(hits).collect()}
     assert answers[1].response == "alpha document" and len(answers[1].used_source_ids) == 2
     assert answers[2].used_source_ids == [] and answers[3].status == "NO_RESULTS"
+
+
+def test_batch_embedder_backfills(spark):
+    def make_length_embedder():
+        """A toy model for the test: the vector is (length, vowels, 1)."""
+
+        def embed(texts):
+            return [[float(len(t)), float(sum(ch in "aeiou" for ch in t)), 1.0] if t != "fail" else None for t in texts]
+
+        return embed
+
+    corpus = spark.createDataFrame(
+        [("a", "alpha", NOW, None, "t1"), ("b", "fail", NOW, None, "t2"), ("c", "x", NOW, [0.0, 0.0, 1.0], "t3")], S.CORPUS
+    )
+    filled, outcomes = E.backfill(corpus, E.BatchEmbedder(make_length_embedder), dim=3)
+    got = {r.id: (r.outcome, r.reason) for r in outcomes.collect()}
+    assert got == {"a": ("embedded", None), "b": ("failed", "no_vector")}
+    vecs = {r.id: r.embedding for r in filled.collect()}
+    assert vecs["a"] == [5.0, 2.0, 1.0] and vecs["b"] is None and vecs["c"] == [0.0, 0.0, 1.0]
+    wrong = E.embed_missing(corpus, E.BatchEmbedder(make_length_embedder), dim=2).collect()
+    assert {r.id: r.error for r in wrong} == {"a": "wrong_size", "b": "no_vector"}

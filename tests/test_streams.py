@@ -100,3 +100,22 @@ def test_stream_embed_is_idempotent(spark):
     }
     final = {r.id: r.embedding for r in SE.corpus(spark, base, out).collect()}
     assert final["d1"] == [0.5, 0.5] and final["d3"] is None and final["d2"] == [1.0, 0.0]
+
+
+def test_decode_stream_after_restart_equals_batch(spark):
+    from corpusflow.operators import envelopes as EV
+    from corpusflow.streaming import envelopes as SV
+
+    src, out, ck = (tempfile.mkdtemp(prefix="cf-") for _ in range(3))
+    as_of = dt.datetime(2026, 9, 5, 12)
+    # Made up for the test, including a truncated payload and a bad time.
+    first = [("1-0", "a", "", "", "p", "h", "", "", ""), ("2-0", "b", "r", "", "p", "h", '{"id": "x', "", "")]
+    second = [("3-0", "c", "", "", "p", "h", "{}", "", "2026-09-06T00:00:00+00:00"), ("4-0", "d", "", "", "p", "h", "", "", "soon")]
+    write_file(spark, first, S.ENVELOPES, src, "a")
+    SV.start(stream_of(spark, src, S.ENVELOPES), as_of, out, ck).awaitTermination()
+    write_file(spark, second, S.ENVELOPES, src, "b")
+    SV.start(stream_of(spark, src, S.ENVELOPES), as_of, out, ck).awaitTermination()
+    SV.start(stream_of(spark, src, S.ENVELOPES), as_of, out, ck).awaitTermination()
+    decoded, quarantine = EV.decode(spark.createDataFrame(first + second, S.ENVELOPES), as_of)
+    assert sorted(map(tuple, SV.decoded(spark, out).collect())) == sorted(map(tuple, decoded.collect()))
+    assert sorted(map(tuple, SV.quarantined(spark, out).collect())) == sorted(map(tuple, quarantine.collect()))
