@@ -228,3 +228,56 @@ def test_ingest_to_answer_matches_answering_the_grown_corpus(spark, tables):
         answers[qid] = ("OK", top[0][2], [i for _, i, _ in top]) if top else ("NO_RESULTS", None, [])
     got = {r.query_id: (r.status, r.response, list(r.used_source_ids)) for r in retrieve_jobs.ingest_to_answer(spark, folder).collect()}
     assert got == answers
+
+
+def test_ivf_index_is_a_fixed_point(spark, tables):
+    import math
+
+    import numpy as np
+
+    from corpusflow.plans import search_jobs
+
+    folder = tables[0]
+    vec = dict(
+        rows(
+            folder,
+            "SELECT id, embedding FROM corpus_rows WHERE len(embedding) = 64 AND list_count(embedding) = 64 "
+            "AND list_bool_or(list_transform(embedding, lambda x: x <> 0))",
+        )
+    )
+    out = search_jobs.ann_index_build(spark, folder).collect()
+    assert sorted(r.id for r in out) == sorted(vec)
+    units = {i: np.array(v, dtype=np.float64) / np.linalg.norm(np.array(v, dtype=np.float64)) for i, v in vec.items()}
+    cells = {}
+    for r in out:
+        cells.setdefault(r.cell, (np.array(r.centroid), []))[1].append(r.id)
+    assert len(cells) == math.ceil(math.sqrt(len(vec)))
+    order = sorted(cells)
+    cu = np.stack([cells[c][0] / np.linalg.norm(cells[c][0]) for c in order])
+    for c, (cent, ids) in cells.items():
+        assert np.abs(np.mean([units[i] for i in ids], axis=0) - cent).max() < 1e-6
+        for i in ids:
+            sims = cu @ units[i]
+            assert sims[order.index(c)] >= sims.max() - 1e-9
+
+
+def test_ann_search_meets_its_guarantees(spark, tables):
+    from corpusflow.plans import search_jobs
+
+    folder = tables[0]
+    exact = {}
+    for r in search_jobs.knn_join(spark, folder).collect():
+        exact.setdefault(r.query_id, {})[r.id] = (r.rank, r.score)
+    approx = {}
+    for r in search_jobs.ann_search(spark, folder).collect():
+        approx.setdefault(r.query_id, []).append((r.rank, r.id, r.score))
+    shares = []
+    for q, hits in exact.items():
+        got = sorted(approx.get(q, []))
+        scores = [s for _, _, s in got]
+        assert scores == sorted(scores, reverse=True) and len({i for _, i, _ in got}) == len(got) <= 10
+        for _, i, s in got:
+            if i in hits:
+                assert abs(hits[i][1] - s) <= 1e-6
+        shares.append(len({i for _, i, _ in got} & set(hits)) / len(hits))
+    assert sum(shares) / len(shares) >= 0.9
