@@ -16,6 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_scratch_roots: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs, from the session.
 
@@ -25,6 +28,8 @@ def work_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = _scratch_roots.get(sc.applicationId)
     if not root:
         current = sc.getCheckpointDir()
         if current:
@@ -34,6 +39,7 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         # Only a local session gets a scratch folder of its own.
         root = tempfile.mkdtemp(prefix="corpusflow-")
+        _scratch_roots[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
