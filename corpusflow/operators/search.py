@@ -54,7 +54,6 @@ HITS = T.StructType(
 )
 
 
-
 def rank_order() -> list[Column]:
     """Score descending with nulls last, then id ascending."""
     return [F.col("score").desc_nulls_last(), F.col("id").asc()]
