@@ -180,7 +180,12 @@ def worker_throughput(transitions: DataFrame) -> DataFrame:
     return (
         scanned.select(worker.alias("worker_id"), F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"), "kind")
         .groupBy("worker_id", "hour")
-        .agg(*[F.count_if(F.col("kind") == k).alias(n) for k, n in [("reserve", "reserves"), ("complete", "completes"), ("fail", "fails"), ("retry", "retries")]])
+        .agg(
+            *[
+                F.count_if(F.col("kind") == k).alias(n)
+                for k, n in [("reserve", "reserves"), ("complete", "completes"), ("fail", "fails"), ("retry", "retries")]
+            ]
+        )
     )
 
 

@@ -113,7 +113,12 @@ def orphan_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views under their names).
 
-_EVENTS_SQL = "SELECT seq, any_value(task_id) AS task_id, any_value(ts) AS ts, any_value(kind) AS kind, any_value(worker_id) AS worker_id, any_value(reservation_ref) AS reservation_ref, any_value(error) AS error, count(*) AS copies FROM task_transitions GROUP BY seq"
+_EVENTS_SQL = """
+SELECT seq, any_value(task_id) AS task_id, any_value(ts) AS ts, any_value(kind) AS kind,
+       any_value(worker_id) AS worker_id, any_value(reservation_ref) AS reservation_ref,
+       any_value(error) AS error, count(*) AS copies
+FROM task_transitions GROUP BY seq
+"""
 
 _APPLIED_SQL = f"""
 SELECT e.* FROM ({_EVENTS_SQL}) e
