@@ -37,10 +37,13 @@ from corpusflow.session import ship_package
 from corpusflow.sources.store import checkpoint
 
 # Largest number of query vectors broadcast at once, and the byte bound it implies.
-QUERY_BLOCK = 20_000
+QUERY_BLOCK = 50_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # Scores computed per matrix product (rows x queries), to bound worker memory.
 _CELLS_PER_PRODUCT = 4_000_000
+# Corpus rows gathered from consecutive Arrow batches before one scoring pass;
+# each pass emits at most k candidates per query, so larger passes shuffle less.
+_ROWS_PER_PASS = 65_536
 # Multiply-adds allowed for fitting centroids on the driver's sample.
 _LOCAL_FLOP_BUDGET = 20_000_000_000
 
@@ -118,19 +121,31 @@ def _k_groups(qk: np.ndarray, cols: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 
 def _score_kernel(block, k: int, with_cells: bool):
-    """Per Arrow batch: score rows against the broadcast query block, keep partial top-k per query.
+    """Per pass of corpus rows: score them against the broadcast query block and
+    keep a partial top-k per query.
 
     Each query keeps at least its own k candidates (queries are grouped by k
     rounded up to a power of two, so a large k for one query does not widen
     every query's candidate list).
     """
 
-    def run(batches):
-        qids, Q, probes, qk = block.value
-        qn = np.linalg.norm(Q, axis=1)
+    def passes(batches):
+        pending, size = [], 0
         for pdf in batches:
             if len(pdf) == 0:
                 continue
+            pending.append(pdf)
+            size += len(pdf)
+            if size >= _ROWS_PER_PASS:
+                yield pd.concat(pending, ignore_index=True)
+                pending, size = [], 0
+        if pending:
+            yield pd.concat(pending, ignore_index=True)
+
+    def run(batches):
+        qids, Q, probes, qk = block.value
+        qn = np.linalg.norm(Q, axis=1)
+        for pdf in passes(batches):
             ids = pdf["id"].to_numpy(dtype=object)
             vecs = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
             vn = np.linalg.norm(vecs, axis=1)
