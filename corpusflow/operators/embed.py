@@ -51,14 +51,20 @@ class BatchEmbedder:
 
     ``factory`` returns the function ``texts -> vectors`` (a vector or None per
     text); it runs once per worker batch iterator, so a model is loaded once
-    per task rather than once per row.
+    per task rather than once per row. A batch whose call raises gives no
+    vectors (each text is then reported as failed); with ``strict=True`` the
+    error fails the job instead.
     """
 
-    def __init__(self, factory: Callable[[], Callable[[Sequence[str]], Sequence[Sequence[float] | None]]]):
+    def __init__(
+        self, factory: Callable[[], Callable[[Sequence[str]], Sequence[Sequence[float] | None]]], strict: bool = False
+    ):
         self.factory = factory
+        self.strict = strict
 
     def embed(self, df: DataFrame, text_col: str, out: str = "embedding") -> DataFrame:
         factory = self.factory
+        strict = self.strict
         ship_package(df.sparkSession)
         schema = T.StructType(
             df.schema.fields + [T.StructField(out, S.VECTOR), T.StructField("_known", T.BooleanType())]
@@ -74,6 +80,8 @@ class BatchEmbedder:
                     try:
                         got = list(fn([texts[i] for i in todo]))
                     except Exception:
+                        if strict:
+                            raise
                         got = [None] * len(todo)
                     for i, v in zip(todo, got):
                         vecs[i] = None if v is None else [float(x) for x in v]

@@ -57,3 +57,19 @@ def test_batch_embedder_backfills(spark):
     assert vecs["a"] == [5.0, 2.0, 1.0] and vecs["b"] is None and vecs["c"] == [0.0, 0.0, 1.0]
     wrong = E.embed_missing(corpus, E.BatchEmbedder(make_length_embedder), dim=2).collect()
     assert {r.id: r.error for r in wrong} == {"a": "wrong_size", "b": "no_vector"}
+
+
+def test_strict_batch_embedder_fails_the_job(spark):
+    import pytest
+
+    def make_broken():
+        def embed(texts):
+            raise RuntimeError("model unavailable")
+
+        return embed
+
+    corpus = spark.createDataFrame([("a", "alpha", NOW, None, "t1")], S.CORPUS)
+    lenient = E.embed_missing(corpus, E.BatchEmbedder(make_broken), dim=3).collect()
+    assert [(r.id, r.error) for r in lenient] == [("a", "no_vector")]
+    with pytest.raises(Exception, match="model unavailable"):
+        E.embed_missing(corpus, E.BatchEmbedder(make_broken, strict=True), dim=3).collect()
