@@ -342,7 +342,10 @@ def _local_lloyd(X: np.ndarray, C: int, iters: int, seed: int) -> np.ndarray:
         best, fit = _assign(X, cents)
         counts = np.bincount(best, minlength=C)
         sums = np.zeros_like(cents)
-        np.add.at(sums, best, X)
+        order = np.argsort(best, kind="stable")
+        present = np.nonzero(counts)[0]
+        starts = np.concatenate(([0], np.cumsum(counts[present])[:-1]))
+        sums[present] = np.add.reduceat(X[order], starts, axis=0)
         new = cents.copy()
         filled = counts > 0
         new[filled] = sums[filled] / counts[filled][:, None]
