@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpusflow import schema as S
 from corpusflow.operators import embed as E
 from corpusflow.operators import search as SR
+from corpusflow.sources.store import checkpoint
 
 DEFAULT_K = 10
 
@@ -36,8 +37,9 @@ def retrieve(
     ``NO_RESULTS`` and nulls elsewhere.
     """
     asked = queries.select("query_id", "query", effective_k("k", default_k).alias("_k"))
-    embedded = E.embed_queries(asked, embedder, dim).join(asked.select("query_id", "_k"), "query_id")
-    embedded = embedded.cache()
+    # Used by the search and by the empty-result branch: checkpointed once
+    # rather than cached, so nothing stays pinned in executor memory.
+    embedded = checkpoint(E.embed_queries(asked, embedder, dim).join(asked.select("query_id", "_k"), "query_id"))
     searchable = embedded.where((F.col("status") == "OK") & (F.col("_k") > 0))
     # Every request keeps its own k inside the scoring kernel.
     hits = SR.knn(corpus, searchable.select("query_id", "embedding", "_k"), dim=dim, k_col="_k")
