@@ -31,9 +31,18 @@ def scan_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(S.CORPUS).parquet(table_path(tables_dir, "corpus_rows"))
 
 
-def corpus_sql(spark: SparkSession, tables_dir: str, statement: str = MONTHLY_VECTORS_SQL) -> DataFrame:
-    """Run a SQL statement over the corpus registered as view ``corpus``."""
-    return C.run_sql(spark, scan_corpus(spark, tables_dir), statement)
+# Spark setting holding the statement ``corpus_sql`` runs when none is passed.
+CORPUS_SQL_SETTING = "spark.corpusflow.corpusSql"
+
+
+def corpus_sql(spark: SparkSession, tables_dir: str, statement: str | None = None) -> DataFrame:
+    """Run a SQL statement over the corpus registered as view ``corpus``.
+
+    The statement is the argument, else the ``spark.corpusflow.corpusSql``
+    setting, else the monthly documents-and-vectors report.
+    """
+    chosen = statement or spark.conf.get(CORPUS_SQL_SETTING, None) or MONTHLY_VECTORS_SQL
+    return C.run_sql(spark, scan_corpus(spark, tables_dir), chosen)
 
 
 def bulk_get(spark: SparkSession, tables_dir: str) -> DataFrame:

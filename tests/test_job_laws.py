@@ -94,3 +94,15 @@ def test_hot_texts_shares(spark, sf_small):
     assert counts == sorted(counts, reverse=True)
     total = ingest_jobs._submissions(spark, sf_small).where(F.col("text").isNotNull()).count()
     assert all(math.isclose(r.share, r.submissions / total) for r in rows)
+
+
+def test_corpus_sql_takes_the_statement_from_the_session(spark, sf_small):
+    from corpusflow.plans import corpus_jobs
+
+    assert corpus_jobs.corpus_sql(spark, sf_small).count() > 0
+    spark.conf.set(corpus_jobs.CORPUS_SQL_SETTING, "SELECT count(*) AS n FROM corpus WHERE embedding IS NULL")
+    try:
+        n = corpus_jobs.corpus_sql(spark, sf_small).collect()[0].n
+    finally:
+        spark.conf.unset(corpus_jobs.CORPUS_SQL_SETTING)
+    assert n == read_table(spark, sf_small, "corpus_rows").where(F.col("embedding").isNull()).count()
