@@ -198,7 +198,10 @@ def _collect_block(block: DataFrame, dim: int, extra: str | None = None, k_col:
     if nbytes > MAX_BROADCAST_BYTES:
         raise ValueError(f"query block of {nbytes} bytes exceeds the broadcast bound")
     qids = np.array([r["query_id"] for r in rows], dtype=np.int64)
-    Q = np.array([r["embedding"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
+    # A null element makes every score of that query null (NaN here), as in SQL.
+    Q = np.array(
+        [[np.nan if x is None else x for x in r["embedding"]] for r in rows], dtype=np.float64
+    ).reshape(len(rows), dim)
     qk = np.array([r[k_col] for r in rows], dtype=np.int64) if k_col else None
     return qids, Q, ([r[extra] for r in rows] if extra else None), qk
 

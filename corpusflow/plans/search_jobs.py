@@ -43,9 +43,12 @@ def vector_topk_filtered(spark: SparkSession, tables_dir: str, since: dt.datetim
 
 
 def query_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests the embedder serves with a vector that has a direction."""
+    """Requests the embedder serves with a vector of the declared size that is not all zero."""
     emb = E.embed_queries(read_table(spark, tables_dir, "query_texts"), lookup_embedder(spark, tables_dir))
-    return emb.where(V.searchable("embedding", S.DECLARED_DIM)).select("query_id", "embedding")
+    nonzero = F.exists("embedding", lambda x: x != F.lit(0.0))
+    return emb.where(
+        F.col("embedding").isNotNull() & (F.size("embedding") == S.DECLARED_DIM) & F.coalesce(nonzero, F.lit(False))
+    ).select("query_id", "embedding")
 
 
 def knn_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +142,7 @@ TOP10_PER_REQUEST_SQL = f"""
 WITH ev AS (SELECT text, any_value(embedding) AS embedding FROM embedder_vectors GROUP BY text),
 qv AS (
   SELECT q.query_id, ev.embedding AS q FROM query_texts q JOIN ev ON ev.text = q.query
-  WHERE len(ev.embedding) = 64 AND list_count(ev.embedding) = 64
-    AND list_bool_or(list_transform(ev.embedding, lambda x: x <> 0))
+  WHERE len(ev.embedding) = 64 AND list_bool_or(list_transform(ev.embedding, lambda x: x <> 0))
 ),
 cv AS (SELECT id, embedding AS v FROM corpus_rows WHERE len(embedding) = 64 AND list_count(embedding) = 64),
 scored AS (SELECT query_id, id, {_COSINE} AS score FROM qv, cv)

@@ -153,3 +153,11 @@ def test_knn_with_a_k_per_query(spark):
     for qid, v, k in queries:
         want = brute_force(fl, [(qid, v)], k, dim)[qid]
         assert [i for _, i in sorted(got[qid])] == want
+
+
+def test_a_query_with_a_null_element_scores_null(spark):
+    corpus = corpus_df(spark, [("b", [1.0, 0.0]), ("a", [0.0, 1.0]), ("c", [1.0, 1.0])])
+    qdf = spark.createDataFrame([(1, [1.0, None]), (2, [1.0, 0.0])], "query_id long, embedding array<float>")
+    got = sorted((r.query_id, r.rank, r.id, r.score) for r in SR.knn(corpus, qdf, k=2, dim=2).collect())
+    assert got[:2] == [(1, 1, "a", None), (1, 2, "b", None)]
+    assert [(r[2], round(r[3], 6)) for r in got[2:]] == [("b", 1.0), ("c", 0.707107)]
