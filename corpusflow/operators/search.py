@@ -206,18 +206,18 @@ def _collect_block(block: DataFrame, dim: int, extra: str | None = None, k_col:
     return qids, Q, ([r[extra] for r in rows] if extra else None), qk
 
 
-def final_topk(candidates: DataFrame, k: int | None = None) -> DataFrame:
+def final_topk(candidates: DataFrame, k: int, per_query: bool = False) -> DataFrame:
     """Global top k per query from partial candidates (a group-limited window).
 
-    With ``k=None`` each query keeps the ``k`` carried by its candidates.
+    ``k`` is a literal bound, which lets Spark cut each partition to its top k
+    per query before the shuffle (``WindowGroupLimit``); with ``per_query``
+    each query then keeps only the ``k`` its candidates carry.
     """
     w = Window.partitionBy("query_id").orderBy(*rank_order())
-    limit = F.col("k") if k is None else F.lit(k)
-    return (
-        candidates.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= limit)
-        .select("query_id", "rank", "id", "score")
-    )
+    keep = F.col("rank") <= F.lit(k)
+    if per_query:
+        keep = keep & (F.col("rank") <= F.col("k"))
+    return candidates.withColumn("rank", F.row_number().over(w)).where(keep).select("query_id", "rank", "id", "score")
 
 
 def knn(
@@ -241,14 +241,16 @@ def knn(
     ship_package(spark)
     ranked = corpus.where(V.well_formed("embedding", dim)).select("id", "embedding")
     cols = ["query_id", "embedding"] + ([k_col] if k_col else [])
-    parts = []
+    parts, bound = [], k
     for blk in _blocks(queries.select(*cols), block_size):
         qids, Q, _, qk = _collect_block(blk, dim, k_col=k_col)
+        if qk is not None and len(qk):
+            bound = max(bound, int(qk.max()))
         bc = spark.sparkContext.broadcast((qids, Q, None, qk))
         parts.append(ranked.mapInPandas(_score_kernel(bc, k, with_cells=False), HITS))
     if not parts:
         return _empty_hits(spark)
-    return final_topk(reduce(DataFrame.unionByName, parts), None)
+    return final_topk(reduce(DataFrame.unionByName, parts), bound, per_query=k_col is not None)
 
 
 # ---------------------------------------------------------------- IVF index
@@ -509,7 +511,7 @@ def ivf_search(
         parts.append(rows.mapInPandas(_score_kernel(bc, k, with_cells=True), HITS))
     if not parts:
         return _empty_hits(spark)
-    return final_topk(reduce(DataFrame.unionByName, parts), None)
+    return final_topk(reduce(DataFrame.unionByName, parts), k)
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
