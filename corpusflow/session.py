@@ -24,7 +24,9 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession | None = None) -> None:
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
-        return
+        # Called from a thread without an active session: this returns the
+        # session the application already has.
+        spark = SparkSession.builder.getOrCreate()
     sc = spark.sparkContext
     with _lock:
         if sc.applicationId in _shipped:
