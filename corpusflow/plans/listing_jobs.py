@@ -26,44 +26,54 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks whose status is exactly ``failed``."""
     return _tasks(spark, tables_dir).where(Q.eq("status", "failed")).select("id", "status")
 
 
 def tasks_of_other_workers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks held by a worker other than WORKER; null workers are unknown and not selected."""
     return _tasks(spark, tables_dir).where(Q.ne("worker_id", WORKER)).select("id", "worker_id")
 
 
 def tasks_reserved_more_than_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks with more than one reservation."""
     return _tasks(spark, tables_dir).where(Q.gt("attempts", 1)).select("id", "attempts")
 
 
 def tasks_created_since(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2026, 8, 1)) -> DataFrame:
+    """Tasks created at or after ``since``."""
     return _tasks(spark, tables_dir).where(F.col("created_at") >= TM.ntz_literal(since)).select("id", "created_at")
 
 
 def tasks_finished_before(spark: SparkSession, tables_dir: str, before: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
+    """Tasks finished before ``before``; unfinished tasks are not selected."""
     return _tasks(spark, tables_dir).where(F.col("finished_at") < TM.ntz_literal(before)).select("id", "finished_at")
 
 
 def tasks_never_reserved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks with no reservation."""
     return _tasks(spark, tables_dir).where(Q.lte("attempts", 0)).select("id", "attempts")
 
 
 def tasks_waiting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks pending or scheduled for retry (membership in a literal list)."""
     return _tasks(spark, tables_dir).where(Q.is_in("status", ["pending", "retry_scheduled"])).select("id", "status")
 
 
 def completed_after_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed tasks that needed more than one reservation."""
     cond = Q.both(Q.eq("status", "completed"), Q.gt("attempts", 1))
     return _tasks(spark, tables_dir).where(cond).select("id", "status", "attempts")
 
 
 def chunk_tasks_or_many_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk-embedding tasks, or tasks reserved at least three times (each once)."""
     cond = Q.either(Q.eq("handler", "embed_chunk"), Q.gte("attempts", 3))
     return _tasks(spark, tables_dir).where(cond).select("id", "handler", "attempts")
 
 
 def tasks_not_of_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks for which "held by WORKER" is false; unknown stays unselected."""
     return _tasks(spark, tables_dir).where(Q.negate(Q.eq("worker_id", WORKER))).select("id", "worker_id")
 
 

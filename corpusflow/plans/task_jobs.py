@@ -35,6 +35,7 @@ def transition_log_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retry_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty tasks retried or failed most often in the log."""
     return TK.retry_hotspots(_log(spark, tables_dir), _tasks(spark, tables_dir), 20)
 
 
@@ -47,51 +48,63 @@ def rebuild_task_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stuck_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks still reserved more than an hour after their reservation, on the current ledger."""
     ledger, _ = TK.rebuild_state(_tasks(spark, tables_dir), _log(spark, tables_dir))
     return TK.stuck_reservations(ledger, STUCK_AS_OF)
 
 
 def worker_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reservations and the outcomes that followed them, per worker and hour."""
     return TK.worker_throughput(_log(spark, tables_dir))
 
 
 def error_message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error patterns with their counts in the ledger and the log."""
     return TK.error_summary(_tasks(spark, tables_dir), _log(spark, tables_dir))
 
 
 def task_wait_run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wait and run times per handler."""
     return TK.wait_run_times(_tasks(spark, tables_dir))
 
 
 def task_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate run-time percentiles per handler."""
     return TK.latency_quantiles(_tasks(spark, tables_dir))
 
 
 def backlog_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and reserved tasks at the end of each hour of the week after the snapshot."""
     return TK.backlog_by_hour(_tasks(spark, tables_dir), _log(spark, tables_dir), BACKLOG_START, BACKLOG_HOURS)
 
 
 def corpus_ledger_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored document checked against its embedding task."""
     return TK.corpus_ledger_reconcile(read_table(spark, tables_dir, "corpus_rows"), _tasks(spark, tables_dir))
 
 
 def task_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computed tree root of every task beside the recorded one."""
     return TK.roots(_tasks(spark, tables_dir))
 
 
 def task_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows for every task id seen in the log."""
     return TK.lookup(_tasks(spark, tables_dir), _log(spark, tables_dir))
 
 
 def task_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct children with their rank among siblings."""
     return TK.children(_tasks(spark, tables_dir))
 
 
 def task_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfinished tasks, oldest first."""
     return TK.backlog(_tasks(spark, tables_dir))
 
 
 def task_descendants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every descendant of every task with depth and pre-order position."""
     return TK.descendants(_tasks(spark, tables_dir))
 
 
@@ -104,10 +117,12 @@ def task_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def task_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and descendant counts of every known task id."""
     return TK.status_report(_tasks(spark, tables_dir), _log(spark, tables_dir))
 
 
 def orphan_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks whose parent is missing, with the size of their subtree."""
     return TK.orphans(_tasks(spark, tables_dir))
 
 
