@@ -140,3 +140,19 @@ def test_find_sorts_nulls_last_and_pages(spark):
     assert [r.id for r in sorted(everything, key=lambda r: r.pos)][-5:] == sorted(r.id for r in df.collect() if r.a is None)
     assert Q.find(df, limit=0).count() == 0
     assert Q.project(df, ["a", "nope", "id"]).columns == ["a", "id"]
+
+
+def test_membership_in_a_large_set_is_a_semi_join(spark):
+    df = spark.createDataFrame([(str(i), i % 7) for i in range(200)], "id string, g int")
+    keys = spark.createDataFrame([(i,) for i in (1, 3, 3, 99)], "g int")
+    got = Q.semi_in(df, "g", keys)
+    assert "LeftSemi" in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in got.collect()) == sorted(str(i) for i in range(200) if i % 7 in (1, 3))
+
+
+def test_find_without_limit_skips_and_numbers_the_rest(spark):
+    df = spark.createDataFrame([(f"{i:03d}", i % 5) for i in range(40)], "id string, a int")
+    out = Q.find(df, where=Q.gt("a", 0), order_by=["-a"], offset=10, position="pos", select=["id", "a"]).collect()
+    ordered = sorted([r for r in df.collect() if r.a > 0], key=lambda r: (-r.a, r.id))[10:]
+    assert [r.id for r in sorted(out, key=lambda r: r.pos)] == [r.id for r in ordered]
+    assert sorted(r.pos for r in out) == list(range(1, len(ordered) + 1))
