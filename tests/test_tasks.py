@@ -19,6 +19,7 @@ def ev(task_id, seq, kind, minute, worker=None, err=None):
 
 
 def test_retry_then_complete(spark):
+    # Made up for the test: one task's reserve, retry, reserve and complete events.
     tasks = spark.createDataFrame([task("t", status="pending")], S.TASKS)
     log = spark.createDataFrame(
         [ev("t", 1, "reserve", 1, "w1"), ev("t", 2, "retry", 2, err="boom"), ev("t", 3, "reserve", 3, "w2"), ev("t", 3, "reserve", 3, "w2"), ev("t", 4, "complete", 4)],
@@ -115,6 +116,7 @@ def test_worker_throughput_credits_the_latest_reserve(spark):
 
 
 def test_error_patterns(spark):
+    # Made up for the test: error messages with a hex id, a count and a trace line.
     tasks = spark.createDataFrame([task("t")], S.TASKS).withColumn("last_error", F.lit("timeout after 30s on deadbeef12\ntrace"))
     log = spark.createDataFrame([("t", 1, T0, "fail", None, None, "timeout after 45s on 0123456789"), ("t", 1, T0, "fail", None, None, "timeout after 45s on 0123456789")], S.TRANSITIONS)
     rows = TK.error_summary(tasks, log).collect()
