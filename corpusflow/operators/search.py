@@ -296,32 +296,42 @@ def _assign(units: np.ndarray, cents: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _lloyd_step(bc):
-    """Per batch: assign each unit vector to its nearest centroid and emit per-cell sums.
+    """Per task: assign each unit vector to its nearest centroid and emit per-cell sums.
 
-    Also emits the worst-fitting vector of the batch (cell -1), a seed for
-    cells that end up empty.
+    Sums and counts accumulate over all Arrow batches of the task and leave it
+    once, one row per cell present, so the shuffle does not grow with the
+    number of batches. Also emits the task's worst-fitting vector (cell -1),
+    a seed for cells that end up empty.
     """
 
     def run(batches):
         cents = bc.value
+        sums = np.zeros_like(cents)
+        counts = np.zeros(cents.shape[0], dtype=np.int64)
+        worst_fit, worst_vec = None, None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             units = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
             best, fit = _assign(units, cents)
-            out_cells, out_n, out_sums, out_fit = [], [], [], []
-            for c in np.unique(best):
-                sel = best == c
-                out_cells.append(int(c))
-                out_n.append(int(sel.sum()))
-                out_sums.append(units[sel].sum(axis=0).tolist())
-                out_fit.append(None)
-            worst = int(np.argmin(fit))
-            out_cells.append(-1)
-            out_n.append(0)
-            out_sums.append(units[worst].tolist())
-            out_fit.append(float(fit[worst]))
-            yield pd.DataFrame({"cell": out_cells, "n": out_n, "sums": out_sums, "fit": out_fit})
+            order = np.argsort(best, kind="stable")
+            present, starts = np.unique(best[order], return_index=True)
+            sums[present] += np.add.reduceat(units[order], starts, axis=0)
+            counts += np.bincount(best, minlength=cents.shape[0])
+            i = int(np.argmin(fit))
+            if worst_fit is None or fit[i] < worst_fit:
+                worst_fit, worst_vec = float(fit[i]), units[i]
+        if worst_vec is None:
+            return
+        cells = np.nonzero(counts)[0]
+        yield pd.DataFrame(
+            {
+                "cell": np.append(cells, -1).astype(np.int32),
+                "n": np.append(counts[cells], 0),
+                "sums": [sums[c].tolist() for c in cells] + [worst_vec.tolist()],
+                "fit": [None] * len(cells) + [worst_fit],
+            }
+        )
 
     return run
 
