@@ -179,21 +179,25 @@ def _score_kernel(block, k: int, with_cells: bool):
     return run
 
 
-def _blocks(queries: DataFrame, block_size: int) -> list[DataFrame]:
-    n = queries.count()
-    if n == 0:
-        return []
-    if n <= block_size:
-        return [queries]
-    numbered = with_position(queries, [F.col("query_id").asc()], "_qpos")
-    return [
-        numbered.where(F.floor((F.col("_qpos") - 1) / block_size) == b).drop("_qpos")
-        for b in range(math.ceil(n / block_size))
-    ]
+def _query_blocks(queries: DataFrame, block_size: int):
+    """Collected blocks of at most ``block_size`` query rows.
 
-
-def _collect_block(block: DataFrame, dim: int, extra: str | None = None, k_col: str | None = None):
-    rows = block.collect()
+    One small job fetches the first block; only a larger query table is
+    numbered (a distributed sort) and fetched block by block.
+    """
+    head = queries.limit(block_size + 1).collect()
+    if len(head) <= block_size:
+        if head:
+            yield head
+        return
+    numbered = with_position(queries, [F.col("query_id").asc()], "_qpos").cache()
+    n = numbered.count()
+    for b in range(math.ceil(n / block_size)):
+        yield numbered.where(F.floor((F.col("_qpos") - 1) / block_size) == b).drop("_qpos").collect()
+    numbered.unpersist()
+
+
+def _collect_block(rows, dim: int, extra: str | None = None, k_col: str | None = None):
     nbytes = len(rows) * dim * 8
     if nbytes > MAX_BROADCAST_BYTES:
         raise ValueError(f"query block of {nbytes} bytes exceeds the broadcast bound")
@@ -242,7 +246,7 @@ def knn(
     ranked = corpus.where(V.well_formed("embedding", dim)).select("id", "embedding")
     cols = ["query_id", "embedding"] + ([k_col] if k_col else [])
     parts, bound = [], k
-    for blk in _blocks(queries.select(*cols), block_size):
+    for blk in _query_blocks(queries.select(*cols), block_size):
         qids, Q, _, qk = _collect_block(blk, dim, k_col=k_col)
         if qk is not None and len(qk):
             bound = max(bound, int(qk.max()))
@@ -509,7 +513,7 @@ def ivf_search(
         _probe_kernel(cbc, n_probe), "query_id bigint, embedding array<float>, cells array<int>"
     )
     parts = []
-    for blk in _blocks(probed, block_size):
+    for blk in _query_blocks(probed, block_size):
         qids, Q, cells, _ = _collect_block(blk, dim, extra="cells")
         probes: dict[int, list[int]] = {}
         for j, cs in enumerate(cells):
