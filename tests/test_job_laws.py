@@ -106,3 +106,13 @@ def test_corpus_sql_takes_the_statement_from_the_session(spark, sf_small):
     finally:
         spark.conf.unset(corpus_jobs.CORPUS_SQL_SETTING)
     assert n == read_table(spark, sf_small, "corpus_rows").where(F.col("embedding").isNull()).count()
+
+
+def test_command_line_runs_a_job(spark, sf_tiny, tmp_path):
+    from corpusflow.__main__ import main
+    from corpusflow.plans.catalog import JOBS
+
+    assert {"ingest_texts", "knn_join", "rebuild_task_state", "stream_task_state", "unpublished_work"} <= set(JOBS)
+    out = str(tmp_path / "result")
+    main(["task_backlog", sf_tiny, out])
+    assert spark.read.parquet(out).count() == task_jobs.task_backlog(spark, sf_tiny).count()
