@@ -73,3 +73,13 @@ def test_strict_batch_embedder_fails_the_job(spark):
     assert [(r.id, r.error) for r in lenient] == [("a", "no_vector")]
     with pytest.raises(Exception, match="model unavailable"):
         E.embed_missing(corpus, E.BatchEmbedder(make_broken, strict=True), dim=3).collect()
+
+
+def test_text_retrieval_orders_by_similarity(spark):
+    corpus = spark.createDataFrame(
+        [("01", "one", NOW, [1.0, 0.0, 0.0], None), ("02", "two", NOW, [0.0, 1.0, 0.0], None)], S.CORPUS
+    )
+    embedder = E.LookupEmbedder(spark.createDataFrame([("needle", [1.0, 0.0, 0.0])], S.EMBEDDER_VECTORS))
+    queries = spark.createDataFrame([(7, "needle", 2, NOW)], S.QUERY_TEXTS)
+    hits = sorted((r.rank, r.id, r.score) for r in R.retrieve(queries, embedder, corpus, dim=3).collect())
+    assert hits == [(1, "01", 1.0), (2, "02", 0.0)]
