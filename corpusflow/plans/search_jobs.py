@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schema as S
-from corpusflow.functions import vectors as V
 from corpusflow.operators import embed as E
 from corpusflow.operators import search as SR
 from corpusflow.plans.embed_jobs import lookup_embedder

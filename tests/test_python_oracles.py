@@ -6,13 +6,13 @@ import json
 import os
 import re
 import unicodedata
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import duckdb
 import pytest
 
 from corpusflow.plans import corpus_jobs, envelope_jobs, ingest_jobs, retrieve_jobs, stream_jobs, task_jobs
-from corpusflow.plans.params import INGEST_NOW, STORE_CONTENT_KEY
+from corpusflow.plans.params import STORE_CONTENT_KEY
 
 KEY = bytes.fromhex(STORE_CONTENT_KEY)
 FOLDERS = ["sf0.01", "odd"]

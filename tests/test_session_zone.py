@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpusflow.plans import embed_jobs, envelope_jobs, ingest_jobs, listing_jobs, search_jobs, task_jobs
+from corpusflow.plans import embed_jobs, envelope_jobs, listing_jobs, search_jobs, task_jobs
 
 from test_reference_sql import duck, norm
 
