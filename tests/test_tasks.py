@@ -121,3 +121,45 @@ def test_error_patterns(spark):
     log = spark.createDataFrame([("t", 1, T0, "fail", None, None, "timeout after 45s on 0123456789"), ("t", 1, T0, "fail", None, None, "timeout after 45s on 0123456789")], S.TRANSITIONS)
     rows = TK.error_summary(tasks, log).collect()
     assert [(r.pattern, r.ledger_tasks, r.events, r.example) for r in rows] == [("timeout after #s on <id>", 1, 1, "timeout after 30s on deadbeef12")]
+
+
+def test_a_hot_task_gives_exact_results(spark):
+    # Made up for the test: one task carries a third of all events.
+    rnd = random.Random(41)
+    rows = []
+    for seq in range(900):
+        t = "hot" if seq % 3 == 0 else f"t{rnd.randint(0, 40)}"
+        kind = rnd.choice(["reserve", "complete", "fail", "retry", "heartbeat"])
+        rows.append(ev(t, seq, kind, rnd.randint(0, 600), f"w{rnd.randint(0, 5)}" if kind == "reserve" else None))
+    log = spark.createDataFrame(rows, S.TRANSITIONS).repartition(6)
+    tasks = spark.createDataFrame([task("hot")] + [task(f"t{i}") for i in range(35)], S.TASKS)
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        got = {(r.worker_id, r.hour, r.reserves, r.completes, r.fails, r.retries) for r in TK.worker_throughput(log).collect()}
+        verdicts = {r.seq: r.verdict for r in TK.log_checks(log, tasks).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    counts, last_reserve, max_ts = {}, {}, {}
+    want_verdicts = {}
+    known = {"hot"} | {f"t{i}" for i in range(35)}
+    for t, seq, ts, kind, worker, _, _ in sorted(rows, key=lambda r: r[1]):
+        if kind not in ("reserve", "complete", "fail", "retry"):
+            want_verdicts[seq] = "unknown_kind"
+        elif t not in known:
+            want_verdicts[seq] = "unknown_task"
+        elif t in max_ts and ts < max_ts[t]:
+            want_verdicts[seq] = "out_of_order"
+        else:
+            want_verdicts[seq] = "ok"
+        max_ts[t] = max(max_ts.get(t, ts), ts)
+        if kind not in ("reserve", "complete", "fail", "retry"):
+            continue
+        w = worker if kind == "reserve" else last_reserve.get(t)
+        if kind == "reserve":
+            last_reserve[t] = worker
+        key = (w, ts.replace(minute=0, second=0, microsecond=0))
+        c = counts.setdefault(key, {"reserve": 0, "complete": 0, "fail": 0, "retry": 0})
+        c[kind] += 1
+    want = {(w, h, c["reserve"], c["complete"], c["fail"], c["retry"]) for (w, h), c in counts.items()}
+    assert got == want
+    assert verdicts == want_verdicts
