@@ -34,7 +34,7 @@ from corpusflow.sources.store import checkpoint
 
 #: Shingle bytes of one block of a family; a task holds two blocks.
 BLOCK_BYTES = 16_000_000
-#: Members of families that a task may hold as a lookup table (about 40 bytes each);
+#: Sets that a task may hold as a lookup table (about 50 bytes each);
 #: more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 #: Shingles per level of the prefix tree.
@@ -246,28 +246,35 @@ def similar_groups(
     )
 
 
+def _lookup(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once, and marked for broadcast if few enough."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def _shared_shingles(out: RunFolder, rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every two sets which may be similar enough."""
-    single = rows.join(sets.select(F.col("set_id").alias("id"), "h1", "h2"), ["id", "h1", "h2"], "left_semi")
-    missing = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)).alias("missing")
-    views = [
-        single.where(F.size(view) > 0).select("id", F.lit(number).alias("view"), missing, F.col(view).alias("tokens"))
-        for number, view in enumerate(["whole", "share"])
-    ]
-    views = views[0].union(views[1]).where("missing > 0")
-
     # Shingles found in one set only can't be shared with a partner.
-    tokens = views.select("id", "view", F.explode("tokens").alias("token"))
-    alone = tokens.groupBy("view", "token").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
-    alone = alone.groupBy("id", "view").agg(F.count("*").alias("n_alone"))
-    open_sets = views.join(alone, ["id", "view"], "left").where("coalesce(n_alone, 0) <= missing").drop("n_alone")
-    open_sets = out.write(open_sets, "open_sets")
+    looked_at = [rows.select("h1", F.lit(view).alias("view"), F.explode(view).alias("token")) for view in ("whole", "share")]
+    alone = looked_at[0].union(looked_at[1]).groupBy("view", "token").agg(F.min("h1").alias("h1"), F.max("h1").alias("last"))
+    alone = alone.where("h1 = last").groupBy("h1", "view").agg(F.count("*").alias("n_alone"))
+    large = _large_set(percent)
+    views = F.filter(
+        F.array(F.when(F.col("n_shingles") * percent <= 100 * large, "whole"), F.when(F.col("n_shingles") >= large, "share")),
+        lambda view: view.isNotNull(),
+    )
+    missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    open_sets = sets.select(F.col("set_id").alias("id"), "h1", missing.alias("missing"), F.explode(views).alias("view"))
+    open_sets = open_sets.join(alone, ["h1", "view"], "left").where("missing > 0 and coalesce(n_alone, 0) <= missing")
+    open_sets = _lookup(open_sets.select("id", "view", "missing"))
 
     # Rarest first: linked sets share one of their first `missing + 1` shingles.
-    tokens = open_sets.select("id", "view", "missing", F.explode("tokens").alias("token"))
-    frequency = tokens.groupBy("view", "token").agg(F.count("*").alias("n"))
+    chosen = F.when(F.col("view") == "whole", F.col("whole")).otherwise(F.col("share"))
+    tokens = rows.join(open_sets, "id").select("id", "view", "missing", F.explode(chosen).alias("token"))
+    frequency = tokens.groupBy("view", "token").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles left with one set come first and lead nowhere.
     place = F.row_number().over(Window.partitionBy("id", "view").orderBy("n", "token"))
-    firsts = tokens.join(frequency, ["view", "token"]).withColumn("place", place).where("place <= missing + 1 and n > 1")
+    firsts = tokens.join(frequency, ["view", "token"], "left").withColumn("place", place).where("place <= missing + 1 and n > 1")
     firsts = out.write(firsts.select("id", "view", "token"), "first_shingles")
     hubs = firsts.groupBy("view", "token").agg(F.min("id").alias("b"))
     return firsts.join(hubs, ["view", "token"]).select(F.col("id").alias("a"), "b")
@@ -280,9 +287,7 @@ def _family_links(texts: DataFrame, rows: DataFrame, families: DataFrame, size:
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     # Each block meets every block, itself included, in one task.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    cells = checkpoint(members.select(F.col("node").alias("id"), "component", "block", "blocks"))
-    if cells.count() <= MAX_BROADCAST_ROWS:
-        cells = F.broadcast(cells)
+    cells = _lookup(members.select(F.col("node").alias("id"), "component", "block", "blocks"))
     pairs = texts.join(cells, "id").select("*", other)
     pairs = pairs.select("id", "text", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     return pairs.groupBy("component", "i", "j").applyInPandas(_block_links(size, percent), "a long, b long")
