@@ -60,38 +60,46 @@ def _large_set(percent: int) -> int:
     return int(100 / _sampled_share(percent))
 
 
-def _lists(flat: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(chosen)])[bounds]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat[chosen].view(np.int64)))
+def _names(size: int):
+    """Per text its set's size and a 128-bit sum over the set that names it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in passes(batch.column("text")):
+                sets = shingle_sets(texts, size)
+                sums = np.array([[mixed(s, salt).sum(dtype=np.uint64) for salt in (1, 2)] for s in sets]).view(np.int64)
+                columns = [batch.column("id").slice(first, len(texts)), pa.array([len(s) for s in sets]), pa.array(sums[:, 0]), pa.array(sums[:, 1])]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "h1", "h2"])
+
+    return run
 
 
-def _signatures(size: int, percent: int):
-    """Per text: set size, a 128-bit sum that names the set, and the shingles to look at.
+def _looked_at(size: int, percent: int):
+    """The shingles of each text that steps 2 and 3 look at: (``id``, ``view``, ``shingle``).
 
-    A pair with a set below the large size is compared by ``whole``, any other
-    by ``share``; sets near that size have both.
+    A pair with a set below the large size is compared by all shingles, any
+    other by a share of them; sets near that size have both views. ``view`` and
+    ``shingle`` are 48-bit hashes, which halves what is shuffled: two shingles
+    taken for one only let a set pass to the next step.
     """
     limit = np.uint64(_sampled_share(percent) * (2**64 - 2048))
     large = _large_set(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id")
             for first, texts in passes(batch.column("text")):
-                sets = shingle_sets(texts, size)
-                sizes = np.array([len(s) for s in sets], dtype=np.int64)
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                flat = np.concatenate(sets)
-                names = []
-                for salt in (1, 2):
-                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(flat, salt), dtype=np.uint64)])
-                    names.append(pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)))
-                whole = np.repeat(percent * sizes <= 100 * large, sizes)
-                share = np.repeat(sizes >= large, sizes) & (flat <= limit)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, len(texts)), pa.array(sizes), *names, _lists(flat, whole, bounds), _lists(flat, share, bounds)],
-                    names=["id", "n_shingles", "h1", "h2", "whole", "share"],
-                )
+                ids, views, shingles = [], [], []
+                for key, own in zip(batch.column("id").slice(first, len(texts)).to_pylist(), shingle_sets(texts, size)):
+                    view = int(mixed(own, 1).sum(dtype=np.uint64).view(np.int64)) >> 16 << 1
+                    if len(own) >= large:
+                        ids.append(key), views.append(view), shingles.append(own[own <= limit])
+                    if 0 < percent * len(own) <= 100 * large:
+                        ids.append(key), views.append(view + 1), shingles.append(mixed(own, 3))
+                if ids:
+                    count = [len(x) for x in shingles]
+                    flat = (np.concatenate(shingles) >> np.uint64(16)).view(np.int64)
+                    columns = [np.repeat(np.array(ids), count), np.repeat(np.array(views), count), flat]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "view", "shingle"])
 
     return run
 
@@ -229,12 +237,11 @@ def similar_groups(
     ship_package(spark)
     out = RunFolder(spark, "similar_groups")
     texts = docs.select(F.col(key).cast("long").alias("id"), "text")
-    schema = "id long, n_shingles long, h1 long, h2 long, whole array<long>, share array<long>"
-    rows = out.write(texts.mapInArrow(_signatures(size, percent), schema), "signatures")
+    rows = out.write(texts.mapInArrow(_names(size), "id long, n_shingles long, h1 long, h2 long"), "set_names")
     name = ["h1", "h2", "n_shingles"]
     sets = out.write(rows.where("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("set_id")), "sets")
 
-    links = _shared_shingles(out, rows, sets, percent)
+    links = _shared_shingles(out, texts, sets, size, percent)
     families = components(links)
     linked = components(_family_links(texts, rows, families, size, percent, block_bytes))
     grouped = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -252,32 +259,30 @@ def _lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def _shared_shingles(out: RunFolder, rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _shared_shingles(out: RunFolder, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every two sets which may be similar enough."""
+    schema = "id long, view long, shingle long"
     # Shingles found in one set only can't be shared with a partner.
-    looked_at = [rows.select("h1", F.lit(view).alias("view"), F.explode(view).alias("token")) for view in ("whole", "share")]
-    alone = looked_at[0].union(looked_at[1]).groupBy("view", "token").agg(F.min("h1").alias("h1"), F.max("h1").alias("last"))
-    alone = alone.where("h1 = last").groupBy("h1", "view").agg(F.count("*").alias("n_alone"))
-    large = _large_set(percent)
-    views = F.filter(
-        F.array(F.when(F.col("n_shingles") * percent <= 100 * large, "whole"), F.when(F.col("n_shingles") >= large, "share")),
-        lambda view: view.isNotNull(),
-    )
+    alone = texts.mapInArrow(_looked_at(size, percent), schema).groupBy("shingle")
+    alone = alone.agg(F.min("view").alias("view"), F.max("view").alias("last")).where("view = last")
+    alone = alone.groupBy("view").agg(F.count("*").alias("n_alone"))
+    large, name = _large_set(percent), F.shiftleft(F.shiftright("h1", 16), 1)
+    views = F.array(F.when(F.col("n_shingles") >= large, name), F.when(F.col("n_shingles") * percent <= 100 * large, name + 1))
     missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    open_sets = sets.select(F.col("set_id").alias("id"), "h1", missing.alias("missing"), F.explode(views).alias("view"))
-    open_sets = open_sets.join(alone, ["h1", "view"], "left").where("missing > 0 and coalesce(n_alone, 0) <= missing")
+    open_sets = sets.select(F.col("set_id").alias("id"), missing.alias("missing"), F.explode(F.array_compact(views)).alias("view"))
+    open_sets = open_sets.join(alone, "view", "left").where("missing > 0 and coalesce(n_alone, 0) <= missing")
     open_sets = _lookup(open_sets.select("id", "view", "missing"))
 
     # Rarest first: linked sets share one of their first `missing + 1` shingles.
-    chosen = F.when(F.col("view") == "whole", F.col("whole")).otherwise(F.col("share"))
-    tokens = rows.join(open_sets, "id").select("id", "view", "missing", F.explode(chosen).alias("token"))
-    frequency = tokens.groupBy("view", "token").agg(F.count("*").alias("n")).where("n > 1")
+    open_texts = texts.join(open_sets.select("id").distinct(), "id", "left_semi")
+    shingles = out.write(open_texts.mapInArrow(_looked_at(size, percent), schema).join(open_sets, ["id", "view"]), "open_shingles")
+    frequency = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles left with one set come first and lead nowhere.
-    place = F.row_number().over(Window.partitionBy("id", "view").orderBy("n", "token"))
-    firsts = tokens.join(frequency, ["view", "token"], "left").withColumn("place", place).where("place <= missing + 1 and n > 1")
-    firsts = out.write(firsts.select("id", "view", "token"), "first_shingles")
-    hubs = firsts.groupBy("view", "token").agg(F.min("id").alias("b"))
-    return firsts.join(hubs, ["view", "token"]).select(F.col("id").alias("a"), "b")
+    place = F.row_number().over(Window.partitionBy("id", "view").orderBy("n", "shingle"))
+    firsts = shingles.join(frequency, "shingle", "left").withColumn("place", place).where("place <= missing + 1 and n > 1")
+    firsts = out.write(firsts.select("id", "shingle"), "first_shingles")
+    hubs = firsts.groupBy("shingle").agg(F.min("id").alias("b"))
+    return firsts.join(hubs, "shingle").select(F.col("id").alias("a"), "b")
 
 
 def _family_links(texts: DataFrame, rows: DataFrame, families: DataFrame, size: int, percent: int, block_bytes: int) -> DataFrame:
