@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusflow.llm.documents import extended, passes, read, with_columns
+from corpusflow.llm.documents import extended, map_texts, passes, read, where_text, with_columns
 from corpusflow.llm.windows import LETTERS_AND_DIGITS, Words
-from corpusflow.session import ship_package
 
 WINDOW_WORDS = 13
 #: Benchmark text held by a task at once. A larger benchmark is cut into blocks
@@ -133,7 +132,6 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
     ``docs`` with the added names are replaced, all others stay.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
@@ -143,7 +141,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(BenchmarkWindows([(r["id"], r["text"]) for r in rows], size))
-        out = out.mapInArrow(_marker(index), schema)
+        out = map_texts(out, _marker(index), schema)
     return out
 
 
@@ -177,8 +175,7 @@ def with_verdict(hits: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones, columns unchanged."""
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return with_verdict(benchmark_hits(keyed, benchmark)).where(~F.col("contaminated")).select("row.*")
+    return where_text(docs, lambda rows: with_verdict(benchmark_hits(rows, benchmark)).where(~F.col("contaminated")))
 
 
 def contamination_report(spark, tables_dir: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpusflow.session import ship_package
 from corpusflow.sources.tables import table_path
 
 #: Texts handed to one vectorised pass; a longer single text forms a pass of its own.
 PASS_BYTES = 2_000_000
+#: Rows handed to a Python worker at once. Texts are long, and Spark's usual ten thousand
+#: rows of them would fill a worker's memory.
+BATCH_ROWS = 1000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,6 +46,29 @@ def passes(texts: pa.Array, limit: int = PASS_BYTES) -> Iterator[tuple[int, list
         yield first, run
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``rows.mapInArrow`` with this package at hand and batches that suit long texts.
+
+    The batch size is a setting of the session; it is lowered if it is larger.
+    """
+    ship_package(rows.sparkSession)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(rows.sparkSession.conf.get(setting)) <= BATCH_ROWS:
+        rows.sparkSession.conf.set(setting, str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
+
+
+def where_text(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Filter ``docs`` by its texts with ``keep``, whatever the other columns are called.
+
+    ``keep`` gets ``text`` and columns with neutral names, may add columns, and
+    returns the rows that stay.
+    """
+    names = {name: "text" if name == "text" else f"_column_{i}" for i, name in enumerate(docs.columns)}
+    kept = keep(docs.select(*[F.col(f"`{name}`").alias(neutral) for name, neutral in names.items()]))
+    return kept.select(*[F.col(neutral).alias(name) for name, neutral in names.items()])
+
+
 def extended(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
     """``schema`` with ``fields`` at its end; a column of the same name gives way."""
     names = {name.lower() for name, _ in fields}

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.llm.components import components
-from corpusflow.llm.documents import passes, read
+from corpusflow.llm.documents import map_texts, passes, read
 from corpusflow.llm.windows import mixed, shingle_sets
 from corpusflow.session import ship_package
 from corpusflow.sources import RunFolder
@@ -237,7 +237,7 @@ def similar_groups(
     ship_package(spark)
     out = RunFolder(spark, "similar_groups")
     texts = docs.select(F.col(key).cast("long").alias("id"), "text")
-    rows = out.write(texts.mapInArrow(_names(size), "id long, n_shingles long, h1 long, h2 long"), "set_names")
+    rows = out.write(map_texts(texts, _names(size), "id long, n_shingles long, h1 long, h2 long"), "set_names")
     name = ["h1", "h2", "n_shingles"]
     sets = out.write(rows.where("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("set_id")), "sets")
 
@@ -263,7 +263,7 @@ def _shared_shingles(out: RunFolder, texts: DataFrame, sets: DataFrame, size: in
     """Links (``a``, ``b``) that connect every two sets which may be similar enough."""
     schema = "id long, view long, shingle long"
     # Shingles found in one set only can't be shared with a partner.
-    alone = texts.mapInArrow(_looked_at(size, percent), schema).groupBy("shingle")
+    alone = map_texts(texts, _looked_at(size, percent), schema).groupBy("shingle")
     alone = alone.agg(F.min("view").alias("view"), F.max("view").alias("last")).where("view = last")
     alone = alone.groupBy("view").agg(F.count("*").alias("n_alone"))
     large, name = _large_set(percent), F.shiftleft(F.shiftright("h1", 16), 1)
@@ -275,7 +275,7 @@ def _shared_shingles(out: RunFolder, texts: DataFrame, sets: DataFrame, size: in
 
     # Rarest first: linked sets share one of their first `missing + 1` shingles.
     open_texts = texts.join(open_sets.select("id").distinct(), "id", "left_semi")
-    shingles = out.write(open_texts.mapInArrow(_looked_at(size, percent), schema).join(open_sets, ["id", "view"]), "open_shingles")
+    shingles = out.write(map_texts(open_texts, _looked_at(size, percent), schema).join(open_sets, ["id", "view"]), "open_shingles")
     frequency = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles left with one set come first and lead nowhere.
     place = F.row_number().over(Window.partitionBy("id", "view").orderBy("n", "shingle"))

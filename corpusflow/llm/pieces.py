@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from corpusflow.llm.documents import extended, read, with_columns
-from corpusflow.session import ship_package
+from corpusflow.llm.documents import extended, map_texts, read, with_columns
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -246,7 +245,6 @@ def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     character which stands for a space in pieces comes back as a space. Columns
     with the added names are replaced, all others stay.
     """
-    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +257,7 @@ def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
                 restored = [own.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, texts)]
                 yield with_columns(part, {"piece_ids": pa.array(ids, pa.list_(pa.int32())), "restored": pa.array(restored)})
 
-    return docs.mapInArrow(run, extended(docs.schema, ("piece_ids", T.ArrayType(T.IntegerType())), ("restored", T.BooleanType())))
+    return map_texts(docs, run, extended(docs.schema, ("piece_ids", T.ArrayType(T.IntegerType())), ("restored", T.BooleanType())))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusflow.llm.documents import extended, held_out, passes, read, with_columns
+from corpusflow.llm.documents import extended, held_out, map_texts, passes, read, with_columns
 from corpusflow.llm.windows import NOT_SPACE, Words
-from corpusflow.session import ship_package
 from corpusflow.sources import RunFolder
 
 STATISTICS = (
@@ -84,14 +83,13 @@ def statistics(texts: list[bytes]) -> np.ndarray:
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add ``statistics``, an array of doubles, to ``docs``; a null text counts as empty."""
-    ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row for _, texts in passes(batch.column("text")) for row in statistics(texts)]
             yield with_columns(batch, {"statistics": pa.array(rows, pa.list_(pa.float64()))})
 
-    return docs.mapInArrow(run, extended(docs.schema, ("statistics", T.ArrayType(T.DoubleType()))))
+    return map_texts(docs, run, extended(docs.schema, ("statistics", T.ArrayType(T.DoubleType()))))
 
 
 @dataclass(frozen=True)
@@ -145,14 +143,13 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant:
 
 def with_score(rows: DataFrame, model: Discriminant) -> DataFrame:
     """Add ``score`` to rows with ``statistics``."""
-    ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("statistics").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(STATISTICS))
             yield with_columns(batch, {"score": pa.array(model.score(values))})
 
-    return rows.mapInArrow(run, extended(rows.schema, ("score", T.DoubleType())))
+    return map_texts(rows, run, extended(rows.schema, ("score", T.DoubleType())))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

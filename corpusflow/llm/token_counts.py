@@ -19,8 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from corpusflow.llm.documents import extended, read, with_columns
-from corpusflow.session import ship_package
+from corpusflow.llm.documents import extended, map_texts, read, with_columns
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +89,6 @@ def count_tokens(docs: DataFrame, ranks: bytes, rule: str = "first", borders=lin
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
-    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     added = [("n_tokens", T.LongType()), ("section_tokens", T.ArrayType(T.LongType())), ("n_crossing", T.LongType())]
 
@@ -112,7 +110,7 @@ def count_tokens(docs: DataFrame, ranks: bytes, rule: str = "first", borders=lin
                 "n_crossing": pa.array(crossings, pa.int64()),
             })
 
-    return docs.mapInArrow(run, extended(docs.schema, *added))
+    return map_texts(docs, run, extended(docs.schema, *added))
 
 
 def line_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

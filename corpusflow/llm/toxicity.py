@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusflow.llm.documents import extended, held_out, read, with_columns
+from corpusflow.llm.documents import extended, held_out, map_texts, read, where_text, with_columns
 from corpusflow.llm.lexicon_automaton import LexiconAutomaton
-from corpusflow.session import ship_package
 from corpusflow.sources import RunFolder
 
 #: Labelled documents the model is learned from, at most; chosen by a hash of their id.
@@ -99,7 +98,6 @@ def mention_weights(text: str, lexicon: LexiconAutomaton) -> tuple[float, float]
 
 def with_mentions(docs: DataFrame, terms: dict[str, float]) -> DataFrame:
     """Add ``abuse`` and ``misspelled_abuse``, the weights of mentions in ``text``; null texts have none."""
-    ship_package(docs.sparkSession)
     lexicon = docs.sparkSession.sparkContext.broadcast(LexiconAutomaton(terms, MIN_FUZZY_LENGTH))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +105,7 @@ def with_mentions(docs: DataFrame, terms: dict[str, float]) -> DataFrame:
             found = np.array([mention_weights(t.as_py() or "", lexicon.value) for t in batch.column("text")]).reshape(-1, 2)
             yield with_columns(batch, {"abuse": pa.array(found[:, 0]), "misspelled_abuse": pa.array(found[:, 1])})
 
-    return docs.mapInArrow(run, extended(docs.schema, ("abuse", T.DoubleType()), ("misspelled_abuse", T.DoubleType())))
+    return map_texts(docs, run, extended(docs.schema, ("abuse", T.DoubleType()), ("misspelled_abuse", T.DoubleType())))
 
 
 def _bounded(name: str) -> Column:
@@ -163,5 +161,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text scores as toxic, columns unchanged."""
     model = fit(docs, labels)
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return model.score(keyed).where(F.col("score") < THRESHOLD).select("row.*")
+    return where_text(docs, lambda rows: model.score(rows).where(F.col("score") < THRESHOLD))
