@@ -13,7 +13,7 @@ from corpusflow.session import ship_package
 from corpusflow.sources.tables import table_path
 
 #: Texts handed to one vectorised pass; a longer single text forms a pass of its own.
-PASS_BYTES = 2_000_000
+PASS_BYTES = 500_000
 #: Rows handed to a Python worker at once. Texts are long, and Spark's usual ten thousand
 #: rows of them would fill a worker's memory.
 BATCH_ROWS = 1000

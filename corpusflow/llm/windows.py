@@ -30,7 +30,7 @@ def _powers_to(n: int) -> np.ndarray:
     """Powers 0..n of the hash base and of its inverse modulo 2**64."""
     global _powers
     if _powers.shape[1] <= n:
-        size = max(n + 1, 1 << 21)
+        size = max(n + 1, 1 << 20)
         rows = np.ones((2, size), dtype=np.uint64)
         rows[0, 1:], rows[1, 1:] = _BASE, _INVERSE
         _powers = np.cumprod(rows, axis=1, dtype=np.uint64)
@@ -45,6 +45,24 @@ def mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class RangeHashes:
+    """Hashes of any byte ranges of one buffer, each from two running sums."""
+
+    def __init__(self, buffer: np.ndarray):
+        self.size = len(buffer)
+        self.powers = _powers_to(self.size + 1)
+        self.sums = np.zeros(self.size + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[buffer] * self.powers[0, : self.size], out=self.sums[1:])
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[end] - self.sums[start]) * self.powers[1, start])
+
+    def all(self, width: int) -> np.ndarray:
+        """The hash of each ``width`` consecutive bytes."""
+        last = self.size - width + 1
+        return mixed((self.sums[width:] - self.sums[:last]) * self.powers[1, :last])
+
+
 class Words:
     """The words of ``texts``: word ``i`` is ``buffer[start[i]:end[i]]``.
 
@@ -65,7 +83,7 @@ class Words:
         self.start = np.concatenate([[0], self.end[:-1] + 1]) if len(self.end) else self.end
         bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
         self.first = np.searchsorted(np.flatnonzero(ends), bounds)
-        self._sums: np.ndarray | None = None
+        self._ranges: RangeHashes | None = None
 
     def __len__(self) -> int:
         return len(self.end)
@@ -74,18 +92,9 @@ class Words:
         """Hash of the ``size`` words from each word on; may reach into the next text."""
         if len(self) < size:
             return np.zeros(0, dtype=np.uint64)
-        powers = _powers_to(len(self.buffer) + 1)
-        if self._sums is None:
-            self._sums = np.zeros(len(self.buffer) + 1, dtype=np.uint64)
-            np.cumsum(_BYTE_VALUES[self.buffer] * powers[0, : len(self.buffer)], out=self._sums[1:])
-        a, b = self.start[: len(self) - size + 1], self.end[size - 1 :]
-        return mixed((self._sums[b] - self._sums[a]) * powers[1, a])
-
-    def whole(self, size: int) -> np.ndarray:
-        """Numbers of the words from which ``size`` words lie within one text."""
-        last = np.repeat(self.first[1:], np.diff(self.first))
-        at = np.arange(len(self))
-        return at[at + size <= last]
+        if self._ranges is None:
+            self._ranges = RangeHashes(self.buffer)
+        return self._ranges.between(self.start[: len(self) - size + 1], self.end[size - 1 :])
 
 
 def shingle_sets(texts: list[bytes], size: int, inside: np.ndarray = NOT_SPACE) -> list[np.ndarray]:
