@@ -25,6 +25,8 @@ from corpusflow.sources.store import checkpoint
 
 #: Bytes of the strings that may not repeat, and of the grams that anchor them.
 LENGTH, GRAM = 400, 32
+#: Runs of one anchor, and bytes of all runs, that are compared in one group.
+GROUP_RUNS, GROUP_BYTES = 20_000, 4_000_000
 #: Documents whose runs a task may hold as a lookup table; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -67,27 +69,52 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)] if rows else [pa.array([], t) for t in schema.types], schema=schema)
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash and place of every string in the listed runs of each text."""
+def _run_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed runs of each text."""
     for batch in batches:
-        for key, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "runs"))):
-            at = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in runs])
-            hashes = RangeHashes(np.frombuffer(text.encode(), dtype=np.uint8)).between(at, at + LENGTH)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), key)), pa.array(at), pa.array(hashes.view(np.int64))], names=["id", "at", "string"])
+        rows = [
+            (key, r["start"], r["n"], r["anchor"], r["parts"], text.encode()[r["start"] : r["start"] + r["n"] + LENGTH - 1])
+            for key, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "runs")))
+            for r in runs
+        ]
+        types = [pa.int64()] * 5 + [pa.binary()]
+        columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+        yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n", "anchor", "parts", "data"])
+
+
+def _repeated_runs(group: pa.Table) -> pa.Table:
+    """The strings found twice or more within a group of runs, as shorter runs."""
+    n, start = group["n"].to_numpy(), group["start"].to_numpy()
+    part, parts = group["part"].to_numpy(), group["parts"].to_numpy()
+    # Rows are numbered with a gap between them, so that no run reaches into the next.
+    first = np.cumsum(np.concatenate([[0], n + 1]))
+    strings, places = [], []
+    for row, data in enumerate(group["data"].to_pylist()):
+        own = RangeHashes(np.frombuffer(data, dtype=np.uint8)).all(LENGTH)
+        mine = np.flatnonzero(own % np.uint64(parts[row]) == np.uint64(part[row]))
+        strings.append(own[mine])
+        places.append(mine + first[row])
+    strings, places = np.concatenate(strings), np.concatenate(places)
+    _, which, count = np.unique(strings, return_inverse=True, return_counts=True)
+    places = np.sort(places[count[which] > 1])
+    heads = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    row = np.searchsorted(first, places[heads], side="right") - 1
+    return pa.table({
+        "id": group["id"].to_numpy()[row],
+        "start": start[row] + places[heads] - first[row],
+        "n": np.diff(np.append(heads, len(places))),
+    })
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for key, text, runs, places in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "runs", "places"))):
+        for key, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "runs"))):
             text = (text or "").encode()
             edge = np.zeros(len(text) + 1, dtype=np.int64)
             for r in runs or ():
                 edge[r["start"]] += 1
                 edge[r["start"] + r["n"] + LENGTH - 1] -= 1
-            if places:
-                np.add.at(edge, np.array(places), 1)
-                np.add.at(edge, np.array(places) + LENGTH, -1)
             removed = np.cumsum(edge[:-1]) > 0
             spans = np.flatnonzero(np.diff(np.concatenate([[False], removed, [False]]).astype(np.int8))).reshape(-1, 2)
             kept = np.frombuffer(text, dtype=np.uint8)[~removed].tobytes()
@@ -118,19 +145,21 @@ def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("first"), F.max("recurs").alias("recurs")
     )
     names = out.write(names, "distinct_runs")
-    whole = runs.join(names.where("copies > 1").select("anchor", "name"), ["anchor", "name"], "left_semi")
-    whole = whole.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    whole = runs.join(names.where("copies > 1").select("anchor", "name"), ["anchor", "name"], "left_semi").select("id", "start", "n")
 
-    # Runs that differ but share an anchor, or in which it recurs, are compared string by string.
+    # Runs that differ but share an anchor, or in which it recurs, are compared
+    # string by string. A frequent anchor is dealt out by the hash of its strings.
     shared = names.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.max("recurs").alias("recurs")).where("n_runs > 1 or recurs")
-    unsure = names.join(shared.select("anchor"), "anchor", "left_semi").select("first.*")
-    unsure = unsure.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    strings = map_texts(_joined(texts, unsure, "inner"), _strings, "id long, at long, string long")
-    strings = out.write(strings, "strings")
-    repeated = strings.groupBy("string").agg(F.count("*").alias("copies")).where("copies > 1").select("string")
-    places = strings.join(repeated, "string", "left_semi").groupBy("id").agg(F.collect_list("at").alias("places"))
-
-    cut = whole.join(places, "id", "full")
+    shared = shared.select("anchor", F.ceil(F.col("n_runs") / GROUP_RUNS).alias("parts"))
+    unsure = out.write(names.join(shared, "anchor").select("first.*", "anchor", "parts"), "unsure_runs")
+    size = unsure.agg(F.sum((F.col("n") + LENGTH) * F.col("parts"))).first()[0] or 0
+    listed = unsure.groupBy("id").agg(F.collect_list(F.struct("start", "n", "anchor", "parts")).alias("runs"))
+    rows = map_texts(_joined(texts, listed, "inner"), _run_bytes, "id long, start long, n long, anchor long, parts long, data binary")
+    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    group = F.pmod(F.xxhash64("anchor", "part"), F.lit(int(size // GROUP_BYTES) + 1))
+    partly = rows.groupBy(group).applyInArrow(_repeated_runs, "id long, start long, n long")
+
+    cut = whole.union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     kept = map_texts(_joined(texts, cut, "left"), _remaining, "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     return kept.withColumnRenamed("id", key)
 

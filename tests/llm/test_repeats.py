@@ -2,7 +2,9 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from corpusflow.llm import repeats
 from corpusflow.llm.repeats import repeated_passages, without_repeats
 
 
@@ -25,7 +27,10 @@ def result(df):
     return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in df.collect()}
 
 
-def test_removed_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("group_runs,group_bytes", [(repeats.GROUP_RUNS, repeats.GROUP_BYTES), (2, 3000)])
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, group_runs, group_bytes):
+    monkeypatch.setattr(repeats, "GROUP_RUNS", group_runs)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
     rng = np.random.default_rng(8)
     text = lambda n: "".join(rng.choice(list("abcdeé 𝒳\n"), n))
     a, b, c = text(1500), text(360), text(395)
