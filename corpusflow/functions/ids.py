@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White space beyond ASCII counts too. An id must end with the text: "$" would
+# also match before a final line break.
+_SPACE = r"[\s\x1C-\x1F\x85\p{Z}]+"
+
+
+def _is_hex(col: Column, digits: int) -> Column:
+    return col.rlike(rf"^[0-9a-f]{{{digits}}}\z")
+
+
 def coerce_id(col: Column | str, hex_digits: int = 32) -> Column:
     """Trim white space and lower-case; null unless the result is ``hex_digits`` hex digits.
 
@@ -13,14 +22,14 @@ def coerce_id(col: Column | str, hex_digits: int = 32) -> Column:
     valid stored id coerces to itself.
     """
     c = F.col(col) if isinstance(col, str) else col
-    cleaned = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-    return F.when(cleaned.rlike(f"^[0-9a-f]{{{hex_digits}}}$"), cleaned)
+    cleaned = F.lower(F.regexp_replace(c, rf"^{_SPACE}|{_SPACE}\z", ""))
+    return F.when(_is_hex(cleaned, hex_digits), cleaned)
 
 
 def is_stored_id(col: Column | str, hex_digits: int = 32) -> Column:
     """True for ids already in stored form: exactly ``hex_digits`` lowercase hex digits."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(f"^[0-9a-f]{{{hex_digits}}}$"), F.lit(False))
+    return F.coalesce(_is_hex(c, hex_digits), F.lit(False))
 
 
 def derived_task_id(handler: str, id_col: Column | str) -> Column:

@@ -107,11 +107,16 @@ def _as_text(value):
     return json.dumps(value)
 
 
+def _no_json(constant: str):
+    """Reject NaN and infinities, which Python reads but JSON does not have."""
+    raise ValueError(constant)
+
+
 def _details(text):
     if text is None or text == "":
         return (NONE, None, None, None, None)
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=_no_json)
     except ValueError:
         return (MALFORMED, None, None, None, None)
     if not isinstance(obj, dict):

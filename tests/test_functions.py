@@ -54,3 +54,20 @@ def test_payload_fields(spark):
     df = spark.createDataFrame([('{"id": "a", "meta": {"track_id": "a"}, "repository": "r"}',), ('{"id": 5}',), ("[1]",), ('{"id": "x',), ("",), (None,)], "p string")
     got = [(r.s, r.i, r.o) for r in df.select(P.payload_status("p").alias("s"), P.string_field("p", "$.id").alias("i"), P.is_object("p").alias("o")).collect()]
     assert got == [("ok", "a", True), ("ok", None, True), ("not_object", None, False), ("malformed", None, False), ("none", None, False), ("none", None, False)]
+
+
+def test_ids_with_line_breaks_and_unicode_spaces(spark):
+    from corpusflow.functions.ids import coerce_id, is_stored_id
+
+    good = "0123456789abcdef" * 2
+    rows = [good, good + "\n", good + "\u0085", "\u00a0" + good.upper() + "\u2003", good + "0"]
+    df = spark.createDataFrame([(r,) for r in rows], "id string")
+    got = [(r[0], r[1]) for r in df.select(coerce_id("id"), is_stored_id("id")).collect()]
+    assert got == [(good, True), (good, False), (good, False), (good, False), (None, False)]
+
+
+def test_payload_with_a_constant_that_json_lacks_is_malformed():
+    from corpusflow.functions.payload import MALFORMED, OK, _details
+
+    assert _details('{"id": NaN}')[0] == MALFORMED
+    assert _details('{"id": "x"}')[0] == OK
