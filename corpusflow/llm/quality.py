@@ -23,7 +23,7 @@ from corpusflow.sources import RunFolder
 STATISTICS = (
     "log_words", "word_length", "upper_share", "digit_share", "pipe_share", "symbol_share",
     "mark_share", "stop_share", "line_rate", "new_word_share", "repeat_share", "foreign_share",
-)
+)
 SHRINKAGE = 0.1
 #: Added to every variance, so that a statistic that never varies in a class stays usable.
 FLOOR = 1e-3
@@ -78,7 +78,7 @@ def statistics(texts: list[bytes]) -> np.ndarray:
         np.log(new / n + 0.01) / np.log(n + 2),
         root(repeated / n),
         root(histogram["foreign"] / size),
-    ], axis=1)
+    ], axis=1)
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 import hashlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.llm.chat import conversation_digests, escaped, format_conversations, read_turns, root_paths, unescaped

@@ -1,7 +1,6 @@
 import hashlib
 import re
 
-import pytest
 
 from corpusflow.llm.personal_data import personal_data_report, redact, with_personal_data
 
