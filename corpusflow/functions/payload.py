@@ -1,10 +1,8 @@
 """Work-item payloads: ``{"id", "meta": {...}, "repository"}`` as JSON text.
 
-Parsing uses Spark's VARIANT type (``try_parse_json``), which separates text
-that is not JSON from JSON that is not an object, entirely inside the JVM.
-Writing the canonical text form (keys sorted at every level, ``", "`` and
-``": "`` separators, non-ASCII as ``\\u`` escapes) is the one place that needs
-Python's ``json`` module, in an Arrow-batched UDF.
+One Arrow-batched UDF, :func:`payload_details`, decides for every job whether a
+text is JSON, and reads it once. Spark's own JSON functions accept text after the
+end of a value and refuse repeated keys, so they can't tell.
 """
 
 from __future__ import annotations
@@ -26,55 +24,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parsed(col: Column | str) -> Column:
-    """The JSON text as a VARIANT; null when empty, null or not valid JSON."""
-    c = _c(col)
-    return F.when(c.isNotNull() & (c != F.lit("")), F.try_parse_json(c))
-
-
-def is_object(col: Column | str) -> Column:
-    """True when the text is a JSON object."""
-    return F.coalesce(F.schema_of_variant(parsed(col)).startswith("OBJECT"), F.lit(False))
-
-
-def payload_status(col: Column | str) -> Column:
-    """'none' (null or empty), 'malformed' (not JSON), 'not_object' or 'ok'."""
-    c = _c(col)
-    v = parsed(c)
-    return (
-        F.when(c.isNull() | (c == F.lit("")), F.lit(NONE))
-        .when(v.isNull(), F.lit(MALFORMED))
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit(NOT_OBJECT))
-        .otherwise(F.lit(OK))
-    )
-
-
-def string_field(col: Column | str, path: str) -> Column:
-    """A field of a JSON object that holds a string; null for any other value."""
-    v = parsed(col)
-    inner = F.try_variant_get(v, path, "variant")
-    return F.when(
-        F.schema_of_variant(v).startswith("OBJECT") & (F.schema_of_variant(inner) == F.lit("STRING")),
-        F.try_variant_get(v, path, "string"),
-    )
-
-
-def payload_struct(col: Column | str) -> Column:
-    """Decode an object payload into ``struct<id, meta map<string,string>, repository>``.
-
-    Null for null, empty, malformed and non-object payloads.
-    """
-    v = parsed(col)
-    return F.when(
-        F.schema_of_variant(v).startswith("OBJECT"),
-        F.struct(
-            string_field(col, "$.id").alias("id"),
-            F.try_variant_get(v, "$.meta", "map<string,string>").alias("meta"),
-            string_field(col, "$.repository").alias("repository"),
-        ),
-    ).cast(S.PAYLOAD)
-
-
 def work_item_payload(id_col: Column | str, repository: str = S.CORPUS_REPOSITORY) -> Column:
     """The payload of an embedding work item for one corpus row."""
     c = _c(id_col)
@@ -97,6 +46,7 @@ _DETAILS = T.StructType(
         T.StructField("repository", T.StringType()),
         T.StructField("track_id", T.StringType()),
         T.StructField("payload_json", T.StringType()),
+        T.StructField("meta", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -104,7 +54,7 @@ _DETAILS = T.StructType(
 def _as_text(value):
     if value is None or isinstance(value, str):
         return value
-    return json.dumps(value)
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
 def _no_json(constant: str):
@@ -114,27 +64,34 @@ def _no_json(constant: str):
 
 def _details(text):
     if text is None or text == "":
-        return (NONE, None, None, None, None)
+        return (NONE,) + (None,) * 5
     try:
         obj = json.loads(text, parse_constant=_no_json)
-    except ValueError:
-        return (MALFORMED, None, None, None, None)
+    except (ValueError, RecursionError):
+        return (MALFORMED,) + (None,) * 5
     if not isinstance(obj, dict):
-        return (NOT_OBJECT, None, None, None, None)
+        return (NOT_OBJECT,) + (None,) * 5
     doc_id = obj.get("id")
     meta = obj.get("meta")
-    track = _as_text(meta.get("track_id")) if isinstance(meta, dict) else None
+    meta = {k: _as_text(v) for k, v in meta.items()} if isinstance(meta, dict) else None
     return (
         OK,
         doc_id if isinstance(doc_id, str) else None,
         _as_text(obj.get("repository")),
-        track,
+        meta.get("track_id") if meta else None,
         canonical_json(obj),
+        meta,
     )
 
 
 def payload_details(col: Column | str) -> Column:
-    """``struct<payload_status, doc_id, repository, track_id, payload_json>`` per payload text."""
+    """``struct<payload_status, doc_id, repository, track_id, payload_json, meta>`` per payload text.
+
+    ``payload_status`` is 'none' (null or empty), 'malformed' (not JSON),
+    'not_object' or 'ok'; the other fields are null unless it is 'ok'. ``doc_id``
+    is the id if it is a string. Select the column under a name before using its
+    fields: it is marked non-deterministic, so that Spark reads each payload once.
+    """
 
     ship_package()
 
@@ -143,4 +100,10 @@ def payload_details(col: Column | str) -> Column:
         rows = [_details(t if isinstance(t, str) else None) for t in texts]
         return pd.DataFrame(rows, columns=[f.name for f in _DETAILS.fields])
 
-    return _decode(_c(col))
+    return _decode.asNondeterministic()(_c(col))
+
+
+def payload_struct(details: Column) -> Column:
+    """``struct<id, meta map<string,string>, repository>`` from :func:`payload_details`; null unless 'ok'."""
+    fields = F.struct(details["doc_id"].alias("id"), details["meta"].alias("meta"), details["repository"].alias("repository"))
+    return F.when(details["payload_status"] == OK, fields).cast(S.PAYLOAD)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 # ISO 8601 date-time: date, 'T' or space, time with optional seconds and
 # fraction, then an optional zone: Z, +HH:MM, +HHMM or +HH.
-_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(Z|[+-]\d{2}(?::?\d{2})?)?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
+# The basic form has no separators within the date and the time.
+_BASIC, _BASIC_SECONDS = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})", r"^(.{16})(\d{2})"
 
 
 def _c(col: Column | str) -> Column:
@@ -34,7 +36,9 @@ def parse_iso_utc(col: Column | str) -> Column:
 
     Null when the text is not an ISO date-time (including impossible dates).
     """
-    c = F.trim(_c(col))
+    c = _c(col)
+    extended = F.regexp_replace(F.regexp_replace(c, _BASIC, "$1-$2-$3T$4:$5"), _BASIC_SECONDS, "$1:$2")
+    c = F.when(c.rlike(_BASIC), extended).otherwise(c)
     date = F.regexp_extract(c, _ISO, 1)
     clock = F.regexp_extract(c, _ISO, 2)
     zone = F.regexp_extract(c, _ISO, 3)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from corpusflow import schema as S
 from corpusflow.functions import ids as I
+from corpusflow.functions import payload as P
 from corpusflow.functions import times as TM
 from corpusflow.functions import vectors as V
 
@@ -78,11 +79,11 @@ def lookup(corpus: DataFrame, keys: DataFrame, select: Sequence[str] = ("text",
     Misses are rows with ``found`` false and null columns, not errors.
     """
     cols = [c for c in select if c in corpus.columns and c != "id"]
-    found = corpus.select("id", *cols, F.lit(True).alias("found"))
+    keys = keys.select("id").distinct()
+    # Reduced to the wanted rows first: few keys are broadcast, and the corpus stays where it is.
+    found = corpus.select("id", *cols, F.lit(True).alias("found")).join(keys, "id", "left_semi")
     return (
-        keys.select("id")
-        .distinct()
-        .join(found, "id", "left")
+        keys.join(found, "id", "left")
         .select("id", F.coalesce(F.col("found"), F.lit(False)).alias("found"), *cols)
     )
 
@@ -118,6 +119,11 @@ def insert(corpus: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.select("seq", "id", "outcome"), inserted_rows(tagged)
 
 
+def named_documents(tasks: DataFrame) -> DataFrame:
+    """The document ids (``id``) that task payloads name; other payloads give a null."""
+    return tasks.select(P.payload_details("payload_ref").alias("_p")).select(F.col("_p")["doc_id"].alias("id"))
+
+
 def delete(corpus: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete rows by id. Returns ``(remaining corpus, report[id, deleted])``."""
     distinct_keys = keys.select("id").where(F.col("id").isNotNull()).distinct()

@@ -39,18 +39,17 @@ def stream_position(message_id: Column | str) -> Column:
 
 def decode(envelopes: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Typed rows with due flags, and the quarantine ``(message_id, reason)``."""
-    payload_ok = (F.col("payload_ref") == "") | P.parsed("payload_ref").isNotNull()
-    when = TM.parse_iso_utc("available_at")
-    time_ok = (F.col("available_at") == "") | when.isNotNull()
-    checked = envelopes.select(
+    read = envelopes.select("*", P.payload_details("payload_ref").alias("_payload"), TM.parse_iso_utc("available_at").alias("_at"))
+    payload_ok = F.col("payload_ref").isNotNull() & (F.col("_payload")["payload_status"] != P.MALFORMED)
+    time_ok = (F.col("available_at") == "") | F.col("_at").isNotNull()
+    checked = read.select(
         "*",
-        F.when(~F.coalesce(payload_ok, F.lit(False)), F.lit("malformed_payload"))
+        F.when(~payload_ok, F.lit("malformed_payload"))
         .when(~F.coalesce(time_ok, F.lit(False)), F.lit("malformed_time"))
         .alias("_reason"),
     )
     quarantine = checked.where(F.col("_reason").isNotNull()).select("message_id", F.col("_reason").alias("reason"))
     good = checked.where(F.col("_reason").isNull())
-    avail = F.when(F.col("available_at") != "", TM.parse_iso_utc("available_at"))
     decoded = good.select(
         "message_id",
         "task_id",
@@ -58,9 +57,9 @@ def decode(envelopes: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFra
         _nullif_empty(F.col("parent_id")).alias("parent_id"),
         F.col("plugin_id").alias("producer"),
         F.col("hook").alias("handler"),
-        P.payload_struct("payload_ref").alias("payload"),
+        P.payload_struct(F.col("_payload")).alias("payload"),
         F.coalesce(_nullif_empty(F.col("queue_ref")), F.col("message_id")).alias("queue_ref"),
-        avail.alias("available_at"),
+        F.col("_at").alias("available_at"),
     ).withColumn(
         "is_due",
         F.col("available_at").isNull() | (F.col("available_at") <= TM.ntz_literal(as_of)),
@@ -70,7 +69,8 @@ def decode(envelopes: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFra
 
 def encode(tasks: DataFrame) -> DataFrame:
     """Ledger tasks as the eight string fields of a message; no field is ever null."""
-    d = P.payload_details("payload_ref")
+    tasks = tasks.withColumn("_payload", P.payload_details("payload_ref"))
+    d = F.col("_payload")
     status = d["payload_status"]
     payload = F.when(status == P.OK, d["payload_json"]).when(status == P.NONE, F.lit("")).otherwise(F.col("payload_ref"))
     cols = {
@@ -132,10 +132,8 @@ def unpublished_work(corpus: DataFrame, envelopes: DataFrame, tasks: DataFrame,
     ledger status of its task, null if absent) and ``task_published`` (whether
     any message carries its task id, for example with a bad payload).
     """
-    named = envelopes.select(
-        P.string_field("payload_ref", "$.id").alias("id"),
-        (P.string_field("payload_ref", "$.repository") == F.lit(repository)).alias("_repo"),
-    ).where(F.col("_repo") & F.col("id").isNotNull()).select("id").distinct()
+    named = envelopes.select(P.payload_details("payload_ref").alias("_p")).where(F.col("_p")["repository"] == repository)
+    named = named.select(F.col("_p")["doc_id"].alias("id")).where(F.col("id").isNotNull()).distinct()
     by_task = envelopes.select(F.col("task_id")).distinct().withColumn("_pub", F.lit(True))
     status = tasks.select(F.col("id").alias("task_id"), F.col("status").alias("task_status"))
     waiting = corpus.where(F.col("embedding").isNull()).select("id", "task_id")

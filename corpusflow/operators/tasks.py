@@ -465,9 +465,9 @@ def corpus_ledger_reconcile(corpus: DataFrame, tasks: DataFrame) -> DataFrame:
     t = tasks.select(
         F.col("id").alias("task_id"),
         F.col("status").alias("task_status"),
-        P.string_field("payload_ref", "$.id").alias("_pid"),
+        P.payload_details("payload_ref").alias("_payload"),
         F.lit(True).alias("_t"),
-    )
+    ).withColumn("_pid", F.col("_payload")["doc_id"])
     j = corpus.select("id", "task_id", "embedding").join(t, "task_id", "left")
     finding = (
         F.when(F.col("task_id").isNull(), F.lit("no_task_id"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from corpusflow import schema as S
 from corpusflow.functions import ids as I
-from corpusflow.functions import payload as P
 from corpusflow.operators import corpus as C
 from corpusflow.operators import ingest as G
 from corpusflow.plans.params import content_key
@@ -66,6 +65,7 @@ def bulk_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     tagged = out.write(C.tag_inserts(corpus, batch), "batch_tagged")
     out.write(C.inserted_rows(tagged), "corpus_appended")
+    out.write_version("corpus", table_path(tables_dir, "corpus_rows"), out.sub("corpus_appended"))
     out.write(tagged.where(F.col("outcome") == "duplicate").select("seq", "id", F.lit("duplicate").alias("reason")), "rejects")
     return tagged.select("seq", "id", "outcome")
 
@@ -75,7 +75,7 @@ def bulk_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = RunFolder(spark, "bulk_delete")
     corpus = read_table(spark, tables_dir, "corpus_rows")
     tasks = read_table(spark, tables_dir, "embed_tasks")
-    keys = tasks.where(F.col("status").isin("cancelled", "expired")).select(P.string_field("payload_ref", "$.id").alias("id"))
+    keys = C.named_documents(tasks.where(F.col("status").isin("cancelled", "expired")))
     remaining, report = C.delete(corpus, keys)
     report = out.write(report, "report")
     out.write(remaining, "corpus")

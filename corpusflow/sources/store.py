@@ -69,6 +69,16 @@ class RunFolder:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path) if not partition_by else self.spark.read.parquet(path)
 
+    def write_version(self, name: str, *tables: str) -> str:
+        """Write version ``name`` of a table as the list of folders or files that hold its rows.
+
+        A version that only adds rows does not copy the ones before it. Read it
+        with :func:`corpusflow.sources.tables.read_corpus_version`.
+        """
+        listed = self.spark.createDataFrame([(t,) for t in tables], "value string").coalesce(1)
+        listed.write.mode("errorifexists").text(self.sub(name))
+        return self.sub(name)
+
     def write_json_lines(self, df: DataFrame, column: str, name: str) -> str:
         """Write one line per row from string column ``column``; returns the folder."""
         path = self.sub(name)

@@ -40,3 +40,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_corpus(spark: SparkSession, *paths: str) -> DataFrame:
     """Read a corpus version (one or more Parquet folders or files) with the corpus schema."""
     return spark.read.schema(S.CORPUS).parquet(*paths)
+
+
+def read_corpus_version(spark: SparkSession, version: str) -> DataFrame:
+    """The whole corpus of a version that a job wrote as a list of its parts."""
+    return read_corpus(spark, *[row[0] for row in spark.read.text(version).collect()])

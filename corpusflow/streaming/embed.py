@@ -59,9 +59,10 @@ def start(
             "message_id",
             "task_id",
             stream_position("message_id").alias("_pos"),
-            P.string_field("payload_ref", "$.id").alias("doc_id"),
-            (P.is_object("payload_ref") & (P.string_field("payload_ref", "$.repository") == F.lit(repository))).alias("_work"),
-        ).withColumn("_work", F.coalesce(F.col("_work") & F.col("doc_id").isNotNull(), F.lit(False)))
+            P.payload_details("payload_ref").alias("_payload"),
+        ).withColumn("doc_id", F.col("_payload")["doc_id"])
+        work = (F.col("_payload")["repository"] == repository) & F.col("doc_id").isNotNull()
+        msgs = msgs.withColumn("_work", F.coalesce(work, F.lit(False))).drop("_payload")
         earlier = read_batches(spark, folders["vectors"], VECTORS, before=batch_id).select("id", F.lit(True).alias("_done"))
         state = docs.join(earlier, "id", "left").select(
             F.col("id").alias("doc_id"), "text", (F.col("_has") | F.coalesce(F.col("_done"), F.lit(False))).alias("_present")

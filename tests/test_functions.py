@@ -18,6 +18,11 @@ def test_iso_parsing(spark):
         "2026-09-05T17:30:00+0530": dt.datetime(2026, 9, 5, 12),
         "2026-09-05T14:00:00+02": dt.datetime(2026, 9, 5, 12),
         "2026-09-05T12:00:00.1234567": dt.datetime(2026, 9, 5, 12, 0, 0, 123456),
+        "20260905T120000Z": dt.datetime(2026, 9, 5, 12),
+        "20260905T1400+02": dt.datetime(2026, 9, 5, 12),
+        "2026-09-05T12:00:00+99:99": None,
+        " 2026-09-05T12:00:00": None,
+        "2026-09-05T12:00:00\n": None,
         "2026-02-30T12:00:00": None,
         "2026-09-05": None,
         "yesterday": None,
@@ -50,10 +55,21 @@ def test_vector_checks(spark):
 
 
 def test_payload_fields(spark):
-    # Made up for the test: payloads with a numeric id, an array and broken JSON.
-    df = spark.createDataFrame([('{"id": "a", "meta": {"track_id": "a"}, "repository": "r"}',), ('{"id": 5}',), ("[1]",), ('{"id": "x',), ("",), (None,)], "p string")
-    got = [(r.s, r.i, r.o) for r in df.select(P.payload_status("p").alias("s"), P.string_field("p", "$.id").alias("i"), P.is_object("p").alias("o")).collect()]
-    assert got == [("ok", "a", True), ("ok", None, True), ("not_object", None, False), ("malformed", None, False), ("none", None, False), ("none", None, False)]
+    # Made up for the test: payloads with a numeric id, an array, a repeated key and broken JSON.
+    cases = {
+        '{"id": "a", "meta": {"track_id": "a", "n": 1}, "repository": "r"}': ("ok", "a", {"track_id": "a", "n": "1"}),
+        '{"id": 5}': ("ok", None, None),
+        '{"id": "a", "id": "b"}': ("ok", "b", None),
+        "[1]": ("not_object", None, None),
+        '{"id": "x': ("malformed", None, None),
+        '{"id": "x"} garbage': ("malformed", None, None),
+        '{"id": NaN}': ("malformed", None, None),
+        "[" * 100_000: ("malformed", None, None),
+        "": ("none", None, None),
+        None: ("none", None, None),
+    }
+    df = spark.createDataFrame([(p,) for p in cases], "p string").select("p", P.payload_details("p").alias("d"))
+    assert {r.p: (r.d.payload_status, r.d.doc_id, r.d.meta) for r in df.collect()} == cases
 
 
 def test_ids_with_line_breaks_and_unicode_spaces(spark):

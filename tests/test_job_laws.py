@@ -10,7 +10,6 @@ from corpusflow.operators import corpus as C
 from corpusflow.operators import embed as E
 from corpusflow.operators import ingest as G
 from corpusflow.operators import tasks as TK
-from corpusflow.functions import payload as P
 from corpusflow.plans import ingest_jobs, task_jobs
 from corpusflow.plans.embed_jobs import lookup_embedder
 from corpusflow.plans.params import INGEST_NOW, STORE_CONTENT_KEY
@@ -44,7 +43,7 @@ def test_backfill_rerun_lists_only_failures(spark, sf_small):
 def test_delete_rerun_deletes_nothing(spark, sf_small):
     corpus = read_table(spark, sf_small, "corpus_rows")
     tasks = read_table(spark, sf_small, "embed_tasks")
-    keys = tasks.where(F.col("status").isin("cancelled", "expired")).select(P.string_field("payload_ref", "$.id").alias("id"))
+    keys = C.named_documents(tasks.where(F.col("status").isin("cancelled", "expired")))
     remaining, report = C.delete(corpus, keys)
     _, again = C.delete(remaining, keys)
     assert again.where("deleted").count() == 0
