@@ -24,6 +24,7 @@ from corpusflow import schema as S
 from corpusflow.functions import vectors as V
 from corpusflow.operators import corpus as C
 from corpusflow.session import ship_package
+from corpusflow.sources.store import checkpoint
 
 
 class LookupEmbedder:
@@ -136,7 +137,8 @@ def backfill(corpus: DataFrame, embedder, dim: int = S.DECLARED_DIM) -> tuple[Da
     that had any vector are not listed; a rerun lists only the failures again.
     """
     todo = corpus.where(F.col("embedding").isNull()).select("id", "task_id", "text")
-    embedded = embed_column(todo, embedder, "text", dim)
+    # Written once, so that a slow or varying embedder sees each text once for both results.
+    embedded = checkpoint(embed_column(todo, embedder, "text", dim))
     outcomes = embedded.select(
         "id",
         "task_id",

@@ -88,6 +88,8 @@ def topk(
         raise ValueError(f"query vector has {len(q)} elements, expected {dim}")
     rows = corpus if where is None else corpus.where(where)
     scored = rows.where(V.well_formed("embedding", len(q))).select("id", V.cosine_to("embedding", q).alias("score"))
+    # As in :func:`knn`, a score that is not a number is none and ranks last.
+    scored = scored.withColumn("score", F.when(~F.isnan("score"), F.col("score")))
     if k <= 0:
         scored = scored.limit(0)
     top = scored.orderBy(*rank_order()).limit(max(k, 0))
