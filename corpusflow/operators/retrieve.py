@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow import schema as S
+from corpusflow.functions import times as TM
 from corpusflow.operators import embed as E
 from corpusflow.operators import search as SR
-from corpusflow.sources.store import checkpoint
+from corpusflow.sources.store import RunFolder, checkpoint
 
 DEFAULT_K = 10
 
@@ -43,11 +44,13 @@ def retrieve(
     searchable = embedded.where((F.col("status") == "OK") & (F.col("_k") > 0))
     # Every request keeps its own k inside the scoring kernel.
     hits = SR.knn(corpus, searchable.select("query_id", "embedding", "_k"), dim=dim, k_col="_k")
-    docs = corpus.select("id", "text", "created")
+    # Written, so that the corpus is scored once and Spark knows how few the hits are.
+    hits = RunFolder(corpus.sparkSession, "retrieve").write(hits, "hits")
+    docs = corpus.select("id", "text", "created").join(hits.select("id").distinct(), "id", "left_semi")
     ranked = hits.join(docs, "id").select(
         "query_id", F.lit("OK").alias("status"), F.col("rank").cast("int").alias("rank"), "id", "text", "created", "score"
     )
-    answered = ranked.select("query_id").distinct()
+    answered = hits.select("query_id").distinct()
     empty = embedded.join(answered, "query_id", "left_anti").select(
         "query_id",
         F.when(F.col("status") == "INVALID", F.lit("INVALID")).otherwise(F.lit("NO_RESULTS")).alias("status"),
@@ -62,17 +65,36 @@ def retrieve(
 
 def answer(hits: DataFrame) -> DataFrame:
     """Extractive answer per request: the best hit's text and all hit ids in rank order."""
-    ranked = F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", "id", "text"))))
-    grouped = hits.groupBy("query_id").agg(F.first("status").alias("status"), ranked.alias("_hits"))
+    ranked = F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", "id"))))
+    best = F.max(F.when(F.col("rank") == 1, F.col("text")))
+    grouped = hits.groupBy("query_id").agg(F.first("status").alias("status"), best.alias("_text"), ranked.alias("_hits"))
     ok = F.col("status") == "OK"
     return grouped.select(
         "query_id",
         "status",
-        F.when(ok, F.col("_hits")[0]["text"]).alias("response"),
+        F.when(ok, F.col("_text")).alias("response"),
         F.when(ok, F.transform("_hits", lambda h: h["id"])).otherwise(F.array().cast("array<string>")).alias("used_source_ids"),
     )
 
 
+def answer_with_items(hits: DataFrame, repository: str = S.CORPUS_REPOSITORY) -> DataFrame:
+    """Extractive answer per request with its ranked source items, for callers that show them.
+
+    Each item has the document's ``id``, ``text``, ``metadata`` (repository and
+    ISO time) and ``score``; a request without hits has an empty list.
+    """
+    metadata = F.struct(F.lit(repository).alias("repository_id"), TM.iso_text("created").alias("created"))
+    item = F.struct("rank", "id", "text", metadata.alias("metadata"), "score")
+    ranked = F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(), item)))
+    grouped = hits.groupBy("query_id").agg(F.first("status").alias("status"), ranked.alias("_hits"))
+    return grouped.select(
+        "query_id",
+        "status",
+        F.try_element_at("_hits", F.lit(1))["text"].alias("response"),
+        F.transform("_hits", lambda h: F.struct(h["id"].alias("id"), h["text"].alias("text"), h["metadata"].alias("metadata"), h["score"].alias("score"))).alias("items"),
+    )
+
+
 def status_daily(answers: DataFrame, queries: DataFrame) -> DataFrame:
     """Requests per day of ``asked_at`` and outcome."""
     return (

@@ -10,6 +10,7 @@ from corpusflow.operators import retrieve as R
 from corpusflow.plans.embed_jobs import lookup_embedder
 from corpusflow.plans.params import INGEST_NOW, content_key
 from corpusflow.sources import RunFolder, read_table
+from corpusflow.sources.tables import table_path
 
 
 def retrieve_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def answer_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.write(R.answer(retrieve_hits(spark, tables_dir)), "answers")
 
 
+def answers_with_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extractive answers for every request, each with its ranked source items."""
+    return R.answer_with_items(retrieve_hits(spark, tables_dir))
+
+
 def retrieval_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per day by outcome."""
     answers = R.answer(retrieve_hits(spark, tables_dir))
@@ -41,6 +47,7 @@ def ingest_to_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     _, rows, work = G.ingest(subs, corpus, INGEST_NOW)
     appended = out.write(rows, "corpus_appended")
+    out.write_version("corpus", table_path(tables_dir, "corpus_rows"), out.sub("corpus_appended"))
     out.write(work, "work_items")
     ingested = corpus.unionByName(appended)
     filled, outcomes = E.backfill(ingested, embedder)
@@ -85,6 +92,25 @@ SELECT query_id, any_value(status) AS status,
 FROM h GROUP BY query_id
 """
 
+ANSWERS_WITH_ITEMS_SQL = f"""
+WITH h AS ({RANKED_HITS_SQL}),
+items AS (
+  SELECT query_id, status, rank, {{
+    'id': id, 'text': text,
+    'metadata': {{
+      'repository_id': 'raw_inputs',
+      'created': strftime(created, '%Y-%m-%dT%H:%M:%S')
+                 || CASE WHEN microsecond(created) % 1000000 = 0 THEN '' ELSE strftime(created, '.%f') END
+    }},
+    'score': score
+  }} AS item
+  FROM h
+)
+SELECT query_id, any_value(status) AS status, any_value(item.text) FILTER (rank = 1) AS response,
+       coalesce(list(item ORDER BY rank) FILTER (rank IS NOT NULL), []) AS items
+FROM items GROUP BY query_id
+"""
+
 DAILY_REQUEST_STATUS_SQL = f"""
 WITH a AS ({EXTRACTIVE_ANSWERS_SQL})
 SELECT CAST(q.asked_at AS DATE) AS day, a.status, count(*) AS queries

@@ -55,6 +55,7 @@ def extra_pairs():
         (EJ, "embedding_coverage", "DAILY_COVERAGE_SQL"),
         (RJ, "retrieve_hits", "RANKED_HITS_SQL"),
         (RJ, "answer_queries", "EXTRACTIVE_ANSWERS_SQL"),
+        (RJ, "answers_with_items", "ANSWERS_WITH_ITEMS_SQL"),
         (RJ, "retrieval_status_daily", "DAILY_REQUEST_STATUS_SQL"),
         (SJ, "vector_topk", "TOP10_ALL_ONES_SQL"),
         (SJ, "vector_topk_untyped", "TOP10_ALL_ONES_48_SQL"),
