@@ -37,6 +37,8 @@ BLOCK_BYTES = 16_000_000
 #: Sets that a task may hold as a lookup table (about 50 bytes each);
 #: more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
+#: Shingles counted at a time, about 50 bytes each.
+BUCKET_SHINGLES = 500_000
 #: Shingles per level of the prefix tree.
 LEVEL_SHINGLES = 16
 
@@ -74,36 +76,110 @@ def _names(size: int):
     return run
 
 
-def _looked_at(size: int, percent: int):
-    """The shingles of each text that steps 2 and 3 look at: (``id``, ``view``, ``shingle``).
+def _looked_at(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The shingles that steps 2 and 3 look at: equally long ids, views and shingles.
 
     A pair with a set below the large size is compared by all shingles, any
-    other by a share of them; sets near that size have both views. ``view`` and
-    ``shingle`` are 48-bit hashes, which halves what is shuffled: two shingles
-    taken for one only let a set pass to the next step.
+    other by a share of them; sets near that size have both views. A view is the
+    set's first sum with the last bit telling which of the two it is. Shingles are
+    48-bit hashes: two taken for one only let a set pass to the next step.
     """
     limit = np.uint64(_sampled_share(percent) * (2**64 - 2048))
     large = _large_set(percent)
+    for batch in batches:
+        for first, texts in passes(batch.column("text")):
+            ids, views, shingles = [], [], []
+            for key, own in zip(batch.column("id").slice(first, len(texts)).to_pylist(), shingle_sets(texts, size)):
+                view = int(mixed(own, 1).sum(dtype=np.uint64).view(np.int64)) & -2
+                if len(own) >= large:
+                    ids.append(key), views.append(view), shingles.append(own[own <= limit])
+                if 0 < percent * len(own) <= 100 * large:
+                    ids.append(key), views.append(view + 1), shingles.append(mixed(own, 3))
+            if ids:
+                count = [len(x) for x in shingles]
+                flat = (np.concatenate(shingles) >> np.uint64(16)).view(np.int64)
+                yield np.repeat(np.array(ids), count), np.repeat(np.array(views), count), flat
+
+
+def _looked_at_rows(size: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _looked_at(batches, size, percent):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "view", "shingle"])
+
+    return run
+
+
+class ShingleViews:
+    """Collects (shingle, view) entries; of each shingle it keeps the smallest and largest view.
+
+    That tells whether a shingle has one view or more, in memory bounded by the
+    number of distinct shingles.
+    """
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = self.settled = 0
+
+    def add(self, shingles: np.ndarray, views: np.ndarray) -> None:
+        self.parts.append((shingles, views))
+        self.size += len(shingles)
+        if self.size > 2 * self.settled + BUCKET_SHINGLES:
+            self.parts = [self.entries()]
+            self.size = self.settled = len(self.parts[0][0])
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shingles, and the smallest and largest view of each."""
+        shingles, views = (np.concatenate(x) for x in zip(*self.parts))
+        order = np.argsort(shingles)
+        shingles, views = shingles[order], views[order]
+        first = np.flatnonzero(np.diff(shingles, prepend=-1))
+        return shingles[first], np.minimum.reduceat(views, first), np.maximum.reduceat(views, first)
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        shingles, least, most = self.distinct()
+        several = least != most
+        return np.concatenate([shingles, shingles[several]]), np.concatenate([least, most[several]])
+
+
+def _packed_views(size: int, percent: int, buckets: int):
+    """Looked-at shingles with their views, packed by bucket: (``bucket``, ``shingles``, ``views``)."""
+
+    def rows(held: ShingleViews) -> pa.RecordBatch:
+        shingles, views = held.entries()
+        bucket = shingles % buckets
+        order = np.argsort(bucket)
+        bucket, shingles, views = bucket[order], shingles[order], views[order]
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        # The upper two of a shingle's eight bytes are zero and stay behind.
+        low = np.ascontiguousarray(shingles.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6])
+        packed = [[x[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(x)])] for x in (low, views)]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *map(pa.array, packed)], names=["bucket", "shingles", "views"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in passes(batch.column("text")):
-                ids, views, shingles = [], [], []
-                for key, own in zip(batch.column("id").slice(first, len(texts)).to_pylist(), shingle_sets(texts, size)):
-                    view = int(mixed(own, 1).sum(dtype=np.uint64).view(np.int64)) >> 16 << 1
-                    if len(own) >= large:
-                        ids.append(key), views.append(view), shingles.append(own[own <= limit])
-                    if 0 < percent * len(own) <= 100 * large:
-                        ids.append(key), views.append(view + 1), shingles.append(mixed(own, 3))
-                if ids:
-                    count = [len(x) for x in shingles]
-                    flat = (np.concatenate(shingles) >> np.uint64(16)).view(np.int64)
-                    columns = [np.repeat(np.array(ids), count), np.repeat(np.array(views), count), flat]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "view", "shingle"])
+        held = ShingleViews()
+        for _, views, shingles in _looked_at(batches, size, percent):
+            held.add(shingles, views)
+            if held.settled or held.size >= BUCKET_SHINGLES:
+                yield rows(held)
+                held = ShingleViews()
+        if held.size:
+            yield rows(held)
 
     return run
 
 
+def _count_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per view the number of a bucket's shingles that no other view has."""
+    held = ShingleViews()
+    for batch in batches:
+        for shingles, views in zip(batch.column("shingles"), batch.column("views")):
+            low = np.frombuffer(shingles.as_buffer(), dtype=np.uint8).reshape(-1, 6)
+            held.add(np.pad(low, ((0, 0), (0, 2))).view("<i8").ravel(), np.frombuffer(views.as_buffer(), dtype=np.int64))
+    _, least, most = held.distinct()
+    view, count = np.unique(least[least == most], return_counts=True)
+    yield pa.RecordBatch.from_arrays([pa.array(view), pa.array(count)], names=["view", "n_alone"])
+
+
 class PrefixTree:
     """Shingle sets stored by a common order of their shingles.
 
@@ -261,12 +337,12 @@ def _lookup(rows: DataFrame) -> DataFrame:
 
 def _shared_shingles(out: RunFolder, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every two sets which may be similar enough."""
-    schema = "id long, view long, shingle long"
     # Shingles found in one set only can't be shared with a partner.
-    alone = map_texts(texts, _looked_at(size, percent), schema).groupBy("shingle")
-    alone = alone.agg(F.min("view").alias("view"), F.max("view").alias("last")).where("view = last")
-    alone = alone.groupBy("view").agg(F.count("*").alias("n_alone"))
-    large, name = _large_set(percent), F.shiftleft(F.shiftright("h1", 16), 1)
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    packed = map_texts(texts, _packed_views(size, percent, total // BUCKET_SHINGLES + 1), "bucket long, shingles binary, views binary")
+    alone = packed.groupBy("bucket").applyInArrow(_count_alone, "view long, n_alone long")
+    alone = alone.groupBy("view").agg(F.sum("n_alone").alias("n_alone"))
+    large, name = _large_set(percent), F.col("h1").bitwiseAND(F.lit(-2))
     views = F.array(F.when(F.col("n_shingles") >= large, name), F.when(F.col("n_shingles") * percent <= 100 * large, name + 1))
     missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
     open_sets = sets.select(F.col("set_id").alias("id"), missing.alias("missing"), F.explode(F.array_compact(views)).alias("view"))
@@ -275,7 +351,8 @@ def _shared_shingles(out: RunFolder, texts: DataFrame, sets: DataFrame, size: in
 
     # Rarest first: linked sets share one of their first `missing + 1` shingles.
     open_texts = texts.join(open_sets.select("id").distinct(), "id", "left_semi")
-    shingles = out.write(map_texts(open_texts, _looked_at(size, percent), schema).join(open_sets, ["id", "view"]), "open_shingles")
+    shingles = map_texts(open_texts, _looked_at_rows(size, percent), "id long, view long, shingle long")
+    shingles = out.write(shingles.join(open_sets, ["id", "view"]), "open_shingles")
     frequency = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles left with one set come first and lead nowhere.
     place = F.row_number().over(Window.partitionBy("id", "view").orderBy("n", "shingle"))

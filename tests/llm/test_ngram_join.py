@@ -1,8 +1,11 @@
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from corpusflow.llm import ngram_join
 from corpusflow.llm.components import components
 from corpusflow.llm.ngram_join import PrefixTree, distinct_texts, similar_groups
 
@@ -84,3 +87,21 @@ def test_components_of_chains_stars_and_rings(spark):
     want = {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 40)} | {50: 50, 51: 50, 52: 50}
     assert got == want
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_shingles_of_one_view_are_counted_across_buckets(monkeypatch):
+    monkeypatch.setattr(ngram_join, "BUCKET_SHINGLES", 300)
+    rows = near_copies()
+    batches = [pa.RecordBatch.from_pylist([{"id": k, "text": t} for k, t in rows[i::4]]) for i in range(4)]
+    seen = {}
+    for _, views, shingles in ngram_join._looked_at(iter(batches), 3, 90):
+        for view, shingle in zip(views.tolist(), shingles.tolist()):
+            seen.setdefault(shingle, set()).add(view)
+    want = Counter(view for views in seen.values() if len(views) == 1 for view in views)
+    packed = [row for batch in batches for part in ngram_join._packed_views(3, 90, 7)(iter([batch])) for row in part.to_pylist()]
+    got = Counter()
+    for bucket in range(7):
+        group = [pa.RecordBatch.from_pylist([row]) for row in packed if row["bucket"] == bucket]
+        for part in ngram_join._count_alone(iter(group)):
+            got.update({row["view"]: row["n_alone"] for row in part.to_pylist()})
+    assert got == want
