@@ -398,14 +398,16 @@ def build_ivf(
     ``sample_rows`` vectors, then Lloyd passes over all vectors polish them to
     the fixed point; only centroids (cells x dim doubles) are broadcast.
     With ``fixed_point=False`` the passes may stop early; vectors are still
-    assigned to their most similar final centroid.
+    assigned to their most similar final centroid. Without vectors there are no
+    assignments and one all-zero centroid.
     """
     spark = corpus.sparkSession
     ship_package(spark)
     units = checkpoint(unit_vectors(corpus, dim))
     n = units.count()
     if n == 0:
-        raise ValueError("no searchable vectors to index")
+        no_direction = spark.createDataFrame([(0, [0.0] * dim)], "cell int, centroid array<double>")
+        return units.select("id", F.lit(0).alias("cell"), "embedding"), no_direction
     C = min(n, cells or math.ceil(math.sqrt(n)))
     # The pre-fit sample holds up to 256 vectors per cell, and its local
     # iterations are capped by a compute budget; the distributed passes below
@@ -464,6 +466,16 @@ def build_ivf(
     return assignments, centroids
 
 
+def without_direction(corpus: DataFrame, dim: int = S.DECLARED_DIM) -> DataFrame:
+    """Vectors that exact search ranks last with a null score: (``id``, ``cell``, ``embedding``).
+
+    They have no nearest centroid. A search index holds them in cell 0, so that
+    probing every cell ranks them too.
+    """
+    rest = V.well_formed("embedding", dim) & ~F.coalesce(V.searchable("embedding", dim), F.lit(False))
+    return corpus.where(rest).select("id", F.lit(0).alias("cell"), "embedding")
+
+
 def _probe_kernel(bc, n_probe: int):
     def run(batches):
         cents = bc.value

@@ -318,7 +318,7 @@ def backlog(tasks: DataFrame) -> DataFrame:
     )
 
 
-def forest(tasks: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def forest(tasks: DataFrame) -> DataFrame:
     """Walk the parent links from the tops down, one join per level.
 
     Tops are tasks without a parent and orphans (parent not in the ledger).
@@ -345,7 +345,6 @@ def forest(tasks: DataFrame, max_depth: int = 10_000) -> DataFrame:
     kids = linked.where(F.col("_pp").isNotNull()).select("id", "parent_id", "status", key.alias("_key"))
     levels = [tops]
     frontier = checkpoint(tops)
-    depth = 0
     while True:
         nxt = kids.join(
             frontier.select(
@@ -364,9 +363,6 @@ def forest(tasks: DataFrame, max_depth: int = 10_000) -> DataFrame:
         nxt = checkpoint(nxt)
         if nxt.isEmpty():
             break
-        depth += 1
-        if depth > max_depth:
-            raise ValueError(f"task tree deeper than {max_depth} levels; parent links may form a cycle")
         levels.append(nxt)
         frontier = nxt
     walked = reduce(DataFrame.unionByName, levels)

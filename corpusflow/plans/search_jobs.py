@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,8 @@ from corpusflow.plans.embed_jobs import lookup_embedder
 from corpusflow.sources import RunFolder, read_table
 from corpusflow.functions import times as TM
 
-# Cells probed per query by default: this share of all cells, and at least MIN_PROBES.
-PROBE_SHARE = 0.10
-MIN_PROBES = 8
+#: Cells that a query probes, whatever the size of the index.
+PROBES = 8
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,8 +53,12 @@ def knn_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SR.knn(_corpus(spark, tables_dir), query_vectors(spark, tables_dir), k=10)
 
 
-def _build_index(spark: SparkSession, tables_dir: str, out: RunFolder) -> tuple[DataFrame, DataFrame]:
-    assignments, centroids = SR.build_ivf(_corpus(spark, tables_dir))
+def _build_index(spark: SparkSession, tables_dir: str, out: RunFolder, for_search: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Write an index. One for searches also holds vectors without direction and needs no fixed point."""
+    corpus = _corpus(spark, tables_dir)
+    assignments, centroids = SR.build_ivf(corpus, fixed_point=not for_search)
+    if for_search:
+        assignments = assignments.unionByName(SR.without_direction(corpus))
     # Range partitions on (cell, id) keep tasks balanced and give about one file
     # per cell, while a very large cell still spreads over several tasks.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,20 +70,15 @@ def _build_index(spark: SparkSession, tables_dir: str, out: RunFolder) -> tuple[
 def ann_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells for every searchable vector, written partitioned by cell, with the centroid table."""
     out = RunFolder(spark, "ann_index_build")
-    index, centroids = _build_index(spark, tables_dir, out)
+    index, centroids = _build_index(spark, tables_dir, out, for_search=False)
     return index.select("id", "cell").join(F.broadcast(centroids), "cell").select("id", "cell", "centroid")
 
 
-def _n_probe(centroids: DataFrame) -> int:
-    cells = centroids.count()
-    return min(cells, max(MIN_PROBES, math.ceil(cells * PROBE_SHARE)))
-
-
-def ann_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ann_search(spark: SparkSession, tables_dir: str, n_probe: int = PROBES) -> DataFrame:
     """Approximate top 10 per request vector from the nearest cells of the index."""
     out = RunFolder(spark, "ann_search")
     index, centroids = _build_index(spark, tables_dir, out)
-    return SR.ivf_search(index, centroids, query_vectors(spark, tables_dir), k=10, n_probe=_n_probe(centroids))
+    return SR.ivf_search(index, centroids, query_vectors(spark, tables_dir), k=10, n_probe=n_probe)
 
 
 def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,13 +86,13 @@ def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = RunFolder(spark, "ann_recall_at_k")
     index, centroids = _build_index(spark, tables_dir, out)
     queries = out.write(query_vectors(spark, tables_dir), "queries")
-    n_probe = _n_probe(centroids)
+    cells = centroids.count()
+    n_probe = min(cells, PROBES)
     t0 = time.perf_counter()
     exact = out.write(SR.knn(_corpus(spark, tables_dir), queries, k=10), "exact")
     t1 = time.perf_counter()
     approx = out.write(SR.ivf_search(index, centroids, queries, k=10, n_probe=n_probe), "approx")
     t2 = time.perf_counter()
-    cells = centroids.count()
     return SR.recall_at_k(approx, exact).select(
         "queries",
         F.lit(10).alias("k"),

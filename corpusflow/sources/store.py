@@ -67,7 +67,7 @@ class RunFolder:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path) if not partition_by else self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_version(self, name: str, *tables: str) -> str:
         """Write version ``name`` of a table as the list of folders or files that hold its rows.

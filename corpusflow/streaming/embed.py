@@ -10,7 +10,8 @@ already stored.
 
 * ``outcomes/``       message_id, task_id, doc_id, outcome
 * ``vectors/``        id, embedding written by each micro-batch
-* ``task_outcomes/``  task_id, status (completed or failed), last_error
+* ``task_outcomes/``  message_id, task_id, status, last_error: a message whose row
+  has its vector completes the task, any other fails it with the reason
 """
 
 from __future__ import annotations
@@ -87,10 +88,12 @@ def start(
         results = j.select("message_id", "task_id", "doc_id", outcome.alias("outcome"), "error").persist()
         write_batch(embedded.where(F.col("error").isNull()).select(F.col("doc_id").alias("id"), "embedding"), folders["vectors"], batch_id)
         write_batch(results.select("message_id", "task_id", "doc_id", "outcome"), folders["outcomes"], batch_id)
-        task_rows = results.where(F.col("outcome").isin("embedded", "failed")).select(
+        done = F.col("outcome").isin("embedded", "already_present")
+        task_rows = results.select(
+            "message_id",
             "task_id",
-            F.when(F.col("outcome") == "embedded", F.lit("completed")).otherwise(F.lit("failed")).alias("status"),
-            F.col("error").alias("last_error"),
+            F.when(done, F.lit("completed")).otherwise(F.lit("failed")).alias("status"),
+            F.when(~done, F.coalesce("error", "outcome")).alias("last_error"),
         )
         write_batch(task_rows, folders["task_outcomes"], batch_id)
         for df in (results, embedded, tagged):

@@ -161,3 +161,14 @@ def test_a_query_with_a_null_element_scores_null(spark):
     got = sorted((r.query_id, r.rank, r.id, r.score) for r in SR.knn(corpus, qdf, k=2, dim=2).collect())
     assert got[:2] == [(1, 1, "a", None), (1, 2, "b", None)]
     assert [(r[2], round(r[3], 6)) for r in got[2:]] == [("b", 1.0), ("c", 0.707107)]
+
+
+def test_index_of_few_or_no_vectors(spark):
+    corpus = corpus_df(spark, [("a", [1.0, 0.0]), ("b", [0.0, 0.0]), ("c", [0.5, 1.0]), ("d", None), ("e", [0.0, 0.0])])
+    queries = spark.createDataFrame([(1, [1.0, 0.1]), (2, [0.0, 1.0])], "query_id long, embedding array<float>")
+    for rows in (corpus, corpus.where("id in ('b', 'd')"), corpus.limit(0)):
+        assignments, centroids = SR.build_ivf(rows, dim=2, fixed_point=False)
+        index = assignments.unionByName(SR.without_direction(rows, 2))
+        hits = SR.ivf_search(index, centroids, queries, k=10, n_probe=100, dim=2)
+        assert hits.orderBy("query_id", "rank").collect() == SR.knn(rows, queries, k=10, dim=2).orderBy("query_id", "rank").collect()
+    assert SR.near_duplicates(corpus.limit(0), dim=2).count() == 0

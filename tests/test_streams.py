@@ -98,6 +98,9 @@ def test_stream_embed_is_idempotent(spark):
         "4-0": "already_present",
         "4-1": "failed",
     }
+    tasks = {r.message_id: (r.task_id, r.status) for r in spark.read.parquet(f"{out}/task_outcomes/*").collect()}
+    done = ("embedded", "already_present")
+    assert tasks == {m: ("task-" + m, "completed" if outcome in done else "failed") for m, outcome in got.items()}
     final = {r.id: r.embedding for r in SE.corpus(spark, base, out).collect()}
     assert final["d1"] == [0.5, 0.5] and final["d3"] is None and final["d2"] == [1.0, 0.0]
 
