@@ -345,8 +345,10 @@ def _shared_shingles(out: RunFolder, texts: DataFrame, sets: DataFrame, size: in
     large, name = _large_set(percent), F.col("h1").bitwiseAND(F.lit(-2))
     views = F.array(F.when(F.col("n_shingles") >= large, name), F.when(F.col("n_shingles") * percent <= 100 * large, name + 1))
     missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    # The closest partner of a set has one shingle more; in very small sets even that is too much.
+    sets = sets.where(F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * percent)
     open_sets = sets.select(F.col("set_id").alias("id"), missing.alias("missing"), F.explode(F.array_compact(views)).alias("view"))
-    open_sets = open_sets.join(alone, "view", "left").where("missing > 0 and coalesce(n_alone, 0) <= missing")
+    open_sets = open_sets.join(alone, "view", "left").where("coalesce(n_alone, 0) <= missing")
     open_sets = _lookup(open_sets.select("id", "view", "missing"))
 
     # Rarest first: linked sets share one of their first `missing + 1` shingles.

@@ -48,6 +48,10 @@ def near_copies(seed=5):
                 copy[at] = "changed" + str(rng.integers(0, 9))
             texts.append(copy if changes % 2 else copy + words(changes // 3))
     texts += [words(40) + passage + words(20) for _ in range(20)]
+    # Texts that lie whole in one with a word more: 4 of 5 five-word shingles, 9 of 10 three-word shingles.
+    for length in (9, 12):
+        longer = words(length)
+        texts += [longer, longer[:-1]]
     rows = [(i * 7 % 1009, " ".join(t)) for i, t in enumerate(texts)]
     odd = [None, "", " \n\t", "One", "one", "ONE two", "one\ttwo", "one two three", "a b c d e f g"]
     return rows + [(2000 + i, t) for i, t in enumerate(odd)]
