@@ -5,7 +5,8 @@ anywhere else. Comparing all such strings of a corpus would move every byte
 hundreds of times, so they are grouped first: each takes the smallest hash among
 its short grams as its anchor, equal strings have equal anchors, and neighbours
 mostly share one. A run of strings with one anchor is compared as a whole; only
-runs that share an anchor but differ are compared string by string.
+runs that share an anchor but differ are compared string by string. If an anchor
+has very many such runs, only hashes of their strings are sent around.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from corpusflow.sources.store import checkpoint
 LENGTH, GRAM = 400, 32
 #: Runs of one anchor, and bytes of all runs, that are compared in one group.
 GROUP_RUNS, GROUP_BYTES = 20_000, 4_000_000
+#: Strings of frequent anchors that a task reduces at a time, about 60 bytes each.
+PORTION_STRINGS = 500_000
 #: Documents whose runs a task may hold as a lookup table; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -73,27 +76,24 @@ def _run_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the listed runs of each text."""
     for batch in batches:
         rows = [
-            (key, r["start"], r["n"], r["anchor"], r["parts"], text.encode()[r["start"] : r["start"] + r["n"] + LENGTH - 1])
+            (key, r["start"], r["n"], r["anchor"], text.encode()[r["start"] : r["start"] + r["n"] + LENGTH - 1])
             for key, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "runs")))
             for r in runs
         ]
-        types = [pa.int64()] * 5 + [pa.binary()]
+        types = [pa.int64()] * 4 + [pa.binary()]
         columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
-        yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n", "anchor", "parts", "data"])
+        yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n", "anchor", "data"])
 
 
 def _repeated_runs(group: pa.Table) -> pa.Table:
     """The strings found twice or more within a group of runs, as shorter runs."""
     n, start = group["n"].to_numpy(), group["start"].to_numpy()
-    part, parts = group["part"].to_numpy(), group["parts"].to_numpy()
     # Rows are numbered with a gap between them, so that no run reaches into the next.
     first = np.cumsum(np.concatenate([[0], n + 1]))
     strings, places = [], []
     for row, data in enumerate(group["data"].to_pylist()):
-        own = RangeHashes(np.frombuffer(data, dtype=np.uint8)).all(LENGTH)
-        mine = np.flatnonzero(own % np.uint64(parts[row]) == np.uint64(part[row]))
-        strings.append(own[mine])
-        places.append(mine + first[row])
+        strings.append(RangeHashes(np.frombuffer(data, dtype=np.uint8)).all(LENGTH))
+        places.append(np.arange(n[row]) + first[row])
     strings, places = np.concatenate(strings), np.concatenate(places)
     _, which, count = np.unique(strings, return_inverse=True, return_counts=True)
     places = np.sort(places[count[which] > 1])
@@ -106,6 +106,75 @@ def _repeated_runs(group: pa.Table) -> pa.Table:
     })
 
 
+def _as_runs(ids: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Single strings as runs of neighbours: ids, starts and counts."""
+    order = np.lexsort((starts, ids))
+    ids, starts = ids[order], starts[order]
+    heads = np.flatnonzero(np.concatenate([[True], (np.diff(ids) != 0) | (np.diff(starts) != 1)])[: len(ids)])
+    return [ids[heads], starts[heads], np.diff(np.append(heads, len(ids)))]
+
+
+def _packed_strings(parts: int):
+    """Hashes and places of the listed runs' strings, packed by ``part``.
+
+    A string found twice or more in one portion is settled there: its places are
+    passed on as runs (with ``counts``, without ``strings``), and a single entry
+    with the start -1 tells the other portions of it.
+    """
+
+    def rows(portion: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        strings, ids, starts = (np.concatenate(x) for x in zip(*portion))
+        _, first, which, count = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+        several = count[which] > 1
+        found = _as_runs(ids[several], starts[several])
+        starts[several] = -1
+        # In the order of the texts, in which ids and starts compress well.
+        first = np.sort(first)
+        part = (strings[first] % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        part, first = part[order], first[order]
+        heads = np.flatnonzero(np.diff(part, prepend=-1))
+        cuts = list(zip(heads, [*heads[1:], len(part)]))
+        packed = [[x[first[a:b]].tobytes() for a, b in cuts] for x in (strings, ids, starts)]
+        columns = [[*part[heads], part[0]], [*packed[0], None], [*packed[1], found[0].tobytes()], [*packed[2], found[1].tobytes()], [None] * len(cuts) + [found[2].tobytes()]]
+        types = [pa.int64()] + [pa.binary()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["part", "strings", "ids", "starts", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion, size = [], 0
+        for batch in batches:
+            for key, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "runs"))):
+                data = np.frombuffer(text.encode(), dtype=np.uint8)
+                for r in runs:
+                    start, n = r["start"], r["n"]
+                    portion.append((RangeHashes(data[start : start + n + LENGTH - 1]).all(LENGTH), np.full(n, key), np.arange(start, start + n)))
+                    size += n
+                    if size >= PORTION_STRINGS:
+                        yield rows(portion)
+                        portion, size = [], 0
+        if portion:
+            yield rows(portion)
+
+    return run
+
+
+def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of one part that are found twice or more, as runs."""
+    table = lambda runs: pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in runs], names=["id", "start", "n"])
+    held = [(np.zeros(0, dtype=np.uint64), *[np.zeros(0, dtype=np.int64)] * 2)]
+    for batch in batches:
+        for strings, ids, starts, counts in zip(*(batch.column(c).to_pylist() for c in ("strings", "ids", "starts", "counts"))):
+            ids, starts = np.frombuffer(ids, dtype=np.int64), np.frombuffer(starts, dtype=np.int64)
+            if strings is None:
+                yield table([ids, starts, np.frombuffer(counts, dtype=np.int64)])
+            else:
+                held.append((np.frombuffer(strings, dtype=np.uint64), ids, starts))
+    strings, ids, starts = (np.concatenate(x) for x in zip(*held))
+    _, which, count = np.unique(strings, return_inverse=True, return_counts=True)
+    open_places = (count[which] > 1) & (starts >= 0)
+    yield table(_as_runs(ids[open_places], starts[open_places]))
+
+
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -148,16 +217,22 @@ def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     whole = runs.join(names.where("copies > 1").select("anchor", "name"), ["anchor", "name"], "left_semi").select("id", "start", "n")
 
     # Runs that differ but share an anchor, or in which it recurs, are compared
-    # string by string. A frequent anchor is dealt out by the hash of its strings.
-    shared = names.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.max("recurs").alias("recurs")).where("n_runs > 1 or recurs")
-    shared = shared.select("anchor", F.ceil(F.col("n_runs") / GROUP_RUNS).alias("parts"))
-    unsure = out.write(names.join(shared, "anchor").select("first.*", "anchor", "parts"), "unsure_runs")
-    size = unsure.agg(F.sum((F.col("n") + LENGTH) * F.col("parts"))).first()[0] or 0
-    listed = unsure.groupBy("id").agg(F.collect_list(F.struct("start", "n", "anchor", "parts")).alias("runs"))
-    rows = map_texts(_joined(texts, listed, "inner"), _run_bytes, "id long, start long, n long, anchor long, parts long, data binary")
-    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    group = F.pmod(F.xxhash64("anchor", "part"), F.lit(int(size // GROUP_BYTES) + 1))
+    # string by string: by their bytes, or by hashes if an anchor has too many for one task.
+    n_bytes = F.sum(F.col("first.n") + LENGTH)
+    shared = names.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.max("recurs").alias("recurs"), n_bytes.alias("n_bytes"))
+    frequent = (F.col("n_runs") > GROUP_RUNS) | (F.col("n_bytes") > 2 * LENGTH * GROUP_RUNS)
+    shared = shared.where("n_runs > 1 or recurs").select("anchor", frequent.alias("frequent"))
+    unsure = out.write(names.join(shared, "anchor").select("first.*", "anchor", "frequent"), "unsure_runs")
+    sizes = dict(unsure.groupBy("frequent").agg(F.sum(F.col("n") + LENGTH)).collect())
+    groups = {kind: int(sizes.get(kind, 0) // GROUP_BYTES) + 1 for kind in (False, True)}
+    listed = unsure.where("not frequent").groupBy("id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
+    rows = map_texts(_joined(texts, listed, "inner"), _run_bytes, "id long, start long, n long, anchor long, data binary")
+    group = F.pmod(F.xxhash64("anchor"), F.lit(groups[False]))
     partly = rows.groupBy(group).applyInArrow(_repeated_runs, "id long, start long, n long")
+    if True in sizes:
+        listed = unsure.where("frequent").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+        strings = map_texts(_joined(texts, listed, "inner"), _packed_strings(groups[True]), "part long, strings binary, ids binary, starts binary, counts binary")
+        partly = partly.union(strings.groupBy("part").applyInArrow(_repeated_strings, "id long, start long, n long"))
 
     cut = whole.union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     kept = map_texts(_joined(texts, cut, "left"), _remaining, "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

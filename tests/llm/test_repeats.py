@@ -2,6 +2,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpusflow.llm import repeats
@@ -45,3 +46,28 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, group_runs, group_b
 def test_stored_documents_equal_brute_force(spark, sf_tiny):
     rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{sf_tiny}/documents.parquet").collect()]
     assert result(repeated_passages(spark, sf_tiny)) == brute(rows)
+
+
+def test_strings_of_a_frequent_line_are_sent_once(monkeypatch):
+    monkeypatch.setattr(repeats, "PORTION_STRINGS", 4000)
+    rng = np.random.default_rng(3)
+    text = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    line = text(450)
+    texts = [text(60) + line + text(60) for _ in range(100)]
+    rows = [{"id": i, "text": t, "runs": [{"start": 0, "n": len(t) - 399}]} for i, t in enumerate(texts)]
+    schema = pa.schema([("part", pa.int64())] + [(name, pa.binary()) for name in ("strings", "ids", "starts", "counts")])
+    seen = Counter(t[k : k + 400] for t in texts for k in range(len(t) - 399))
+    want = {(i, k) for i, t in enumerate(texts) for k in range(len(t) - 399) if seen[t[k : k + 400]] > 1}
+    sent = {}
+    for parts in (1, 50):
+        packed = [row for batch in repeats._packed_strings(parts)(iter([pa.RecordBatch.from_pylist(rows)])) for row in batch.to_pylist()]
+        strings = [np.frombuffer(row["strings"], dtype=np.uint64) for row in packed if row["strings"]]
+        sent[parts] = sum(map(len, strings))
+        found = set()
+        for part in range(parts):
+            group = pa.RecordBatch.from_pylist([row for row in packed if row["part"] == part], schema=schema)
+            for batch in repeats._repeated_strings(iter([group])):
+                found |= {(r["id"], r["start"] + k) for r in batch.to_pylist() for k in range(r["n"])}
+        assert found == want
+    # 120 strings of each text are its own at most; the 51 of the line are sent once by each of five portions.
+    assert sent[1] == sent[50] <= 100 * 120 + 5 * 51
