@@ -16,8 +16,9 @@ from corpusflow.sources import RunFolder
 MIN_WORDS = 50
 #: A document fails when more than this share of its words lies in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
-#: A host is rejected when its shrunk failure rate reaches this.
-MAX_HOST_FAILURE_RATE = 0.9
+#: A host is rejected when its shrunk failure rate reaches this. The rate estimates how
+#: likely another document of the host fails; from one half on, failing is the rule there.
+MAX_HOST_FAILURE_RATE = 0.5
 
 _SPACES = "[ \\t\\n\\x0B\\f\\r]+"
 _NOT_SYMBOLS = "[^#*$%&|<>]+"

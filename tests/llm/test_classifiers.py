@@ -62,3 +62,12 @@ def test_rule_counts_and_host_verdicts(spark):
     hosts = {r["host"]: r for r in host_rules.host_verdicts(failed, "source", "failed").collect()}
     assert hosts[None]["host_failure_rate"] < 0.5 < hosts["host"]["host_failure_rate"]
     assert host_rules.host_verdicts(failed.limit(0), "source", "failed").count() == 0
+
+
+def test_passing_documents_of_a_mostly_failing_host_are_rejected(spark, tmp_path):
+    good, bad = " ".join(f"w{i}" for i in range(60)), "too short"
+    failing = {"bad": 14, "mixed": 6, "good": 1, "fine": 0}
+    rows = [(20 * h + i, host, bad if i < n else good) for h, (host, n) in enumerate(failing.items()) for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    kept = {r["doc_id"] for r in host_rules.quality_rules(spark, str(tmp_path)).where("kept").collect()}
+    assert kept == {key for key, host, text in rows if text == good and host != "bad"}
