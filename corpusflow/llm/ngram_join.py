@@ -380,10 +380,17 @@ def _family_links(texts: DataFrame, rows: DataFrame, families: DataFrame, size:
 def distinct_texts(docs: DataFrame, key: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row kept of each group of similar texts, the one with the smallest key.
 
-    Columns are unchanged. Rows without words are all kept.
+    Columns are unchanged. Rows without words are all kept, and so are rows without
+    a key, which can't be told apart. Of rows that repeat both key and text one is kept.
     """
-    groups = similar_groups(docs, key, size, percent)
-    return docs.join(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi")
+    named = docs.where(F.col(key).isNotNull())
+    groups = similar_groups(named, key, size, percent)
+    kept = checkpoint(groups.where(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count("*").alias("_rows")))
+    once, repeated = (kept.where(rows).select(key) for rows in ("_rows = 1", "_rows > 1"))
+    out = docs.where(F.col(key).isNull()).unionByName(named.join(once, key, "left_semi"))
+    if repeated.isEmpty():
+        return out
+    return out.unionByName(named.join(repeated, key, "left_semi").dropDuplicates([key, "text"]))
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,6 +75,15 @@ def test_one_text_of_each_group_stays(spark):
     assert distinct_texts(docs.limit(0)).count() == 0
 
 
+def test_rows_without_a_key_stay_and_repeated_rows_stay_once(spark):
+    rows = [("a b c d e f", None), ("a b c d e f", None), (None, None), ("a b c d e f", 4), ("a b c d e f", 4), ("a b c d e f", 6), (None, 7), (None, 7), ("x y", 8)]
+    docs = spark.createDataFrame(rows, "text string, doc_id long")
+    got = distinct_texts(docs)
+    assert got.columns == docs.columns
+    want = [("a b c d e f", None), ("a b c d e f", None), (None, None), ("a b c d e f", 4), (None, 7), ("x y", 8)]
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+
+
 def test_tree_search_finds_all_partners():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 500, 80)
