@@ -34,9 +34,9 @@ PART_ROWS = 8192
 MAX_CLUSTERS = 4096
 #: Vectors that centroids are fitted on. Every vector is indexed.
 SAMPLE_ROWS = 50_000
-#: Nodes a search keeps in view. A task compares this many of its queries with every vector
-#: of the part, and searches again with twice the view while more of them than allowed miss one.
-BEAM, AUDITED, ALLOWED_MISSES = 24, 256, 0.01
+#: Nodes a search keeps in view. A task compares this many of its queries with every vector of
+#: the part, and searches again with twice the view while their mean recall is below the least.
+BEAM, AUDITED, LEAST_RECALL = 24, 256, 0.99
 
 
 def _centroids(vectors: DataFrame, count: int) -> np.ndarray:
@@ -127,8 +127,8 @@ def _searched(least: float):
             q, n = proximity_graph.within(near, graph, queries, own, least - 1e-5, beam)
             exact = np.concatenate([np.einsum("ij,ij->i", query_units[q[i : i + PART_ROWS]], units[n[i : i + PART_ROWS]]) for i in range(0, len(q), PART_ROWS)] or [np.zeros(0)])
             q, n = q[exact >= least], n[exact >= least]
-            missed = np.bincount(q, minlength=len(queries))[audited] < expected
-            if beam >= len(ids) or missed.sum() <= ALLOWED_MISSES * len(audited):
+            recall = np.bincount(q, minlength=len(queries))[audited] / np.maximum(expected, 1)
+            if beam >= len(ids) or not expected.any() or recall[expected > 0].mean() >= LEAST_RECALL:
                 break
             beam *= 2
         # A pair that shares several clusters counts in the first of them.

@@ -2,9 +2,9 @@
 
 Every node keeps a few neighbours chosen by robust pruning: of two candidates in
 about one direction only the nearer stays, so edges lead both nearby and far
-away. A search starts at the medoid (and at the query's own node, if it has one),
-walks greedily towards the query, and then expands every node within the wanted
-range until no new one turns up. Searches
+away. A search starts at the medoids of small groups of nodes (and at the query's
+own node, if it has one), walks greedily towards the query, and then expands every
+node within the wanted range until no new one turns up. Searches
 run for many queries at once.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 DEGREE, CANDIDATES = 24, 40
 #: A candidate gives way to a kept neighbour that is this many times closer to it than the node is.
 ALPHA = 1.2
-#: Random nodes that all others may link to, as a multiple of the square root of the number of nodes.
+#: Random nodes that others link to and gather around, as a multiple of the square root of the number of nodes.
 PIVOTS = 4
 #: Nodes that a search expands per step.
 STEP = 4
@@ -24,6 +24,10 @@ STEP = 4
 QUERIES, PAIRS = 512, 50_000
 
 
+def _pivots(count: int) -> np.ndarray:
+    return np.random.default_rng(count).permutation(count)[: int(PIVOTS * np.sqrt(count)) + 1]
+
+
 def _pruned(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Up to ``DEGREE`` of each node's candidates, nearest first; -1 fills both."""
     sims = (vectors[candidates] @ vectors[nodes][:, :, None])[:, :, 0]
@@ -50,7 +54,7 @@ def build(vectors: np.ndarray) -> np.ndarray:
     """Neighbours of each unit vector (float32 rows), -1 where there are fewer."""
     count = len(vectors)
     # Without far candidates a dense group would link to itself only and never be reached.
-    pivots = np.random.default_rng(count).permutation(count)[: int(PIVOTS * np.sqrt(count)) + 1]
+    pivots = _pivots(count)
     graph = np.full((count, DEGREE), -1)
     blocks = [np.arange(a, min(a + QUERIES, count)) for a in range(0, count, QUERIES)]
     for rows in blocks:
@@ -59,38 +63,52 @@ def build(vectors: np.ndarray) -> np.ndarray:
         near = np.argpartition(-sims, min(CANDIDATES, count - 1), axis=1)[:, :CANDIDATES]
         far = pivots[np.argpartition(-sims[:, pivots], min(8, len(pivots) - 1), axis=1)[:, :8]]
         graph[rows] = _pruned(vectors, rows, np.concatenate([near, far], axis=1))
-    # Edges lead both ways: each node also keeps the nearest of those that chose it.
+    # Edges lead both ways: each node also keeps those that chose it, pruned if they are many.
     start, place = np.nonzero(graph >= 0)
     end = graph[start, place]
-    sims = np.einsum("ij,ij->i", vectors[start], vectors[end])
-    order = np.lexsort((-sims, end))
+    order = np.argsort(end, kind="stable")
     start, end = start[order], end[order]
     rank = np.arange(len(end)) - np.searchsorted(end, end)
     back = np.full((count, DEGREE), -1)
     few = rank < DEGREE
     back[end[few], rank[few]] = start[few]
-    return np.concatenate([graph, back], axis=1)
+    for node in end[rank == DEGREE]:
+        back[node] = _pruned(vectors, np.array([node]), start[None, slice(*np.searchsorted(end, [node, node + 1]))])[0]
+    # Pruning may leave a node that nobody leads to. So each leads to the first of those
+    # nearest to it, and each of these to the next.
+    order = np.argsort(graph[:, 0], kind="stable")
+    parent = graph[order, 0]
+    first = np.diff(parent, prepend=-2) != 0
+    family = np.full((count, 2), -1)
+    family[parent[first], 0] = order[first]
+    family[order[:-1][~first[1:]], 1] = order[1:][~first[1:]]
+    return np.concatenate([graph, back, family], axis=1)
 
 
-def medoid(vectors: np.ndarray) -> int:
-    """The vector closest to the mean direction."""
-    return int(np.argmax(vectors @ vectors.mean(axis=0)))
+def medoids(vectors: np.ndarray) -> np.ndarray:
+    """Of the nodes nearest to each pivot, the one closest to their mean direction."""
+    nearest = np.argmax(vectors @ vectors[_pivots(len(vectors))].T, axis=1)
+    order = np.argsort(nearest, kind="stable")
+    heads = np.flatnonzero(np.diff(nearest[order], prepend=-1))
+    means = np.add.reduceat(vectors[order], heads, axis=0)
+    group = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(order))))
+    closeness = np.einsum("ij,ij->i", vectors[order], means[group])
+    return order[np.lexsort((-closeness, group))][heads]
 
 
-def _greedy(vectors, graph, starts, queries, seen, beam, expand):
-    """Walk from two ``starts`` towards each query; returns the pairs met whose similarity is at least ``expand``."""
+def _greedy(vectors, graph, starts, own, queries, seen, beam, expand):
+    """Walk towards each query; returns the pairs met whose similarity is at least ``expand``."""
     count = len(vectors)
     rows = np.arange(len(queries))
-    ids = np.full((len(queries), beam), count)
-    sims = np.full((len(queries), beam), -np.inf, dtype=np.float32)
-    done = np.ones((len(queries), beam), dtype=bool)
-    met = []
-    for place, start in enumerate(starts):
-        new = ~seen[rows, start]
-        ids[new, place], done[new, place] = start[new], False
-        sims[new, place] = np.einsum("ij,ij->i", queries[new], vectors[start[new]])
-        seen[rows, start] = True
-        met.append((rows[new], start[new], sims[new, place]))
+    ids = np.column_stack([np.tile(starts, (len(queries), 1)), np.where(np.isin(own, starts), count, own)])
+    seen[rows[:, None], ids] = True
+    sims = np.column_stack([queries @ vectors[starts].T, np.einsum("ij,ij->i", queries, vectors[np.minimum(own, count - 1)])])
+    sims[ids == count] = -np.inf
+    r, c = np.nonzero(sims >= expand)
+    met = [(r, ids[r, c], sims[r, c])]
+    best = np.argsort(-sims, axis=1)[:, :beam]
+    ids, sims = (np.take_along_axis(x, best, axis=1) for x in (ids, sims))
+    done = ids == count
     while len(rows):
         # The nearest nodes not expanded yet; the beam is sorted.
         open_nodes = np.argsort(done, axis=1, kind="stable")[:, :STEP]
@@ -110,9 +128,7 @@ def _greedy(vectors, graph, starts, queries, seen, beam, expand):
         ids, sims, done = (np.take_along_axis(x, best, axis=1) for x in (ids, sims, done))
         going = ~done.all(axis=1)
         rows, ids, sims, done = rows[going], ids[going], sims[going], done[going]
-    row, node, sim = (np.concatenate(x) for x in zip(*met))
-    inside = sim >= expand
-    return row[inside], node[inside], sim[inside]
+    return tuple(np.concatenate(x) for x in zip(*met))
 
 
 def within(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,15 +141,14 @@ def within(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.
     expand = 1 - 1.5 * (1 - least)
     # Missing neighbours point to a row behind the last, which counts as seen.
     graph = np.concatenate([np.where(graph < 0, count, graph), np.full((1, graph.shape[1]), count)])
-    center = np.full(len(queries), medoid(vectors))
+    starts = medoids(vectors)
     own = np.where(own < 0, count, own)
     found = []
     for first in range(0, len(queries), QUERIES):
         part = queries[first : first + QUERIES]
         seen = np.zeros((len(part), count + 1), dtype=bool)
         seen[:, count] = True
-        starts = [x[first : first + QUERIES] for x in (center, own)]
-        waiting = [_greedy(vectors, graph, starts, part, seen, max(beam, 2), expand)]
+        waiting = [_greedy(vectors, graph, starts, own[first : first + QUERIES], part, seen, beam, expand)]
         while waiting:
             row, node, sim = waiting.pop()
             inside = sim >= least
