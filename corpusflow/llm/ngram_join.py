@@ -6,8 +6,8 @@ problem:
 
 1. Texts with equal sets collapse into one *set*, named by its smallest id.
 2. A set can only have a partner if most of its shingles occur in other sets
-   too. This is counted on a fixed share of all shingles, chosen by hash; for
-   most texts of a corpus it ends here.
+   too. This is counted on a bounded number of shingles per set, chosen by hash;
+   for most texts of a corpus it ends here.
 3. The remaining sets order their shingles by frequency, rarest first. Linked
    sets share one among the first few, so sets without such a shared shingle
    are never compared.
@@ -17,7 +17,9 @@ problem:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -37,14 +39,14 @@ BLOCK_BYTES = 16_000_000
 #: Sets that a task may hold as a lookup table (about 50 bytes each);
 #: more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
-#: Shingles counted at a time, about 50 bytes each.
-BUCKET_SHINGLES = 500_000
+#: Shingles by which a set is first judged, whatever its size.
+LOOKED_AT = 64
 #: Shingles per level of the prefix tree.
 LEVEL_SHINGLES = 16
 
 
 def _sampled_share(percent: int) -> float:
-    """Share of a large set's shingles that step 2 looks at.
+    """Share of a large set's shingles that step 3 looks at.
 
     A set may miss ``1 - threshold`` of its shingles in a partner. Looking at
     two and a half times as many leaves room to tell such sets from others.
@@ -62,8 +64,33 @@ def _large_set(percent: int) -> int:
     return int(100 / _sampled_share(percent))
 
 
-def _names(size: int):
-    """Per text its set's size and a 128-bit sum over the set that names it."""
+def _hash_limit(wanted: float, size: int) -> np.uint64:
+    """Hash up to which a set of ``size`` shingles is expected to have ``wanted`` of them."""
+    return np.uint64(min(1.0, wanted / size) * (2**64 - 2048)) if wanted < size else np.uint64(2**64 - 1)
+
+
+@cache
+def _most_missing(looked_at: int, percent: int) -> int:
+    """How many of ``looked_at`` random shingles of a set a partner may lack.
+
+    More are missing with a chance below one in ten billion (Chernoff's bound).
+    """
+    expected = 1 - percent / 100
+    for missing in range(int(looked_at * expected) + 1, looked_at):
+        q = missing / looked_at
+        if looked_at * (q * math.log(q / expected) + (1 - q) * math.log((1 - q) / (1 - expected))) > math.log(1e10):
+            return missing
+    return looked_at
+
+
+def _names(size: int, percent: int, looked_at: int):
+    """Per text its set's size, a 128-bit sum over the set that names it, and how many counted shingles may lack a partner."""
+
+    def may_lack(own: np.ndarray) -> int:
+        missing = len(own) * (100 - percent) // 100
+        if len(own) <= looked_at:
+            return missing
+        return min(missing, _most_missing(int(np.count_nonzero(own <= _hash_limit(looked_at, len(own)))), percent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,13 +98,14 @@ def _names(size: int):
                 sets = shingle_sets(texts, size)
                 sums = np.array([[mixed(s, salt).sum(dtype=np.uint64) for salt in (1, 2)] for s in sets]).view(np.int64)
                 columns = [batch.column("id").slice(first, len(texts)), pa.array([len(s) for s in sets]), pa.array(sums[:, 0]), pa.array(sums[:, 1])]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "h1", "h2"])
+                columns.append(pa.array([may_lack(s) for s in sets], pa.int64()))
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "h1", "h2", "may_lack"])
 
     return run
 
 
-def _looked_at(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The shingles that steps 2 and 3 look at: equally long ids, views and shingles.
+def _looked_at(batches: Iterator[pa.RecordBatch], size: int, percent: int, large: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The shingles that step 3 looks at: equally long ids, views and shingles.
 
     A pair with a set below the large size is compared by all shingles, any
     other by a share of them; sets near that size have both views. A view is the
@@ -85,7 +113,6 @@ def _looked_at(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
     48-bit hashes: two taken for one only let a set pass to the next step.
     """
     limit = np.uint64(_sampled_share(percent) * (2**64 - 2048))
-    large = _large_set(percent)
     for batch in batches:
         for first, texts in passes(batch.column("text")):
             ids, views, shingles = [], [], []
@@ -101,85 +128,39 @@ def _looked_at(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
                 yield np.repeat(np.array(ids), count), np.repeat(np.array(views), count), flat
 
 
-def _looked_at_rows(size: int, percent: int):
+def _looked_at_rows(size: int, percent: int, large: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _looked_at(batches, size, percent):
+        for columns in _looked_at(batches, size, percent, large):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "view", "shingle"])
 
     return run
 
 
-class ShingleViews:
-    """Collects (shingle, view) entries; of each shingle it keeps the smallest and largest view.
+def _shown_shingles(size: int, percent: int, looked_at: int):
+    """Shingles by which step 2 tells whether a set may have a partner: (``shingle``, ``of``).
 
-    That tells whether a shingle has one view or more, in memory bounded by the
-    number of distinct shingles.
+    A set counts about ``looked_at`` of its shingles, those with the smallest
+    hashes. It shows some more, so that all that a smaller or larger partner counts
+    and it holds are shown as well. ``of`` names the set; its last bit tells
+    whether the shingle counts.
     """
 
-    def __init__(self):
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
-        self.size = self.settled = 0
-
-    def add(self, shingles: np.ndarray, views: np.ndarray) -> None:
-        self.parts.append((shingles, views))
-        self.size += len(shingles)
-        if self.size > 2 * self.settled + BUCKET_SHINGLES:
-            self.parts = [self.entries()]
-            self.size = self.settled = len(self.parts[0][0])
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The shingles, and the smallest and largest view of each."""
-        shingles, views = (np.concatenate(x) for x in zip(*self.parts))
-        order = np.argsort(shingles)
-        shingles, views = shingles[order], views[order]
-        first = np.flatnonzero(np.diff(shingles, prepend=-1))
-        return shingles[first], np.minimum.reduceat(views, first), np.maximum.reduceat(views, first)
-
-    def entries(self) -> tuple[np.ndarray, np.ndarray]:
-        shingles, least, most = self.distinct()
-        several = least != most
-        return np.concatenate([shingles, shingles[several]]), np.concatenate([least, most[several]])
-
-
-def _packed_views(size: int, percent: int, buckets: int):
-    """Looked-at shingles with their views, packed by bucket: (``bucket``, ``shingles``, ``views``)."""
-
-    def rows(held: ShingleViews) -> pa.RecordBatch:
-        shingles, views = held.entries()
-        bucket = shingles % buckets
-        order = np.argsort(bucket)
-        bucket, shingles, views = bucket[order], shingles[order], views[order]
-        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        # The upper two of a shingle's eight bytes are zero and stay behind.
-        low = np.ascontiguousarray(shingles.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6])
-        packed = [[x[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(x)])] for x in (low, views)]
-        return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *map(pa.array, packed)], names=["bucket", "shingles", "views"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = ShingleViews()
-        for _, views, shingles in _looked_at(batches, size, percent):
-            held.add(shingles, views)
-            if held.settled or held.size >= BUCKET_SHINGLES:
-                yield rows(held)
-                held = ShingleViews()
-        if held.size:
-            yield rows(held)
+        for batch in batches:
+            for _, texts in passes(batch.column("text")):
+                shingles, names = [], []
+                for own in shingle_sets(texts, size):
+                    if len(own):
+                        shown = own[own <= _hash_limit(100 * looked_at / percent, len(own))]
+                        name = int(mixed(own, 1).sum(dtype=np.uint64).view(np.int64)) & -2
+                        shingles.append(shown)
+                        names.append(name + (shown <= _hash_limit(looked_at, len(own))))
+                if shingles:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(names))], names=["shingle", "of"])
 
     return run
 
 
-def _count_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per view the number of a bucket's shingles that no other view has."""
-    held = ShingleViews()
-    for batch in batches:
-        for shingles, views in zip(batch.column("shingles"), batch.column("views")):
-            low = np.frombuffer(shingles.as_buffer(), dtype=np.uint8).reshape(-1, 6)
-            held.add(np.pad(low, ((0, 0), (0, 2))).view("<i8").ravel(), np.frombuffer(views.as_buffer(), dtype=np.int64))
-    _, least, most = held.distinct()
-    view, count = np.unique(least[least == most], return_counts=True)
-    yield pa.RecordBatch.from_arrays([pa.array(view), pa.array(count)], names=["view", "n_alone"])
-
-
 class PrefixTree:
     """Shingle sets stored by a common order of their shingles.
 
@@ -298,6 +279,7 @@ def similar_groups(
     size: int = 5,
     percent: int = 80,
     block_bytes: int = BLOCK_BYTES,
+    exact: bool = False,
 ) -> DataFrame:
     """Group texts by links of at least ``percent`` percent shingle similarity.
 
@@ -307,17 +289,20 @@ def similar_groups(
     A null, empty or blank text has no shingles and is linked with nothing; a
     text of fewer words is one shingle. Keys are integers and should be unique:
     rows that repeat a key are reported each with the smallest group of that key.
-    Other columns are ignored.
+    Other columns are ignored. Larger sets are first judged by some of their
+    shingles, which loses a link with a chance below one in a billion; ``exact``
+    looks at all of them instead, at several times the cost.
     """
     spark = docs.sparkSession
     ship_package(spark)
     out = RunFolder(spark, "similar_groups")
+    looked_at, large = (2**40, 2**40) if exact else (LOOKED_AT, _large_set(percent))
     texts = docs.select(F.col(key).cast("long").alias("id"), "text")
-    rows = out.write(map_texts(texts, _names(size), "id long, n_shingles long, h1 long, h2 long"), "set_names")
+    rows = out.write(map_texts(texts, _names(size, percent, looked_at), "id long, n_shingles long, h1 long, h2 long, may_lack long"), "set_names")
     name = ["h1", "h2", "n_shingles"]
-    sets = out.write(rows.where("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("set_id")), "sets")
+    sets = out.write(rows.where("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("set_id"), F.max("may_lack").alias("may_lack")), "sets")
 
-    links = _shared_shingles(out, texts, sets, size, percent)
+    links = _shared_shingles(out, texts, sets, size, percent, looked_at, large)
     families = components(links)
     linked = components(_family_links(texts, rows, families, size, percent, block_bytes))
     grouped = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -335,25 +320,22 @@ def _lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def _shared_shingles(out: RunFolder, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def _shared_shingles(out: RunFolder, texts: DataFrame, sets: DataFrame, size: int, percent: int, looked_at: int, large: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every two sets which may be similar enough."""
-    # Shingles found in one set only can't be shared with a partner.
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    packed = map_texts(texts, _packed_views(size, percent, total // BUCKET_SHINGLES + 1), "bucket long, shingles binary, views binary")
-    alone = packed.groupBy("bucket").applyInArrow(_count_alone, "view long, n_alone long")
-    alone = alone.groupBy("view").agg(F.sum("n_alone").alias("n_alone"))
-    large, name = _large_set(percent), F.col("h1").bitwiseAND(F.lit(-2))
-    views = F.array(F.when(F.col("n_shingles") >= large, name), F.when(F.col("n_shingles") * percent <= 100 * large, name + 1))
-    missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    # Shingles shown by one set only can't be shared with a partner.
+    shown = map_texts(texts, _shown_shingles(size, percent, looked_at), "shingle long, of long")
+    alone = shown.groupBy("shingle").agg(F.min("of").alias("of"), F.max("of").alias("last")).where("of = last and of % 2 != 0")
+    alone = alone.groupBy((F.col("of") - 1).alias("name")).agg(F.count("*").alias("n_alone"))
     # The closest partner of a set has one shingle more; in very small sets even that is too much.
-    sets = sets.where(F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * percent)
-    open_sets = sets.select(F.col("set_id").alias("id"), missing.alias("missing"), F.explode(F.array_compact(views)).alias("view"))
-    open_sets = open_sets.join(alone, "view", "left").where("coalesce(n_alone, 0) <= missing")
-    open_sets = _lookup(open_sets.select("id", "view", "missing"))
+    sets = sets.where(F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * percent).withColumn("name", F.col("h1").bitwiseAND(F.lit(-2)))
+    sets = sets.join(alone, "name", "left").where("coalesce(n_alone, 0) <= may_lack")
+    views = F.array(F.when(F.col("n_shingles") >= large, F.col("name")), F.when(F.col("n_shingles") * percent <= 100 * large, F.col("name") + 1))
+    missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    open_sets = _lookup(sets.select(F.col("set_id").alias("id"), missing.alias("missing"), F.explode(F.array_compact(views)).alias("view")))
 
     # Rarest first: linked sets share one of their first `missing + 1` shingles.
     open_texts = texts.join(open_sets.select("id").distinct(), "id", "left_semi")
-    shingles = map_texts(open_texts, _looked_at_rows(size, percent), "id long, view long, shingle long")
+    shingles = map_texts(open_texts, _looked_at_rows(size, percent, large), "id long, view long, shingle long")
     shingles = out.write(shingles.join(open_sets, ["id", "view"]), "open_shingles")
     frequency = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles left with one set come first and lead nowhere.

@@ -102,19 +102,27 @@ def test_components_of_chains_stars_and_rings(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_shingles_of_one_view_are_counted_across_buckets(monkeypatch):
-    monkeypatch.setattr(ngram_join, "BUCKET_SHINGLES", 300)
-    rows = near_copies()
-    batches = [pa.RecordBatch.from_pylist([{"id": k, "text": t} for k, t in rows[i::4]]) for i in range(4)]
-    seen = {}
-    for _, views, shingles in ngram_join._looked_at(iter(batches), 3, 90):
-        for view, shingle in zip(views.tolist(), shingles.tolist()):
-            seen.setdefault(shingle, set()).add(view)
-    want = Counter(view for views in seen.values() if len(views) == 1 for view in views)
-    packed = [row for batch in batches for part in ngram_join._packed_views(3, 90, 7)(iter([batch])) for row in part.to_pylist()]
-    got = Counter()
-    for bucket in range(7):
-        group = [pa.RecordBatch.from_pylist([row]) for row in packed if row["bucket"] == bucket]
-        for part in ngram_join._count_alone(iter(group)):
-            got.update({row["view"]: row["n_alone"] for row in part.to_pylist()})
-    assert got == want
+def test_partners_show_all_shingles_that_count():
+    """What a set counts and a partner holds, the partner shows; no set lacks more than it may."""
+    rng = np.random.default_rng(2)
+    vocabulary = [f"v{i}" for i in range(5000)]
+    show = ngram_join._shown_shingles(3, 90, 20)
+    for length in (15, 60, 300, 2000):
+        words = [vocabulary[i] for i in rng.integers(0, 5000, length)]
+        texts = [words, words[: int(length * 0.95)], [*words[:-1], "changed"]]
+        batch = pa.RecordBatch.from_pylist([{"id": i, "text": " ".join(t)} for i, t in enumerate(texts)])
+        may_lack = next(ngram_join._names(3, 90, 20)(iter([batch]))).column("may_lack").to_pylist()
+        shown = [next(show(iter([batch.slice(i, 1)]))).to_pylist() for i in range(3)]
+        sets = [{tuple(t[k : k + 3]) for k in range(len(t) - 2)} for t in texts]
+        for i in range(3):
+            counted = {r["shingle"] for r in shown[i] if r["of"] % 2}
+            assert len(counted) <= 60
+            for j in (j for j in range(3) if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j])):
+                assert len(counted - {r["shingle"] for r in shown[j]}) <= may_lack[i]
+
+
+def test_all_shingles_can_be_looked_at(spark):
+    rows = near_copies(8)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = similar_groups(docs, size=3, percent=90, exact=True).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_groups(rows, 3, 90)
