@@ -3,16 +3,18 @@
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 These are the seeds of a bootstrap: they vouch for the lexical patterns they
 occur in (how the token looks, which word stands before it), patterns vouch for
-further tokens, and after some rounds the trusted patterns mark identifiers
-that no fixed pattern matches, such as numbers with a typing error.
+further tokens, and once no pattern gains trust any more, the trusted ones mark
+identifiers that no fixed pattern matches, such as numbers with a typing error.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.documents import read
+from corpusflow.llm.documents import read, where_text
 from corpusflow.sources import RunFolder
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,9 +31,11 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: A word with a digit in it.
 _TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
-ROUNDS = 3
-#: A pattern is trusted when this share of its distinct tokens is, out of at least so many.
-MIN_CONFIDENCE, MIN_TOKENS = 0.7, 5
+#: A pattern is trusted when this share of its judged tokens is, out of at least so many
+#: different ones, and at least this share of all its tokens has been judged.
+MIN_CONFIDENCE, MIN_TOKENS, MIN_JUDGED = 0.7, 5, 0.05
+#: A token found this often that no fixed pattern matches is taken for public.
+COMMON = 50
 MIN_TOKEN_LENGTH = 6
 _CHUNK = 256
 
@@ -113,23 +117,30 @@ def _patterns(token: Column) -> Column:
     return F.array(F.concat(F.lit("shape "), shape), F.concat(F.lit("before "), token["before"], F.lit(" "), coarse))
 
 
-def _trusted_patterns(tokens: DataFrame) -> DataFrame:
+def _trusted_patterns(out: RunFolder, tokens: DataFrame) -> DataFrame:
     """Patterns whose tokens are mostly personal data, from (``pattern``, ``value``, ``seed``).
 
-    Scores move along the graph of patterns and tokens: a pattern is worth the
-    average of its distinct tokens, a token as much as its best pattern, and a
-    seed is always worth one.
+    Trust moves along the graph of patterns and tokens: a seed is worth one, a
+    common token nothing, and any other is not judged until a trusted pattern
+    has it; then it is worth as much as its best pattern. A pattern is worth the
+    average of its judged tokens. Trust is never withdrawn, so this comes to an end.
     """
-    edges = tokens.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
-    worth = edges.select("pattern", "value", "seed", F.col("seed").alias("worth"))
-    for turn in range(ROUNDS):
-        patterns = worth.groupBy("pattern").agg(F.avg("worth").alias("score"), F.count("*").alias("n")).where(F.col("n") >= MIN_TOKENS)
-        if turn < ROUNDS - 1:
-            best = edges.join(patterns.where(F.col("score") >= MIN_CONFIDENCE), "pattern").groupBy("value").agg(F.max("score").alias("best"))
-            worth = edges.join(best, "value", "left").select(
-                "pattern", "value", "seed", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("worth")
-            )
-    return patterns.where(F.col("score") >= MIN_CONFIDENCE).select("pattern")
+    edges = tokens.groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
+    edges = edges.withColumn("worth", F.when(F.col("seed") > 0, 1.0).when(F.col("n") >= COMMON, 0.0))
+    edges = out.write(edges.select("pattern", "value", "worth"), "pattern_tokens")
+    trusted, n_trusted, worth = None, 0, edges
+    for turn in count(1):
+        patterns = worth.groupBy("pattern").agg(F.avg("worth").alias("score"), F.count("worth").alias("judged"), F.count("*").alias("n"))
+        found = patterns.where((F.col("score") >= MIN_CONFIDENCE) & (F.col("judged") >= MIN_TOKENS) & (F.col("judged") >= MIN_JUDGED * F.col("n")))
+        found = found.select("pattern", "score")
+        if trusted is not None:
+            found = found.join(trusted, "pattern", "left_anti").union(trusted)
+        trusted = out.write(found, f"trusted_{turn}")
+        if (n := trusted.count()) == n_trusted:
+            return trusted.select("pattern")
+        n_trusted = n
+        best = edges.where("worth is null").join(trusted, "pattern").groupBy("value").agg(F.max("score").alias("best"))
+        worth = edges.join(best, "value", "left").select("pattern", "value", F.coalesce("worth", "best").alias("worth"))
 
 
 def with_personal_data(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -153,24 +164,30 @@ def with_personal_data(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     tokens = rows.select(key, F.explode("_tokens").alias("t"))
     tokens = tokens.select(key, "t.*", F.explode(_patterns(F.col("t"))).alias("pattern"))
-    trusted = out.write(_trusted_patterns(tokens.select("pattern", "value", "seed")), "trusted_patterns")
+    trusted = _trusted_patterns(out, tokens.select("pattern", "value", "seed"))
     learned = tokens.where("seed = 0").join(trusted, "pattern", "left_semi")
     learned = learned.groupBy(key).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(LEARNED))
     none = F.array().cast("array<struct<start:int,end:int>>")
     return rows.drop("_tokens").join(learned, key, "left").withColumn(LEARNED, F.coalesce(LEARNED, none))
 
 
-def redact(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, such as ``[email]``.
 
     Where spans overlap, the first one (and of equal starts the longest) names
     the whole covered stretch. All rows and columns stay; texts without personal
-    data, nulls included, are unchanged.
+    data, nulls included, are unchanged. Spans are looked up by a hash of the
+    text, so rows need no key and may repeat one.
     """
-    spans = with_personal_data(docs, key).dropDuplicates([key])
+    return where_text(docs, _redacted)
+
+
+def _redacted(docs: DataFrame) -> DataFrame:
+    docs = docs.withColumn("_name", F.struct(F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")))
+    spans = with_personal_data(docs, "_name").dropDuplicates(["_name"])
     named = lambda kind: F.transform(kind, lambda m: F.struct(m["start"], (-m["end"]).alias("end"), F.lit(kind).alias("kind")))
     labelled = [named(kind) for kind in (*KINDS, LEARNED)]
-    spans = spans.select(key, F.sort_array(F.concat(*labelled)).alias("_spans")).where(F.size("_spans") > 0)
+    spans = spans.select("_name", F.sort_array(F.concat(*labelled)).alias("_spans")).where(F.size("_spans") > 0)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, m: Column) -> Column:
@@ -178,10 +195,9 @@ def redact(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         added = F.when(m["start"] >= done["at"], F.concat(done["parts"], F.array(gap, F.concat(F.lit("["), m["kind"], F.lit("]")))))
         return F.struct(F.greatest(done["at"], -m["end"]).alias("at"), added.otherwise(done["parts"]).alias("parts"))
 
-    joined = docs.join(spans, key, "left").withColumn("_done", F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", start, step)))
+    joined = docs.join(spans, "_name", "left").withColumn("_done", F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", start, step)))
     rest = F.substring(F.col("text"), F.col("_done.at") + 1, F.length("text"))
-    text = F.when(F.col("_done").isNotNull(), F.concat(F.array_join("_done.parts", ""), rest)).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    return joined.withColumn("text", F.when(F.col("_done").isNotNull(), F.concat(F.array_join("_done.parts", ""), rest)).otherwise(F.col("text")))
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

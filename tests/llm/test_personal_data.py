@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+import numpy as np
 
 from corpusflow.llm.personal_data import personal_data_report, redact, with_personal_data
 
@@ -74,3 +75,31 @@ def test_numbers_like_the_seeds_are_learned_and_redacted(spark):
     assert got[50]["text"] == "pay by [learned] now"
     assert got[51]["text"] == "version 4.0.17 of 2026-05" and got[52]["text"] is None
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_hidden_identifiers_are_found(spark):
+    """Most made-up customer numbers fail their check digit or miss a part; their surroundings give them away."""
+    rng = np.random.default_rng(6)
+    words = ["paid", "sent", "today", "with", "thanks", "to", "all", "of", "you"]
+    rows, hidden = [], {}
+    for i in range(1500):
+        text = " ".join(rng.choice(words, 8)) + " "
+        if i % 5 == 0:
+            number = str(rng.integers(10**15, 10**16))
+            rows.append((i, f"{text}card {number} {text}"))
+            if not luhn(number):
+                hidden[i] = (len(text) + 5, len(text) + 21)
+        elif i % 5 == 1:
+            rows.append((i, f"{text}part 2026-17/{i % 7} {text}"))
+        else:
+            rows.append((i, text))
+    found = {r["doc_id"]: [tuple(m) for m in r["learned"]] for r in with_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(hidden) > 200
+    assert sum(span in found[i] for i, span in hidden.items()) >= 0.95 * len(hidden)
+    assert all(i in hidden or not spans for i, spans in found.items())
+
+
+def test_rows_need_no_key_of_their_own(spark):
+    rows = [(None, "mail a@b.cd please"), (1, "some other text, mail g@h.ij please"), (1, "g@h.ij first"), (1, None)]
+    got = sorted(r["text"] or "" for r in redact(spark.createDataFrame(rows, "_name long, text string")).collect())
+    assert got == ["", "[email] first", "mail [email] please", "some other text, mail [email] please"]
