@@ -62,8 +62,9 @@ class PieceCodec:
             self.letters[row, : self.size[row]] = [ord(c) for c in self.pieces[i]]
         self.none = len(plain)
         self.text = [bytes([self.byte_ids[i]]) if i in self.byte_ids else self.pieces[i].replace(SPACE, " ").encode() for i in ids]
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        #: Words with their piece ids, four bytes each.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     # ---- matching -------------------------------------------------------------------------
 
@@ -173,19 +174,20 @@ class PieceCodec:
         cuts = np.flatnonzero(begins)
         length = np.diff(np.append(cuts, len(text)))
         rank = table[cuts, np.minimum(length, self.longest)]
-        ids = np.append(self.ids, -1)[rank].tolist()
-        bounds = np.searchsorted(cuts, np.stack([starts, stops])).tolist()
-        cuts = cuts.tolist()
-        for word, start, a, b in zip(words, starts.tolist(), *bounds):
-            found = ids[a:b]
-            if -1 in found:  # a character that is no piece: its bytes
-                parts = [[i] if i >= 0 else [self.bytes[x] for x in word[c - start].encode()] for i, c in zip(found, cuts[a:b])]
-                found = list(chain.from_iterable(parts))
-            self.known[word] = found
+        ids = np.append(self.ids, -1)[rank].astype(np.int32)
+        first, last = np.searchsorted(cuts, np.stack([starts, stops]))
+        packed = ids.tobytes()
+        self.known.update((word, packed[4 * a : 4 * b]) for word, a, b in zip(words, first.tolist(), last.tolist()))
+        # Words with characters that are no piece: these become their bytes.
+        missing = np.concatenate([[0], np.cumsum(ids < 0)])
+        for row in np.flatnonzero(missing[last] > missing[first]).tolist():
+            word, a, b = words[row], first[row], last[row]
+            parts = [[i] if i >= 0 else [self.bytes[x] for x in word[c].encode()] for i, c in zip(ids[a:b].tolist(), (cuts[a:b] - starts[row]).tolist())]
+            self.known[word] = np.array(list(chain.from_iterable(parts)), dtype=np.int32).tobytes()
 
     # ---- texts ----------------------------------------------------------------------------
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [_words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
@@ -202,11 +204,11 @@ class PieceCodec:
                 group, size = [], 0
         if group:
             self._learn(group)
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
-        return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def _words(text: str) -> list[str]:
@@ -255,7 +257,9 @@ def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 ids = own.encode(texts)
                 restored = [own.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, texts)]
-                yield with_columns(part, {"piece_ids": pa.array(ids, pa.list_(pa.int32())), "restored": pa.array(restored)})
+                offsets = np.cumsum([0] + [len(i) for i in ids], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+                yield with_columns(part, {"piece_ids": lists, "restored": pa.array(restored)})
 
     return map_texts(docs, run, extended(docs.schema, ("piece_ids", T.ArrayType(T.IntegerType())), ("restored", T.BooleanType())))
 

@@ -20,7 +20,7 @@ def test_encoding_equals_the_library_and_decodes_exactly():
     model = read_model()
     library = SentencePieceProcessor(model_proto=model)
     ids = codec(model).encode(texts())
-    assert ids == [library.encode(t) for t in texts()]
+    assert [i.tolist() for i in ids] == [library.encode(t) for t in texts()]
     assert [codec(model).decode(i) for i in ids] == texts()
 
 
