@@ -51,10 +51,15 @@ _DETAILS = T.StructType(
 )
 
 
+def _storable(text: str) -> str:
+    """``text`` with half surrogate pairs, which JSON can escape but UTF-8 can't hold, as U+FFFD."""
+    return text if text.isascii() else text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _as_text(value):
     if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+        return value and _storable(value)
+    return _storable(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
 def _no_json(constant: str):
@@ -73,10 +78,10 @@ def _details(text):
         return (NOT_OBJECT,) + (None,) * 5
     doc_id = obj.get("id")
     meta = obj.get("meta")
-    meta = {k: _as_text(v) for k, v in meta.items()} if isinstance(meta, dict) else None
+    meta = {_storable(k): _as_text(v) for k, v in meta.items()} if isinstance(meta, dict) else None
     return (
         OK,
-        doc_id if isinstance(doc_id, str) else None,
+        _storable(doc_id) if isinstance(doc_id, str) else None,
         _as_text(obj.get("repository")),
         meta.get("track_id") if meta else None,
         canonical_json(obj),

@@ -3,12 +3,14 @@
 * :func:`topk` ranks the corpus against one query vector with built-in
   expressions; Spark cuts the top k per partition before merging
   (``TakeOrderedAndProject``), so only ``k`` rows per partition move.
-* :func:`knn` ranks the corpus against a whole table of query vectors. Query
-  vectors are broadcast in blocks of checked size; each corpus batch is scored
-  against a block with one matrix product in ``mapInPandas`` and only its
-  partial top k per query leaves the task. A group-limited window then keeps
-  the global top k per query. The corpus is never shuffled and no
-  query-by-document pair table is built.
+* :func:`knn` ranks the corpus against a whole table of query vectors. Both are
+  packed into blocks of bounded size and Spark joins every corpus block with
+  every query block; a pair of blocks is scored with one matrix product and only
+  its partial top k per query leaves the task. A group-limited window then keeps
+  the global top k per query. The corpus is never shuffled, query vectors never
+  pass through the driver, and no query-by-document pair table is built.
+* :func:`higher_scores` counts, by the same blocks, how many documents beat a
+  given score.
 * :func:`build_ivf` and :func:`ivf_search` are an inverted-file index (Jégou,
   Douze and Schmid, TPAMI 2011): k-means cells over unit vectors, vectors
   written partitioned by cell, and search that reads only the cells nearest to
@@ -21,11 +23,14 @@ and ranks after every scored row; ties are broken by ascending id.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,25 +41,14 @@ from corpusflow.operators.scan import with_position
 from corpusflow.session import ship_package
 from corpusflow.sources.store import checkpoint
 
-# Largest number of query vectors broadcast at once, and the byte bound it implies.
-QUERY_BLOCK = 50_000
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Bytes of the vectors in one block; a task holds one block of each side at a time.
+BLOCK_BYTES = 16 * 1024 * 1024
+# Bytes that the centroids of an index may take; every task holds them.
+MAX_CENTROID_BYTES = 256 * 1024 * 1024
 # Scores computed per matrix product (rows x queries), to bound worker memory.
 _CELLS_PER_PRODUCT = 4_000_000
-# Corpus rows gathered from consecutive Arrow batches before one scoring pass;
-# each pass emits at most k candidates per query, so larger passes shuffle less.
-_ROWS_PER_PASS = 65_536
-# Multiply-adds allowed for fitting centroids on the driver's sample.
-_LOCAL_FLOP_BUDGET = 20_000_000_000
 
-HITS = T.StructType(
-    [
-        T.StructField("query_id", T.LongType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("k", T.IntegerType()),
-    ]
-)
+HITS = "query_id bigint, id string, score double, k int"
 
 
 def rank_order() -> list[Column]:
@@ -122,94 +116,93 @@ def _k_groups(qk: np.ndarray, cols: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return [(int(b), cols[bucket == b]) for b in np.unique(bucket)]
 
 
-def _score_kernel(block, k: int, with_cells: bool):
-    """Per pass of corpus rows: score them against the broadcast query block and
-    keep a partial top-k per query.
-
-    Each query keeps at least its own k candidates (queries are grouped by k
-    rounded up to a power of two, so a large k for one query does not widen
-    every query's candidate list).
-    """
-
-    def passes(batches):
-        pending, size = [], 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pending.append(pdf)
-            size += len(pdf)
-            if size >= _ROWS_PER_PASS:
-                yield pd.concat(pending, ignore_index=True)
-                pending, size = [], 0
-        if pending:
-            yield pd.concat(pending, ignore_index=True)
-
-    def run(batches):
-        qids, Q, probes, qk = block.value
-        qn = np.linalg.norm(Q, axis=1)
-        for pdf in passes(batches):
-            ids = pdf["id"].to_numpy(dtype=object)
-            vecs = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            vn = np.linalg.norm(vecs, axis=1)
-            id_rank = np.empty(len(ids), dtype=np.int64)
-            id_rank[np.argsort(ids, kind="stable")] = np.arange(len(ids))
-            if with_cells:
-                cells = pdf["cell"].to_numpy()
-                groups = [(np.nonzero(cells == c)[0], probes[c]) for c in np.unique(cells) if c in probes]
-            else:
-                groups = [(np.arange(len(ids)), np.arange(len(qids)))]
-            for rows, qcols in groups:
-                step = max(1, _CELLS_PER_PRODUCT // max(1, len(rows)))
-                for kk, kcols in ([(k, qcols)] if qk is None else _k_groups(qk, np.asarray(qcols))):
-                    for start in range(0, len(kcols), step):
-                        qc = kcols[start : start + step]
-                        dots = vecs[rows] @ Q[qc].T
-                        denom = vn[rows][:, None] * qn[qc][None, :]
-                        with np.errstate(divide="ignore", invalid="ignore"):
-                            sc = np.where(denom == 0.0, np.nan, dots / denom)
-                        key = np.where(np.isnan(sc), -np.inf, sc)
-                        r, c = np.nonzero(_select_topk(key, id_rank[rows], kk))
-                        yield pd.DataFrame(
-                            {
-                                "query_id": qids[qc][c].astype(np.int64),
-                                "id": ids[rows][r],
-                                "score": pd.Series(sc[r, c]).astype("Float64"),
-                                "k": (np.full(len(c), k) if qk is None else qk[qc][c]).astype(np.int32),
-                            }
-                        )
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows; a null element is NaN."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(vectors), -1)
+
+
+def _packed(names: dict[str, str], block_bytes: int):
+    """Pack consecutive rows of one ``cell`` into blocks: the named columns as lists, the vectors as bytes."""
+
+    def block(rows: list[pa.RecordBatch], cell: int) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        table = table.filter(pa.array(table["cell"].to_numpy() == cell)).combine_chunks().to_batches()[0]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table.column(name)) for name in names]
+        vectors = _matrix(table.column("embedding")).tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([cell], pa.int32()), *lists, pa.array([vectors], pa.large_binary()).cast(pa.binary())], names=["cell", *names.values(), "vectors"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            width = 4 * len(batch.column("embedding")[0]) if batch.num_rows else 1
+            step = max(1, block_bytes // max(1, width))
+            for first in range(0, batch.num_rows, step):
+                part = batch.slice(first, step)
+                if held and size + len(part) * width > block_bytes:
+                    yield from (block(held, cell) for cell in _cells(held))
+                    held, size = [], 0
+                held.append(part)
+                size += len(part) * width
+        if held:
+            yield from (block(held, cell) for cell in _cells(held))
 
     return run
 
 
-def _query_blocks(queries: DataFrame, block_size: int):
-    """Collected blocks of at most ``block_size`` query rows.
+def _cells(rows: list[pa.RecordBatch]) -> list[int]:
+    return np.unique(np.concatenate([r.column("cell").to_numpy() for r in rows])).tolist()
+
+
+def _corpus_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
+    return rows.select("cell", "id", "embedding").mapInArrow(_packed({"id": "ids"}, block_bytes), "cell int, ids array<string>, vectors binary")
+
+
+def _query_blocks(queries: DataFrame, by: str, block_bytes: int) -> DataFrame:
+    """Written blocks of (``cell``, ``query_id``, ``value``, ``embedding``); ``value`` is a number for each query."""
+    rows = queries.select("cell", "query_id", F.col("value").cast("double").alias("value"), "embedding").repartition(by)
+    schema = "cell int, query_ids array<bigint>, `values` array<double>, vectors binary"
+    blocks = rows.mapInArrow(_packed({"query_id": "query_ids", "value": "values"}, block_bytes), schema)
+    return checkpoint(blocks.withColumnRenamed("vectors", "query_vectors"))
+
+
+def _scores(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+    """For each pair of blocks, in bounded steps: queries' ids and values, the documents' ids, and a column of scores per query."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            side = lambda name: np.frombuffer(batch.column(name)[row].as_buffer(), dtype=np.float32).reshape(-1, dim).astype(np.float64)
+            documents, queries = side("vectors"), side("query_vectors")
+            lengths, query_lengths = np.linalg.norm(documents, axis=1), np.linalg.norm(queries, axis=1)
+            ids, query_ids, values = (batch.column(name)[row].values for name in ("ids", "query_ids", "values"))
+            query_ids, values = query_ids.to_numpy(), values.to_numpy()
+            steps = _row_steps(len(queries), len(documents))
+            for first in steps:
+                part = slice(first, first + steps.step)
+                denominator = lengths[:, None] * query_lengths[None, part]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    scores = np.where(denominator == 0.0, np.nan, documents @ queries[part].T / denominator)
+                yield query_ids[part], values[part], ids, scores
+
+
+def _best(dim: int):
+    """Per pair of blocks the best documents of each query, at least as many as it wants."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for query_ids, wanted, ids, scores in _scores(batches, dim):
+            names = ids.to_numpy(zero_copy_only=False)
+            id_rank = np.empty(len(names), dtype=np.int64)
+            id_rank[np.argsort(names, kind="stable")] = np.arange(len(names))
+            wanted = wanted.astype(np.int32)
+            key = np.where(np.isnan(scores), -np.inf, scores)
+            for k, columns in _k_groups(wanted, np.arange(len(query_ids))):
+                row, column = np.nonzero(_select_topk(key[:, columns], id_rank, k))
+                column = columns[column]
+                score = scores[row, column]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(query_ids[column]), ids.take(pa.array(row)), pa.array(score, mask=np.isnan(score)), pa.array(wanted[column])],
+                    names=["query_id", "id", "score", "k"],
+                )
 
-    One small job fetches the first block; only a larger query table is
-    numbered (a distributed sort) and fetched block by block.
-    """
-    head = queries.limit(block_size + 1).collect()
-    if len(head) <= block_size:
-        if head:
-            yield head
-        return
-    numbered = with_position(queries, [F.col("query_id").asc()], "_qpos").cache()
-    n = numbered.count()
-    for b in range(math.ceil(n / block_size)):
-        yield numbered.where(F.floor((F.col("_qpos") - 1) / block_size) == b).drop("_qpos").collect()
-    numbered.unpersist()
-
-
-def _collect_block(rows, dim: int, extra: str | None = None, k_col: str | None = None):
-    nbytes = len(rows) * dim * 8
-    if nbytes > MAX_BROADCAST_BYTES:
-        raise ValueError(f"query block of {nbytes} bytes exceeds the broadcast bound")
-    qids = np.array([r["query_id"] for r in rows], dtype=np.int64)
-    # A null element makes every score of that query null (NaN here), as in SQL.
-    Q = np.array(
-        [[np.nan if x is None else x for x in r["embedding"]] for r in rows], dtype=np.float64
-    ).reshape(len(rows), dim)
-    qk = np.array([r[k_col] for r in rows], dtype=np.int64) if k_col else None
-    return qids, Q, ([r[extra] for r in rows] if extra else None), qk
+    return run
 
 
 def final_topk(candidates: DataFrame, k: int, per_query: bool = False) -> DataFrame:
@@ -226,13 +219,23 @@ def final_topk(candidates: DataFrame, k: int, per_query: bool = False) -> DataFr
     return candidates.withColumn("rank", F.row_number().over(w)).where(keep).select("query_id", "rank", "id", "score")
 
 
+def _grid(corpus: DataFrame, queries: DataFrame, dim: int, block_bytes: int) -> DataFrame:
+    """Every block of well-formed corpus vectors with every block of ``queries`` (``query_id``, ``value``, ``embedding``)."""
+    ship_package(corpus.sparkSession)
+    everywhere = F.lit(0).alias("cell")
+    documents = _corpus_blocks(corpus.where(V.well_formed("embedding", dim)).select(everywhere, "id", "embedding"), block_bytes)
+    asked = queries.where(F.size("embedding") == dim).select(everywhere, "query_id", "value", "embedding")
+    # Executors fetch the written query blocks themselves; a broadcast would collect them first.
+    return documents.drop("cell").crossJoin(_query_blocks(asked, "query_id", block_bytes).drop("cell").hint("shuffle_replicate_nl"))
+
+
 def knn(
     corpus: DataFrame,
     queries: DataFrame,
     k: int = 10,
     dim: int = S.DECLARED_DIM,
-    block_size: int = QUERY_BLOCK,
     k_col: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Exact cosine top-k for every query: ``query_id``, ``rank``, ``id``, ``score``.
 
@@ -241,22 +244,33 @@ def knn(
     Ranked rows are corpus vectors of exactly ``dim`` elements with no null
     element; zero vectors rank last with a null score.
     """
-    spark = corpus.sparkSession
     if k_col is None and k <= 0:
-        return _empty_hits(spark)
-    ship_package(spark)
-    ranked = corpus.where(V.well_formed("embedding", dim)).select("id", "embedding")
-    cols = ["query_id", "embedding"] + ([k_col] if k_col else [])
-    parts, bound = [], k
-    for blk in _query_blocks(queries.select(*cols), block_size):
-        qids, Q, _, qk = _collect_block(blk, dim, k_col=k_col)
-        if qk is not None and len(qk):
-            bound = max(bound, int(qk.max()))
-        bc = spark.sparkContext.broadcast((qids, Q, None, qk))
-        parts.append(ranked.mapInPandas(_score_kernel(bc, k, with_cells=False), HITS))
-    if not parts:
-        return _empty_hits(spark)
-    return final_topk(reduce(DataFrame.unionByName, parts), bound, per_query=k_col is not None)
+        return _empty_hits(corpus.sparkSession)
+    asked = queries.select("query_id", F.col(k_col or "query_id").alias("value"), "embedding")
+    bound = k
+    if k_col:
+        asked = checkpoint(asked)
+        bound = asked.agg(F.max("value")).first()[0] or k
+    else:
+        asked = asked.withColumn("value", F.lit(k))
+    candidates = _grid(corpus, asked, dim, block_bytes).mapInArrow(_best(dim), HITS)
+    return final_topk(candidates, int(bound), per_query=k_col is not None)
+
+
+def higher_scores(corpus: DataFrame, queries: DataFrame, dim: int = S.DECLARED_DIM, margin: float = 1e-9, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """How many documents score higher for a query than a given ``score``: (``query_id``, ``higher``).
+
+    ``queries`` has ``query_id``, ``embedding`` and ``score``; scores within
+    ``margin`` count as equal. Only counts leave a task, whatever the rank.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for query_ids, least, _, scores in _scores(batches, dim):
+            counts = np.count_nonzero(scores > least + margin, axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(counts)], names=["query_id", "higher"])
+
+    pairs = _grid(corpus, queries.select("query_id", F.col("score").alias("value"), "embedding"), dim, block_bytes)
+    return pairs.mapInArrow(run, "query_id bigint, higher bigint").groupBy("query_id").agg(F.sum("higher").alias("higher"))
 
 
 # ---------------------------------------------------------------- IVF index
@@ -355,38 +369,23 @@ def _assign_kernel(bc):
     return run
 
 
-def _local_lloyd(X: np.ndarray, C: int, iters: int, seed: int) -> np.ndarray:
-    """k-means with cosine assignment on an in-memory sample (rows are unit vectors)."""
-    rnd = np.random.default_rng(seed)
-    cents = X[rnd.choice(len(X), size=C, replace=False)].copy()
-    for _ in range(iters):
-        best, fit = _assign(X, cents)
-        counts = np.bincount(best, minlength=C)
-        sums = np.zeros_like(cents)
-        order = np.argsort(best, kind="stable")
-        present = np.nonzero(counts)[0]
-        starts = np.concatenate(([0], np.cumsum(counts[present])[:-1]))
-        sums[present] = np.add.reduceat(X[order], starts, axis=0)
-        new = cents.copy()
-        filled = counts > 0
-        new[filled] = sums[filled] / counts[filled][:, None]
-        empty = np.nonzero(~filled)[0]
-        if len(empty):
-            new[empty] = X[np.argsort(fit)[: len(empty)]]
-        if len(empty) == 0 and np.max(np.abs(new - cents)) <= 1e-13:
-            return new
-        cents = new
-    return cents
+def _first_centroids(units: DataFrame, cells: int, seed: int) -> np.ndarray:
+    """Centroids that Spark's k-means finds for ``units``; rows of zeros where it finds fewer."""
+    if cells == 1:
+        return np.array([units.first()["unit"]])
+    vectors = units.select(array_to_vector("unit").alias("features"))
+    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=30, seed=seed).fit(vectors)
+    found = np.array(model.clusterCenters())
+    return np.concatenate([found, np.zeros((cells - len(found), found.shape[1]))])
 
 
 def build_ivf(
     corpus: DataFrame,
     dim: int = S.DECLARED_DIM,
     cells: int | None = None,
-    max_iter: int = 200,
+    max_iter: int | None = None,
     seed: int = 7,
     fixed_point: bool = True,
-    sample_rows: int = 200_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster unit vectors into cells (Lloyd's k-means with cosine assignment).
 
@@ -394,11 +393,11 @@ def build_ivf(
     where each centroid is the mean of the unit vectors in its cell, each
     vector sits in the cell of its most similar centroid and no cell is empty
     (a fixed point). ``cells`` defaults to the ceiling of the square root of
-    the vector count. Centroids are first fitted on a sample of at most
-    ``sample_rows`` vectors, then Lloyd passes over all vectors polish them to
-    the fixed point; only centroids (cells x dim doubles) are broadcast.
-    With ``fixed_point=False`` the passes may stop early; vectors are still
-    assigned to their most similar final centroid. Without vectors there are no
+    the vector count, as far as centroids stay below ``MAX_CENTROID_BYTES``.
+    Spark's k-means gives the first centroids, then passes over all vectors
+    polish them to the fixed point; only centroids and their sums meet the driver.
+    With ``fixed_point=False`` the passes may stop early (``max_iter`` limits
+    them, too); vectors are still assigned to their most similar final centroid. Without vectors there are no
     assignments and one all-zero centroid.
     """
     spark = corpus.sparkSession
@@ -408,20 +407,10 @@ def build_ivf(
     if n == 0:
         no_direction = spark.createDataFrame([(0, [0.0] * dim)], "cell int, centroid array<double>")
         return units.select("id", F.lit(0).alias("cell"), "embedding"), no_direction
-    C = min(n, cells or math.ceil(math.sqrt(n)))
-    # The pre-fit sample holds up to 256 vectors per cell, and its local
-    # iterations are capped by a compute budget; the distributed passes below
-    # finish the job.
-    sample_rows = min(sample_rows, 256 * C)
-    frac = min(1.0, sample_rows / n)
-    sample = units.sample(fraction=frac, seed=seed).select("unit").collect() if frac < 1.0 else units.select("unit").collect()
-    X = np.array([r["unit"] for r in sample], dtype=np.float64).reshape(len(sample), dim)
-    if len(X) < C:
-        X = np.array([r["unit"] for r in units.select("unit").limit(C).collect()], dtype=np.float64)
-    local_iters = int(max(1, min(300, _LOCAL_FLOP_BUDGET // max(1, len(X) * C * dim))))
-    cents = _local_lloyd(X, C, local_iters, seed)
+    C = min(n, cells or math.ceil(math.sqrt(n)), MAX_CENTROID_BYTES // (8 * dim))
+    cents = _first_centroids(units, C, seed)
     stable = False
-    for _ in range(max_iter):
+    for _ in count() if max_iter is None else range(max_iter):
         bc = spark.sparkContext.broadcast(cents)
         stats = units.select("unit").mapInPandas(_lloyd_step(bc), _STATS).persist()
         members = (
@@ -456,7 +445,7 @@ def build_ivf(
         if not fixed_point and len(empty) == 0:
             break
     if not stable and fixed_point:
-        raise RuntimeError("k-means did not reach a fixed point; raise max_iter")
+        raise RuntimeError(f"k-means did not reach a fixed point in {max_iter} passes")
     bc = spark.sparkContext.broadcast(cents)
     assigned = units.select("id", "unit").mapInPandas(_assign_kernel(bc), "id string, cell int")
     assignments = assigned.join(units.select("id", "embedding"), "id").select("id", "cell", "embedding")
@@ -508,7 +497,7 @@ def ivf_search(
     k: int = 10,
     n_probe: int = 8,
     dim: int = S.DECLARED_DIM,
-    block_size: int = QUERY_BLOCK,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Approximate cosine top-k per query from the ``n_probe`` nearest cells.
 
@@ -526,20 +515,13 @@ def ivf_search(
     probed = queries.select("query_id", "embedding").mapInPandas(
         _probe_kernel(cbc, n_probe), "query_id bigint, embedding array<float>, cells array<int>"
     )
-    parts = []
-    for blk in _query_blocks(probed, block_size):
-        qids, Q, cells, _ = _collect_block(blk, dim, extra="cells")
-        probes: dict[int, list[int]] = {}
-        for j, cs in enumerate(cells):
-            for c in cs:
-                probes.setdefault(int(c), []).append(j)
-        probe_map = {c: np.array(js, dtype=np.int64) for c, js in probes.items()}
-        bc = spark.sparkContext.broadcast((qids, Q, probe_map, None))
-        rows = index.where(F.col("cell").isin(list(probe_map))).select("id", "cell", "embedding")
-        parts.append(rows.mapInPandas(_score_kernel(bc, k, with_cells=True), HITS))
-    if not parts:
-        return _empty_hits(spark)
-    return final_topk(reduce(DataFrame.unionByName, parts), k)
+    asked = probed.select(F.explode("cells").alias("cell"), "query_id", F.lit(k).alias("value"), "embedding")
+    asked = _query_blocks(asked, "cell", block_bytes)
+    # At most one row per cell; as literals they keep Spark from reading other cells.
+    wanted = [r["cell"] for r in asked.select("cell").distinct().collect()]
+    documents = _corpus_blocks(index.where(F.col("cell").isin(wanted)), block_bytes)
+    pairs = documents.join(asked.hint("shuffle_hash"), "cell").drop("cell")
+    return final_topk(pairs.mapInArrow(_best(dim), HITS), k)
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:

@@ -35,6 +35,8 @@ def test_exact_search_never_shuffles_the_corpus(spark, sf_small):
     # The only exchange moves candidates by query, after the partial top-k.
     assert len(re.findall(r"Exchange hashpartitioning\(query_id", p)) == 1
     assert p.count("Exchange") == 1
+    # Blocks of both sides meet on the executors; a broadcast would pass the driver.
+    assert "CartesianProduct" in p and "Broadcast" not in p
     assert "WindowGroupLimit" in p
 
 

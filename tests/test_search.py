@@ -80,7 +80,7 @@ def test_knn_matches_brute_force(spark):
     corpus = corpus_df(spark, rows).repartition(5)
     qdf = spark.createDataFrame(queries, "query_id long, embedding array<float>")
     got = {}
-    for r in SR.knn(corpus, qdf, k=7, dim=dim, block_size=11).collect():
+    for r in SR.knn(corpus, qdf, k=7, dim=dim, block_bytes=11 * 4 * dim).collect():
         got.setdefault(r.query_id, []).append((r.rank, r.id))
     want = brute_force([(i, [float(x) for x in v]) for i, v in rows], [(q, v) for q, v in queries], 7, dim)
     assert {q: [i for _, i in sorted(v)] for q, v in got.items()} == want
