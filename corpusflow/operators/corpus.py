@@ -169,6 +169,11 @@ def check_patches(corpus: DataFrame, patches: DataFrame, dim: int = S.DECLARED_D
     ).drop("_stored")
 
 
+def patched_ids(checked: DataFrame, field: str) -> DataFrame:
+    """Documents (``id``) of which an accepted patch of :func:`check_patches` sets ``field``."""
+    return checked.where(F.col("reason").isNull() & _names(field)).select("id").distinct()
+
+
 def merge_patches(corpus: DataFrame, checked: DataFrame) -> DataFrame:
     """Apply the accepted patches of :func:`check_patches`: per row and field the
     largest seq naming the field wins; a null clears ``embedding`` or ``task_id``.

@@ -37,7 +37,6 @@ from pyspark.sql import types as T
 
 from corpusflow import schema as S
 from corpusflow.functions import vectors as V
-from corpusflow.operators.scan import with_position
 from corpusflow.session import ship_package
 from corpusflow.sources.store import checkpoint
 
@@ -356,6 +355,14 @@ def _lloyd_step(bc):
     return run
 
 
+def nearest_cells(corpus: DataFrame, centroids: DataFrame, dim: int = S.DECLARED_DIM) -> DataFrame:
+    """The searchable vectors of ``corpus``, each with the cell of its most similar centroid: (``id``, ``cell``, ``embedding``)."""
+    rows = centroids.orderBy("cell").collect()
+    shared = corpus.sparkSession.sparkContext.broadcast(np.array([r["centroid"] for r in rows], dtype=np.float64))
+    units = unit_vectors(corpus, dim)
+    return units.mapInPandas(_assign_kernel(shared), "id string, cell int, embedding array<float>")
+
+
 def _assign_kernel(bc):
     def run(batches):
         cents = bc.value
@@ -364,7 +371,7 @@ def _assign_kernel(bc):
                 continue
             units = np.stack(pdf["unit"].to_numpy()).astype(np.float64)
             best, _ = _assign(units, cents)
-            yield pd.DataFrame({"id": pdf["id"], "cell": best.astype(np.int32)})
+            yield pd.DataFrame({"id": pdf["id"], "cell": best.astype(np.int32), "embedding": pdf["embedding"]})
 
     return run
 
@@ -447,8 +454,7 @@ def build_ivf(
     if not stable and fixed_point:
         raise RuntimeError(f"k-means did not reach a fixed point in {max_iter} passes")
     bc = spark.sparkContext.broadcast(cents)
-    assigned = units.select("id", "unit").mapInPandas(_assign_kernel(bc), "id string, cell int")
-    assignments = assigned.join(units.select("id", "embedding"), "id").select("id", "cell", "embedding")
+    assignments = units.mapInPandas(_assign_kernel(bc), "id string, cell int, embedding array<float>")
     centroids = spark.createDataFrame(
         [(int(i), [float(x) for x in cents[i]]) for i in range(C)], "cell int, centroid array<double>"
     )

@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import schema as S
+from corpusflow.functions import times as TM
+from corpusflow.functions import vectors as V
+from corpusflow.operators import corpus as C
 from corpusflow.operators import embed as E
 from corpusflow.operators import search as SR
+from corpusflow.operators import vector_index as VI
+from corpusflow.operators.ingest import with_content_ids
 from corpusflow.plans.embed_jobs import lookup_embedder
+from corpusflow.plans.params import content_key
 from corpusflow.sources import RunFolder, read_table
-from corpusflow.functions import times as TM
 
 #: Cells that a query probes, whatever the size of the index.
 PROBES = 8
@@ -53,38 +58,44 @@ def knn_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SR.knn(_corpus(spark, tables_dir), query_vectors(spark, tables_dir), k=10)
 
 
-def _build_index(spark: SparkSession, tables_dir: str, out: RunFolder, for_search: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Write an index. One for searches also holds vectors without direction and needs no fixed point."""
-    corpus = _corpus(spark, tables_dir)
-    assignments, centroids = SR.build_ivf(corpus, fixed_point=not for_search)
-    if for_search:
-        assignments = assignments.unionByName(SR.without_direction(corpus))
-    # Range partitions on (cell, id) keep tasks balanced and give about one file
-    # per cell, while a very large cell still spreads over several tasks.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    index = out.write(assignments.repartitionByRange(parts, "cell", "id"), "index", partition_by=["cell"])
-    centroids = out.write(centroids, "centroids")
-    return index, centroids
-
-
 def ann_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells for every searchable vector, written partitioned by cell, with the centroid table."""
     out = RunFolder(spark, "ann_index_build")
-    index, centroids = _build_index(spark, tables_dir, out, for_search=False)
+    assignments, centroids = SR.build_ivf(_corpus(spark, tables_dir))
+    index = out.write(assignments.repartitionByRange("cell", "id"), "index", partition_by=["cell"])
+    centroids = out.write(centroids, "centroids")
     return index.select("id", "cell").join(F.broadcast(centroids), "cell").select("id", "cell", "centroid")
 
 
-def ann_search(spark: SparkSession, tables_dir: str, n_probe: int = PROBES) -> DataFrame:
-    """Approximate top 10 per request vector from the nearest cells of the index."""
-    out = RunFolder(spark, "ann_search")
-    index, centroids = _build_index(spark, tables_dir, out)
-    return SR.ivf_search(index, centroids, query_vectors(spark, tables_dir), k=10, n_probe=n_probe)
+def ann_search(spark: SparkSession, tables_dir: str, n_probe: int = PROBES, index: str | None = None) -> DataFrame:
+    """Approximate top 10 per request vector from the nearest cells of a saved index.
+
+    ``index`` is the path of an index version; without one, the corpus is indexed first.
+    """
+    saved = index or VI.create(RunFolder(spark, "ann_search"), _corpus(spark, tables_dir))
+    return SR.ivf_search(*VI.read(spark, saved), query_vectors(spark, tables_dir), k=10, n_probe=n_probe)
+
+
+def refresh_search_index(spark: SparkSession, tables_dir: str, n_probe: int = PROBES, index: str | None = None) -> DataFrame:
+    """Patch the corpus, bring its saved index up to date and answer every request from it.
+
+    Only documents whose vector a patch names are indexed anew. ``index`` is the
+    saved index of the corpus before the patches; without one it is made first.
+    """
+    out = RunFolder(spark, "refresh_search_index")
+    corpus = _corpus(spark, tables_dir)
+    saved = index or VI.create(out, corpus)
+    checked = out.write(C.check_patches(corpus, read_table(spark, tables_dir, "corpus_patches")), "patches_checked")
+    patched = out.write(C.merge_patches(corpus, checked), "corpus")
+    changed = C.patched_ids(checked, "embedding")
+    saved = VI.update(out, saved, patched.join(changed, "id", "left_semi"), "index_patched")
+    return SR.ivf_search(*VI.read(spark, saved), query_vectors(spark, tables_dir), k=10, n_probe=n_probe)
 
 
 def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall at 10 of the IVF search against exact search, with both timings."""
     out = RunFolder(spark, "ann_recall_at_k")
-    index, centroids = _build_index(spark, tables_dir, out)
+    index, centroids = VI.read(spark, VI.create(out, _corpus(spark, tables_dir)))
     queries = out.write(query_vectors(spark, tables_dir), "queries")
     cells = centroids.count()
     n_probe = min(cells, PROBES)
@@ -104,6 +115,28 @@ def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def known_item_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every request that is itself a stored text, the rank of that document in the whole corpus.
+
+    Missing vectors are embedded first. Score and rank are null when the request
+    or the document has no searchable vector.
+    """
+    out = RunFolder(spark, "known_item_ranks")
+    embedder = lookup_embedder(spark, tables_dir)
+    corpus, _ = E.backfill(_corpus(spark, tables_dir), embedder)
+    corpus = out.write(corpus.select("id", F.when(V.searchable("embedding", S.DECLARED_DIM), F.col("embedding")).alias("embedding")), "vectors")
+    asked = read_table(spark, tables_dir, "query_texts").where(F.col("query").isNotNull())
+    names = with_content_ids(asked.select("query_id", "query"), content_key(spark), "query", "doc_id").select("query_id", "doc_id")
+    vectors = E.embed_queries(asked, embedder).select("query_id", F.when(V.searchable("embedding", S.DECLARED_DIM), F.col("embedding")).alias("embedding"))
+    documents = corpus.select(F.col("id").alias("doc_id"), F.col("embedding").alias("_document"))
+    known = names.join(vectors, "query_id").join(documents, "doc_id")
+    known = out.write(known.select("query_id", "doc_id", "embedding", V.cosine("embedding", "_document").alias("score")), "known_items")
+    higher = SR.higher_scores(corpus, known.where(F.col("score").isNotNull()))
+    return known.join(higher, "query_id", "left").select(
+        "query_id", "doc_id", "score", F.when(F.col("score").isNotNull(), F.coalesce("higher", F.lit(0)) + 1).alias("rank")
+    )
+
+
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str, threshold: float = 0.999) -> DataFrame:
     """Pairs of stored documents whose vectors have cosine similarity of at least 0.999."""
     return SR.near_duplicates(_corpus(spark, tables_dir), threshold)
