@@ -15,14 +15,19 @@ def _is_hex(col: Column, digits: int) -> Column:
     return col.rlike(rf"^[0-9a-f]{{{digits}}}\z")
 
 
+def cleaned_id(col: Column | str) -> Column:
+    """An id as sent, without white space around it and in lower case."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lower(F.regexp_replace(c, rf"^{_SPACE}|{_SPACE}\z", ""))
+
+
 def coerce_id(col: Column | str, hex_digits: int = 32) -> Column:
     """Trim white space and lower-case; null unless the result is ``hex_digits`` hex digits.
 
     An id and its upper-case or space-padded form coerce to the same id, and a
     valid stored id coerces to itself.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    cleaned = F.lower(F.regexp_replace(c, rf"^{_SPACE}|{_SPACE}\z", ""))
+    cleaned = cleaned_id(col)
     return F.when(_is_hex(cleaned, hex_digits), cleaned)
 
 

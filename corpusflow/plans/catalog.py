@@ -32,5 +32,7 @@ JOBS = {
     and getattr(job, "__module__", None) == module.__name__
     and not job.__name__.startswith("_")
     and job.__code__.co_varnames[:2] == ("spark", "tables_dir")
+    # Jobs that need more than a folder of tables are called from Python.
+    and job.__code__.co_argcount - len(job.__defaults__ or ()) == 2
     and job.__annotations__.get("return") == "DataFrame"
 }

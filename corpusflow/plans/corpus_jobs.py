@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from corpusflow import schema as S
 from corpusflow.functions import ids as I
 from corpusflow.operators import corpus as C
+from corpusflow.operators import documents_json as DJ
 from corpusflow.operators import ingest as G
-from corpusflow.plans.params import content_key
+from corpusflow.plans.params import INGEST_NOW, content_key
 from corpusflow.sources import RunFolder, read_table
 from corpusflow.sources.store import checkpoint
 from corpusflow.sources.tables import table_path
@@ -70,6 +71,17 @@ def bulk_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged.select("seq", "id", "outcome")
 
 
+def import_documents(spark: SparkSession, tables_dir: str, documents: DataFrame) -> DataFrame:
+    """Add JSON documents (``seq``, ``json``) to the corpus; write the new version and the rejects."""
+    out = RunFolder(spark, "import_documents")
+    corpus = read_table(spark, tables_dir, "corpus_rows")
+    outcomes = out.write(DJ.import_documents(documents, corpus, INGEST_NOW), "outcomes")
+    out.write(outcomes.where(F.col("outcome") == "inserted").select(*S.CORPUS_COLUMNS).to(S.CORPUS), "corpus_appended")
+    out.write_version("corpus", table_path(tables_dir, "corpus_rows"), out.sub("corpus_appended"))
+    out.write(outcomes.where(F.col("outcome") != "inserted").select("seq", "id", F.col("outcome").alias("reason")), "rejects")
+    return outcomes
+
+
 def bulk_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete documents whose embedding task was cancelled or expired; write the smaller corpus."""
     out = RunFolder(spark, "bulk_delete")
