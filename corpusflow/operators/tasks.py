@@ -22,7 +22,7 @@ aggregation, which keeps a task with a huge share of the events balanced.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -318,127 +318,132 @@ def backlog(tasks: DataFrame) -> DataFrame:
     )
 
 
-def forest(tasks: DataFrame) -> DataFrame:
-    """Walk the parent links from the tops down, one join per level.
+def _parent_links(tasks: DataFrame) -> DataFrame:
+    """(``id``, ``up``) for each task whose parent is in the ledger."""
+    known = tasks.select(F.col("id").alias("parent_id"))
+    return tasks.select("id", "parent_id").join(known, "parent_id", "left_semi").select("id", F.col("parent_id").alias("up"))
 
-    Tops are tasks without a parent and orphans (parent not in the ledger).
-    Returns per task: ``id``, ``parent_id``, ``status``, ``root`` (computed:
-    a top without parent is its own root, an orphan keeps its recorded root,
-    a child takes its parent's root), ``depth`` (0 at a top), ``ancestors``
-    (ids from the top down to the parent) and ``path`` (the sibling-order
-    keys from the top down), whose ascending order is a depth-first pre-order
-    walk. A task never reached lies on a cycle, which is an error.
+
+def _followed(rows: DataFrame, key: list[str], sums: list[str]) -> DataFrame:
+    """Follow each row's pointer to the end of its chain, adding up ``sums`` on the way.
+
+    ``rows`` have the columns ``key``, a pointer to another key (the same names with
+    ``next_`` before them; null at the end of a chain) and ``sums``. Each round
+    jumps twice as far as the one before, so a chain of a thousand rows takes ten.
+    Returns ``key``, the key of the chain's end (``end_``) and the sums over the
+    chain from the row on. Chains that never end are an error.
     """
-    nodes = tasks.select("id", "parent_id", "root_id", "created_at", "status")
-    known = tasks.select(F.col("id").alias("parent_id"), F.lit(True).alias("_pp"))
-    linked = checkpoint(nodes.join(known, "parent_id", "left"))
-    key = F.struct(F.col("created_at").alias("c"), F.col("id").alias("i"))
-    tops = linked.where(F.col("_pp").isNull()).select(
-        "id",
-        "parent_id",
-        "status",
-        F.when(F.col("parent_id").isNull(), F.col("id")).otherwise(F.col("root_id")).alias("root"),
-        F.lit(0).alias("depth"),
-        F.array().cast("array<string>").alias("ancestors"),
-        F.array(key).alias("path"),
+    pointer, end = [f"next_{k}" for k in key], [f"end_{k}" for k in key]
+    ended = F.col(pointer[0]).isNull()
+    state = checkpoint(rows.select(*key, *pointer, *[F.when(ended, F.col(k)).alias(e) for k, e in zip(key, end)], *sums))
+    longest = state.count()
+    for jump in count():
+        open_rows = state.where(~ended)
+        if open_rows.isEmpty():
+            return state.drop(*pointer)
+        if 2**jump > longest:
+            raise ValueError("parent links form a cycle")
+        ahead = state.select(*[F.col(k).alias(n) for k, n in zip(key, pointer)], *[F.col(c).alias(f"_{c}") for c in (*pointer, *end, *sums)])
+        moved = open_rows.drop(*end).join(ahead, pointer)
+        moved = moved.select(*key, *[F.col(f"_{c}").alias(c) for c in (*pointer, *end)], *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in sums])
+        state = checkpoint(state.where(ended).union(moved))
+
+
+def tops(tasks: DataFrame) -> DataFrame:
+    """The highest task above each one (itself, if it has no parent in the ledger): (``id``, ``top``)."""
+    links = tasks.select("id").join(_parent_links(tasks), "id", "left")
+    return _followed(links.select("id", F.col("up").alias("next_id")), ["id"], []).select("id", F.col("end_id").alias("top"))
+
+
+def roots(tasks: DataFrame) -> DataFrame:
+    """Computed root per task beside the recorded one, and whether they differ.
+
+    A top without a parent is the root of its tree; one whose parent is missing
+    passes on its recorded root.
+    """
+    root = F.when(F.col("parent_id").isNull(), F.col("id")).otherwise(F.col("root_id"))
+    computed = tops(tasks).join(tasks.select(F.col("id").alias("top"), root.alias("root_id")), "top").select("id", "root_id")
+    return computed.join(tasks.select("id", F.col("root_id").alias("recorded_root")), "id").select(
+        "id", "root_id", "recorded_root", (~F.col("root_id").eqNullSafe(F.col("recorded_root"))).alias("differs")
     )
-    kids = linked.where(F.col("_pp").isNotNull()).select("id", "parent_id", "status", key.alias("_key"))
-    levels = [tops]
-    frontier = checkpoint(tops)
-    while True:
-        nxt = kids.join(
-            frontier.select(
-                F.col("id").alias("parent_id"), "root", F.col("depth").alias("_d"), F.col("ancestors").alias("_a"), F.col("path").alias("_p")
-            ),
-            "parent_id",
-        ).select(
-            "id",
-            "parent_id",
-            "status",
-            "root",
-            (F.col("_d") + 1).alias("depth"),
-            F.concat("_a", F.array("parent_id")).alias("ancestors"),
-            F.concat("_p", F.array("_key")).alias("path"),
-        )
-        nxt = checkpoint(nxt)
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-    walked = reduce(DataFrame.unionByName, levels)
-    if walked.count() != nodes.count():
-        raise ValueError("parent links form a cycle")
-    return walked
-
-
-def roots(tasks: DataFrame, walked: DataFrame | None = None) -> DataFrame:
-    """Computed root per task beside the recorded one, and whether they differ."""
-    walked = walked if walked is not None else forest(tasks)
-    return walked.select("id", F.col("root").alias("root_id")).join(
-        tasks.select("id", F.col("root_id").alias("recorded_root")), "id"
-    ).select("id", "root_id", "recorded_root", (~F.col("root_id").eqNullSafe(F.col("recorded_root"))).alias("differs"))
-
-
-def descendants(tasks: DataFrame, walked: DataFrame | None = None) -> DataFrame:
-    """Every (ancestor, descendant) pair with relative depth and pre-order position.
-
-    Within one tree the depth-first pre-order numbering puts each subtree in
-    one contiguous run right after its top, so a descendant's position under
-    an ancestor is the difference of their global pre-order numbers. Those
-    numbers come from one distributed sort on ``path``; no window ever holds a
-    whole subtree.
+
+
+def subtrees(tasks: DataFrame) -> DataFrame:
+    """Each subtree of a task with children or parent as an interval of the depth-first walk.
+
+    The walk enters and leaves every task; siblings come in creation order. With
+    the steps linked into a chain per tree, running sums from the chain's end say
+    how many tasks, and how many of each status, are entered from a step on. The
+    difference between entering and leaving a task is its subtree. Returns ``id``,
+    ``from_here`` (tasks entered from this one to the end of its tree),
+    ``descendant_count`` and the descendants' number for each status.
     """
-    walked = walked if walked is not None else forest(tasks)
-    numbered = with_position(walked.select("id", "depth", "ancestors", "path"), [F.col("path").asc()], "pre")
-    pairs = numbered.where(F.size("ancestors") > 0).select(
-        "id", "depth", "pre", F.posexplode("ancestors").alias("_i", "ancestor_id")
+    links = checkpoint(_parent_links(tasks))
+    kids = links.join(tasks.select("id", "created_at"), "id")
+    ordered = checkpoint(with_position(kids, [F.col("up").asc(), F.col("created_at").asc(), F.col("id").asc()]).select("id", "up", "pos"))
+    first = ordered.groupBy(F.col("up").alias("id")).agg(F.min_by("id", "pos").alias("first"))
+    follower = ordered.select((F.col("pos") - 1).alias("pos"), "up", F.col("id").alias("follower"))
+    members = links.select("id").union(links.select(F.col("up").alias("id"))).distinct()
+    nodes = members.join(tasks.select("id", "status"), "id").join(first, "id", "left")
+    nodes = nodes.join(ordered.join(follower, ["pos", "up"], "left").select("id", "up", "follower"), "id", "left")
+
+    is_status = {s: (F.col("status") == s).cast("long") for s in STATUSES}
+    step = lambda side, next_id, next_side, counts: F.struct(
+        F.lit(side).alias("side"), next_id.alias("next_id"), next_side.alias("next_side"), *[c.cast("long").alias(name) for name, c in counts.items()]
     )
-    tops = numbered.select(F.col("id").alias("ancestor_id"), F.col("pre").alias("_apre"), F.col("depth").alias("_adepth"))
-    return pairs.join(tops, "ancestor_id").select(
-        "ancestor_id",
-        "id",
-        (F.col("depth") - F.col("_adepth")).cast("int").alias("depth"),
-        (F.col("pre") - F.col("_apre")).cast("int").alias("ord"),
+    enter = step(0, F.coalesce("first", "id"), F.when(F.col("first").isNull(), 1).otherwise(0), {"tasks": F.lit(1)} | is_status)
+    after = F.when(F.col("follower").isNotNull(), 0).when(F.col("up").isNotNull(), 1)
+    leave = step(1, F.coalesce("follower", "up"), after, {"tasks": F.lit(0)} | {s: F.lit(0) for s in STATUSES})
+    sums = ["tasks", *STATUSES]
+    walked = _followed(nodes.select("id", "status", F.inline(F.array(enter, leave))).drop("status"), ["id", "side"], sums)
+    own = F.when(F.col("side") == 0, 1).otherwise(-1)
+    inside = walked.groupBy("id").agg(F.max("tasks").alias("from_here"), *[F.sum(own * F.col(c)).alias(c) for c in sums])
+    inside = inside.join(tasks.select("id", "status"), "id")
+    return inside.select("id", "from_here", (F.col("tasks") - 1).alias("descendant_count"), *[(F.col(s) - is_status[s]).alias(s) for s in STATUSES])
+
+
+def descendants(tasks: DataFrame) -> DataFrame:
+    """Every (ancestor, descendant) pair with relative depth and position in the walk below the ancestor.
+
+    Pairs are found by jumps of twice the length each round. A descendant's
+    position is the distance between the two tasks in the depth-first walk.
+    """
+    walk = checkpoint(subtrees(tasks).select("id", "from_here"))
+    jumps = checkpoint(_parent_links(tasks))
+    pairs, step = jumps.select("id", F.col("up").alias("ancestor_id"), F.lit(1).alias("depth")), 1
+    while not jumps.isEmpty():
+        further = jumps.select(F.col("id").alias("ancestor_id"), "up")
+        pairs = checkpoint(pairs.union(pairs.join(further, "ancestor_id").select("id", F.col("up").alias("ancestor_id"), F.col("depth") + step)))
+        jumps = checkpoint(jumps.join(jumps.select(F.col("id").alias("up"), F.col("up").alias("_up")), "up").select("id", F.col("_up").alias("up")))
+        step *= 2
+    above = walk.select(F.col("id").alias("ancestor_id"), F.col("from_here").alias("_above"))
+    return pairs.join(walk, "id").join(above, "ancestor_id").select(
+        "ancestor_id", "id", F.col("depth").cast("int").alias("depth"), (F.col("_above") - F.col("from_here")).cast("int").alias("ord")
     )
 
 
 def status_report(tasks: DataFrame, transitions: DataFrame) -> DataFrame:
     """Per task id (ledger ids plus ids seen in the log): status and counts over all descendants."""
-    walked = forest(tasks)
-    pairs = walked.where(F.size("ancestors") > 0).select("status", F.explode("ancestors").alias("ancestor"))
-    agg = pairs.groupBy(F.col("ancestor").alias("id")).agg(
-        F.count(F.lit(1)).alias("descendant_count"),
-        *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES],
-        F.bool_and(F.col("status") == "completed").alias("_all_done"),
-    )
     keys = tasks.select("id").unionByName(transitions.select(F.col("task_id").alias("id"))).distinct()
-    ledger = tasks.select("id", "status", F.lit(True).alias("_exists"))
-    j = keys.join(ledger, "id", "left").join(agg, "id", "left")
+    ledger = tasks.select("id", F.col("status").alias("_status"), F.lit(True).alias("_exists"))
+    j = keys.join(ledger, "id", "left").join(subtrees(tasks), "id", "left")
     exists = F.coalesce(F.col("_exists"), F.lit(False))
-    count = F.coalesce(F.col("descendant_count"), F.lit(0)).cast("long")
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
     return j.select(
         "id",
         exists.alias("exists"),
-        F.when(exists, F.col("status")).otherwise(F.lit("missing")).alias("status"),
-        (count > 0).alias("has_children"),
-        count.alias("descendant_count"),
-        *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in STATUSES],
-        (exists & (F.col("status") == "completed") & F.coalesce(F.col("_all_done"), F.lit(True))).alias("tree_completed"),
+        F.when(exists, F.col("_status")).otherwise(F.lit("missing")).alias("status"),
+        (number("descendant_count") > 0).alias("has_children"),
+        number("descendant_count").alias("descendant_count"),
+        *[number(s).alias(s) for s in STATUSES],
+        (exists & (F.col("_status") == "completed") & (number("completed") == number("descendant_count"))).alias("tree_completed"),
     )
 
 
 def orphans(tasks: DataFrame) -> DataFrame:
     """Tasks whose parent is missing from the ledger, with the size of their subtree."""
-    walked = forest(tasks)
-    sizes = (
-        walked.where(F.size("ancestors") > 0)
-        .select(F.explode("ancestors").alias("id"))
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("descendant_count"))
-    )
-    known = tasks.select(F.col("id").alias("parent_id"), F.lit(True).alias("_pp"))
-    lonely = tasks.where(F.col("parent_id").isNotNull()).join(known, "parent_id", "left").where(F.col("_pp").isNull())
-    return lonely.join(sizes, "id", "left").select(
+    lonely = tasks.where(F.col("parent_id").isNotNull()).join(tasks.select(F.col("id").alias("parent_id")), "parent_id", "left_anti")
+    return lonely.join(subtrees(tasks).select("id", "descendant_count"), "id", "left").select(
         "id", "parent_id", "root_id", F.coalesce("descendant_count", F.lit(0)).cast("long").alias("descendant_count")
     )
 

@@ -71,7 +71,9 @@ def test_roots_orphans_and_cycles(spark):
     assert orphans == [("o", 1)]
     cyc = spark.createDataFrame([task("x", "y"), task("y", "x"), task("z")], S.TASKS)
     with pytest.raises(ValueError):
-        TK.forest(cyc).collect()
+        TK.roots(cyc).collect()
+    with pytest.raises(ValueError):
+        TK.descendants(cyc).collect()
 
 
 def test_children_rank_within_a_large_family(spark):
@@ -163,3 +165,22 @@ def test_a_hot_task_gives_exact_results(spark):
     want = {(w, h, c["reserve"], c["complete"], c["fail"], c["retry"]) for (w, h), c in counts.items()}
     assert got == want
     assert verdicts == want_verdicts
+
+
+def test_long_chains_and_wide_trees(spark):
+    """A chain of 300 tasks, and a task with 200 children that share their time of creation by tens."""
+    at = lambda i: dt.datetime(2026, 3, 2) + dt.timedelta(minutes=i)
+    rows = [(f"c{i:03d}", f"c{i - 1:03d}" if i else None, at(0), "completed" if i % 3 else "failed") for i in range(300)]
+    rows += [("top", None, at(0), "completed")] + [(f"k{i:03d}", "top", at(-(i // 10)), "completed") for i in range(200)]
+    tasks = spark.createDataFrame(rows, "id string, parent_id string, created_at timestamp_ntz, status string").withColumn("root_id", F.lit(None).cast("string"))
+    assert {(r.id, r.root_id) for r in TK.roots(tasks).collect()} == {(i, "c000" if i[0] == "c" else "top") for i, *_ in rows}
+    inside = {r.id: r for r in TK.subtrees(tasks).collect()}
+    for i in range(300):
+        below = [s for _, _, _, s in rows[i + 1 : 300]]
+        assert (inside[f"c{i:03d}"].descendant_count, inside[f"c{i:03d}"].failed) == (len(below), below.count("failed"))
+    assert (inside["top"].descendant_count, inside["top"].completed) == (200, 200)
+    pairs = TK.descendants(tasks)
+    assert pairs.count() == 300 * 299 // 2 + 200
+    order = [r.id for r in pairs.where("ancestor_id = 'top'").orderBy("ord").collect()]
+    assert order == [i for _, i in sorted((created, i) for i, parent, created, _ in rows if parent == "top")]
+    assert pairs.where("ancestor_id like 'c%' and (ord != depth or cast(substring(id, 2) as int) - cast(substring(ancestor_id, 2) as int) != depth)").isEmpty()
