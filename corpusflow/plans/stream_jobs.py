@@ -64,7 +64,7 @@ def stream_task_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     tasks = read_table(spark, tables_dir, "embed_tasks")
     q = ST.start(_stream(spark, tables_dir, "task_transitions"), tasks, out.sub("tables"), out.sub("checkpoint"))
     q.awaitTermination()
-    return ST.ledger(spark, tasks, out.sub("tables")).select(
+    return ST.ledger(spark, out.sub("tables")).select(
         "id", "status", "started_at", "finished_at", "attempts", "worker_id", "last_error", "reservation_ref"
     )
 

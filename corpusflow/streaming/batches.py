@@ -14,6 +14,20 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
 
+#: Keys of a micro-batch that every task may hold as a lookup table, about 50 bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def matching(stored: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+    """The rows of a stored table that a micro-batch names, without shuffling the table.
+
+    ``keys`` should be persisted or stored. Beyond ``MAX_BROADCAST_KEYS`` keys Spark plans
+    the join by size; cap the files per trigger to stay below.
+    """
+    wanted = keys.select(key).distinct()
+    return stored.join(F.broadcast(wanted) if keys.count() <= MAX_BROADCAST_KEYS else wanted, key, "left_semi")
+
+
 def _exists(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -21,6 +35,11 @@ def _exists(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
+def has_batch(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether a micro-batch's rows were written to their end."""
+    return _exists(spark, os.path.join(folder, f"batch={batch_id}", "_SUCCESS"))
+
+
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows written so far (optionally only by batches before ``before``), with ``batch``."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])

@@ -28,7 +28,7 @@ from corpusflow.functions import payload as P
 from corpusflow.operators import corpus as C
 from corpusflow.operators import embed as E
 from corpusflow.operators.envelopes import stream_position
-from corpusflow.streaming.batches import read_batches, write_batch
+from corpusflow.streaming.batches import matching, read_batches, write_batch
 
 OUTCOME = T.StructType(
     [
@@ -64,8 +64,11 @@ def start(
         ).withColumn("doc_id", F.col("_payload")["doc_id"])
         work = (F.col("_payload")["repository"] == repository) & F.col("doc_id").isNotNull()
         msgs = msgs.withColumn("_work", F.coalesce(work, F.lit(False))).drop("_payload")
+        msgs = msgs.persist()
+        ids = msgs.select(F.col("doc_id").alias("id"))
         earlier = read_batches(spark, folders["vectors"], VECTORS, before=batch_id).select("id", F.lit(True).alias("_done"))
-        state = docs.join(earlier, "id", "left").select(
+        # Only the documents that the messages name leave the stored corpus.
+        state = matching(docs, ids).join(matching(earlier, ids), "id", "left").select(
             F.col("id").alias("doc_id"), "text", (F.col("_has") | F.coalesce(F.col("_done"), F.lit(False))).alias("_present")
         )
         tagged = msgs.join(state, "doc_id", "left").persist()
@@ -96,7 +99,7 @@ def start(
             F.when(~done, F.coalesce("error", "outcome")).alias("last_error"),
         )
         write_batch(task_rows, folders["task_outcomes"], batch_id)
-        for df in (results, embedded, tagged):
+        for df in (results, embedded, tagged, msgs):
             df.unpersist()
 
     writer = envelopes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)

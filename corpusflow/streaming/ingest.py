@@ -12,10 +12,9 @@ so the final outcomes equal the batch ingest over the whole stream:
 * ``work_items/``   one embedding work item per id inserted for the first time
 * ``quarantine/``   null texts
 
-Each micro-batch checks its ids against the stored ids and the earlier
-winners. The check against stored ids costs a pass over the stored ids in any
-design without a key index, and earlier winners are never more numerous than
-stored ids, so a batch costs O(batch + stored ids). Keyed streaming state
+Each micro-batch looks its ids up among the stored ids and the earlier winners.
+That takes a pass over both id columns, as in any design without a key index,
+but neither is shuffled and no stored text is read. Keyed streaming state
 (``applyInPandasWithState``) would avoid re-reading the winners but calls
 Python once per id, which measured about six times slower.
 """
@@ -33,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusflow import schema as S
 from corpusflow.functions import text as TX
 from corpusflow.operators import ingest as G
-from corpusflow.streaming.batches import latest_per_key, read_batches, write_batch
+from corpusflow.streaming.batches import latest_per_key, matching, read_batches, write_batch
 
 SUBMISSION = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()), T.StructField("text", T.StringType())]
@@ -52,7 +51,7 @@ def start(
 ) -> StreamingQuery:
     """Start the ingest stream over a streaming DataFrame of ``text_inputs`` rows."""
     spark = texts.sparkSession
-    base_ids = base_corpus.select("id").distinct()
+    base_ids = base_corpus.select("id")
     folders = {n: os.path.join(out_dir, n) for n in ("submissions", "winners", "corpus", "work_items", "quarantine")}
     deduped = texts.dropDuplicates(["seq"]).select("seq", "text", TX.content_id("text", key).alias("id"))
 
@@ -60,15 +59,11 @@ def start(
         subs = batch.select("seq", "id", "text").persist()
         write_batch(subs, folders["submissions"], batch_id)
         write_batch(subs.where(F.col("text").isNull()).select("seq", F.lit("null_text").alias("reason")), folders["quarantine"], batch_id)
-        firsts = (
-            subs.where(F.col("id").isNotNull())
-            .groupBy("id")
-            .agg(F.min(F.struct("seq", "text")).alias("_f"))
-            .join(base_ids, "id", "left_anti")
-        )
-        earlier = latest_per_key(read_batches(spark, folders["winners"], WINNER, before=batch_id), "id").select(
-            "id", F.col("seq").alias("_prev")
-        )
+        ids = subs.where(F.col("id").isNotNull()).select("id")
+        firsts = subs.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct("seq", "text")).alias("_f"))
+        firsts = firsts.join(matching(base_ids, ids), "id", "left_anti")
+        winners = read_batches(spark, folders["winners"], WINNER, before=batch_id).select("id", "seq", "batch")
+        earlier = latest_per_key(matching(winners, ids), "id").select("id", F.col("seq").alias("_prev"))
         changed = (
             firsts.join(earlier, "id", "left")
             .where(F.col("_prev").isNull() | (F.col("_f")["seq"] < F.col("_prev")))

@@ -65,9 +65,12 @@ def test_stream_task_state_equals_batch(spark):
     part2 = [e("a", 1, "reserve", 1), e("a", 2, "retry", 9, "x"), e("b", 6, "fail", 4, "bad"), e("zz", 7, "reserve", 1), e("a", 8, "heartbeat", 1)]
     write_file(spark, part1, S.TRANSITIONS, src, "p1")
     ST.start(stream_of(spark, src, S.TRANSITIONS), tasks, out, ck).awaitTermination()
+    current, _ = TK.rebuild_state(tasks, spark.createDataFrame(part1, S.TRANSITIONS))
+    assert sorted(map(tuple, ST.ledger(spark, out).collect())) == sorted(map(tuple, current.collect()))
     write_file(spark, part2, S.TRANSITIONS, src, "p2")
-    ST.start(stream_of(spark, src, S.TRANSITIONS), tasks, out, ck).awaitTermination()
-    streamed = sorted(tuple(r) for r in ST.ledger(spark, tasks, out).collect())
+    # The ledger goes on from what is stored, not from the table given at a restart.
+    ST.start(stream_of(spark, src, S.TRANSITIONS), tasks.limit(0), out, ck).awaitTermination()
+    streamed = sorted(tuple(r) for r in ST.ledger(spark, out).collect())
     batch, _ = TK.rebuild_state(tasks, spark.createDataFrame(part1 + part2, S.TRANSITIONS))
     assert streamed == sorted(tuple(r) for r in batch.collect())
 
@@ -122,3 +125,14 @@ def test_decode_stream_after_restart_equals_batch(spark):
     decoded, quarantine = EV.decode(spark.createDataFrame(first + second, S.ENVELOPES), as_of)
     assert sorted(map(tuple, SV.decoded(spark, out).collect())) == sorted(map(tuple, decoded.collect()))
     assert sorted(map(tuple, SV.quarantined(spark, out).collect())) == sorted(map(tuple, quarantine.collect()))
+
+
+def test_a_micro_batch_leaves_the_stored_table_where_it_is(spark, sf_small):
+    from corpusflow.streaming.batches import matching
+
+    stored = spark.read.parquet(f"{sf_small}/corpus_rows.parquet")
+    keys = stored.select("id").limit(3).persist()
+    found = matching(stored, keys)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert found.count() == 3
