@@ -204,11 +204,21 @@ def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     The same document counts as well, overlaps too, and strings are judged on
     the input. Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     stretches), ``kept`` (the remaining bytes; a cut may fall inside a
-    character) and ``kept_sha256``. A null text is an empty one. Keys are unique
-    integers. Strings are compared by 64-bit hashes within their anchor's group.
+    character) and ``kept_sha256``. A null text is an empty one. Keys are integers;
+    rows without a key or with a repeated one are documents of their own. Strings
+    are compared by 64-bit hashes within their anchor's group.
     """
     out = RunFolder(docs.sparkSession, "without_repeats")
     texts = docs.select(F.col(key).cast("long").alias("id"), "text")
+    if not texts.groupBy("id").count().where("count > 1 or id is null").isEmpty():
+        numbered = out.write(texts.select(F.col("id").alias("key"), "text", F.monotonically_increasing_id().alias("id")), "numbered")
+        kept = _without_repeats(out, numbered.select("id", "text"))
+        return numbered.select("id", F.col("key").alias(key)).join(kept, "id").drop("id")
+    return _without_repeats(out, texts).withColumnRenamed("id", key)
+
+
+def _without_repeats(out: RunFolder, texts: DataFrame) -> DataFrame:
+    """:func:`without_repeats` for rows (``id``, ``text``) with unique ids."""
     runs = out.write(map_texts(texts, _runs, "id long, start long, n long, anchor long, name long, recurs boolean"), "runs")
     names = runs.groupBy("anchor", "name").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("first"), F.max("recurs").alias("recurs")
@@ -235,8 +245,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         partly = partly.union(strings.groupBy("part").applyInArrow(_repeated_strings, "id long, start long, n long"))
 
     cut = whole.union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    kept = map_texts(_joined(texts, cut, "left"), _remaining, "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
-    return kept.withColumnRenamed("id", key)
+    return map_texts(_joined(texts, cut, "left"), _remaining, "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,13 @@ def test_strings_of_a_frequent_line_are_sent_once(monkeypatch):
         assert found == want
     # 120 strings of each text are its own at most; the 51 of the line are sent once by each of five portions.
     assert sent[1] == sent[50] <= 100 * 120 + 5 * 51
+
+
+def test_rows_may_share_a_key_or_have_none(spark):
+    rng = np.random.default_rng(3)
+    long, other = ("".join(rng.choice(list("abcde "), n)) for n in (900, 500))
+    rows = [(1, long), (1, "short"), (None, long[200:]), (None, None), (2, other)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.columns[0] == "doc_id"
+    want = [(1, 900, 700), (1, 5, 0), (None, 700, 700), (None, 0, 0), (2, 500, 0)]
+    assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in got.collect()) == Counter(want)
