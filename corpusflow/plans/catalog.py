@@ -8,6 +8,7 @@ from corpusflow.plans import (
     envelope_jobs,
     ingest_jobs,
     listing_jobs,
+    maintenance_jobs,
     retrieve_jobs,
     search_jobs,
     stream_jobs,
@@ -22,6 +23,7 @@ JOBS = {
         envelope_jobs,
         ingest_jobs,
         listing_jobs,
+        maintenance_jobs,
         retrieve_jobs,
         search_jobs,
         stream_jobs,
