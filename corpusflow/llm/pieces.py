@@ -26,10 +26,10 @@ from corpusflow.llm.documents import extended, map_texts, read, with_columns
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Characters that are matched against the vocabulary together.
-INDEX_CHARS = 300_000
+INDEX_CHARS = 200_000
 #: Words whose encoding a Python worker remembers. Beyond this it starts afresh, but keeps
 #: the last such set at hand, so frequent words are not matched again.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 #: A longer word is joined step by step from a heap, not along with the others.
 LONG_WORD = 64
 
