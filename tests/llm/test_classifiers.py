@@ -57,7 +57,7 @@ def test_rule_counts_and_host_verdicts(spark):
     texts = [None, "", " \n ", "a b c a b c", "a a a a", "x #1 $2\n\nx #1 $2\nx", "é é 𝒳", "one two three four one two three"]
     docs = spark.createDataFrame([(i, t, None if i % 2 else "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     got = [tuple(r) for r in host_rules.rule_counts(docs).orderBy("doc_id").select("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()]
-    assert got == [(0, 0, 0, 0, 0)] * 3 + [(6, 6, 0, 0, 6), (4, 4, 0, 0, 4), (7, 11, 4, 1, 7), (3, 3, 0, 0, 0), (7, 27, 0, 0, 6)]
+    assert got == [(0, 0, 0, 0, 0)] * 3 + [(6, 6, 0, 0, 6), (4, 4, 0, 0, 4), (7, 11, 4, 1, 7), (3, 3, 0, 0, 0), (7, 26, 0, 0, 6)]
     failed = docs.withColumn("failed", F.col("source").isNotNull())
     hosts = {r["host"]: r for r in host_rules.host_verdicts(failed, "source", "failed").collect()}
     assert hosts[None]["host_failure_rate"] < 0.5 < hosts["host"]["host_failure_rate"]
