@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,6 +26,11 @@ from corpusflow.llm.documents import extended, map_texts, read, with_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 RULES = ("first", "last", "most")
+#: White space of at least this length is cut out before a text is split: the
+#: pattern steps back from its end and would run out of stack on much longer runs.
+LONG_SPACE = 100_000
+_SPACE = re.compile(r"[^\S\x1C-\x1F]+")
+
 
 class Encoder:
     """A byte-level tokenizer that reports where its tokens end."""
@@ -35,10 +41,23 @@ class Encoder:
         for token, rank in table.items():
             self.lengths[rank] = len(token)
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of ``text``."""
+        tokens, done = [], 0
+        for space in _SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+            # The last white space before a word is split off, the rest is merged as one.
+            end = space.end() - (space.end() < len(text))
+            if end - space.start() >= LONG_SPACE:
+                tokens += self.encoding.encode_ordinary(text[done : space.start()])
+                tokens += self.unsplit.encode_ordinary(text[space.start() : end])
+                done = end
+        return tokens + self.encoding.encode_ordinary(text[done:])
 
     def token_ends(self, text: str) -> np.ndarray:
         """Byte position after each token of ``text``."""
-        return np.cumsum(self.lengths[np.array(self.encoding.encode_ordinary(text), dtype=np.int64)])
+        return np.cumsum(self.lengths[np.array(self.encode(text), dtype=np.int64)])
 
 
 @cache
