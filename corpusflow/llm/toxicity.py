@@ -7,6 +7,7 @@ a quotation it counts little, among other abuse it counts more.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ KEPT_EVIDENCE = 0.9
 MIN_TERM_LENGTH, MAX_TERM_LENGTH = 4, 20
 #: Terms of this length and more are also found misspelled.
 MIN_FUZZY_LENGTH = 5
-#: The strongest terms are kept; they bound the size of the lookup table.
+#: Size limit of the lexicon, which every executor holds; a warning tells when terms were left out.
 MAX_TERMS = 500
 THRESHOLD = 0.5
 
@@ -43,7 +44,7 @@ MAX_ABUSE = 20.0
 _NOT_LETTERS = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def learn_terms(labelled: DataFrame) -> dict[str, float]:
+def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, float]:
     """Word beginnings that mark the toxic rows of ``labelled`` (``text``, ``toxic``), with their weights.
 
     Spark counts the documents of every word and sums them over the beginnings
@@ -51,6 +52,8 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     trie as long as one continuation keeps nearly all of its evidence, so a
     fixed word is kept whole and a stem with many endings as the stem. The
     weight is the logarithm of how much more frequent a term is in toxic texts.
+    Beyond ``max_terms`` the terms found in the fewest toxic texts are left out,
+    with a warning.
     """
     n_rows = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), _NOT_LETTERS, -1))
@@ -61,7 +64,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     starts = starts.groupBy(F.substring("word", F.lit(1), F.col("size")).alias("term"))
     starts = starts.agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     marking = (F.col("toxic") >= MIN_TOXIC_WORDS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n"))
-    rows = starts.where(marking).orderBy(F.desc("toxic"), "term").limit(MAX_TERMS * MAX_TERM_LENGTH).collect()
+    rows = starts.where(marking).orderBy(F.desc("toxic"), "term").limit(max_terms * MAX_TERM_LENGTH + 1).collect()
     evidence = {r["term"]: (r["toxic"], r["n"] - r["toxic"]) for r in rows}
     continued = {}
     for term, (toxic, _) in evidence.items():
@@ -74,7 +77,10 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
                 term = continued[term]
             toxic, other = evidence[term]
             weights[term] = float(np.log((toxic + 0.5) / (other + 0.5) * (n_rows.get(0, 0) + 1) / (n_rows.get(1, 0) + 1)))
-    return dict([(term, weight) for term, weight in weights.items() if weight > 0][:MAX_TERMS])
+    found = [(term, weight) for term, weight in weights.items() if weight > 0]
+    if len(found) > max_terms or len(rows) > max_terms * MAX_TERM_LENGTH:
+        warnings.warn(f"the toxicity lexicon is full: only the {max_terms} most frequent terms are kept", stacklevel=2)
+    return dict(found[:max_terms])
 
 
 def mention_weights(text: str, lexicon: LexiconAutomaton) -> tuple[float, float]:
@@ -125,7 +131,7 @@ class ToxicityModel:
         return with_mentions(docs, self.terms).withColumn("score", score).drop("abuse", "misspelled_abuse")
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS) -> ToxicityModel:
     """Learn from up to ``TRAINING_DOCUMENTS`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Without any usable label every text gets the same score of one half or less.
@@ -133,7 +139,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     labelled = RunFolder(docs.sparkSession, "toxicity_model").write(labelled, "labelled")
-    terms = learn_terms(labelled)
+    terms = learn_terms(labelled, max_terms)
     rows = with_mentions(labelled, terms).groupBy(_bounded("abuse"), _bounded("misspelled_abuse"), "toxic").count().collect()
     x = np.array([[r[0], r[1], 1.0] for r in rows]).reshape(-1, 3)
     y, n = np.array([r["toxic"] for r in rows], dtype=float), np.array([r["count"] for r in rows], dtype=float)

@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +57,36 @@ def test_odd_rows_get_scores_and_keep_columns(spark):
     assert all(0 <= r["score"] <= 1 for r in quality.with_score(rows, model).collect())
 
 
+def test_a_full_lexicon_keeps_the_most_frequent_terms_and_warns(spark):
+    # Made-up terms.
+    rows = [(f"grumble {'mutter' if i % 2 else ''}", 1) for i in range(20)] + [("a pleasant walk", 0)] * 20
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    assert set(toxicity.learn_terms(labelled)) == {"grumble", "mutter"}
+    with pytest.warns(UserWarning, match="only the 1 most"):
+        assert set(toxicity.learn_terms(labelled, max_terms=1)) == {"grumble"}
+
+
+def plain_rule_counts(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    times = Counter(windows)
+    repeated = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(3)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    symbols = sum(c in "#*$%&|<>" for c in text or "")
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_rule_counts_equal_a_plain_count(spark, sf_small):
+    rng = random.Random(3)
+    parts = ["a", "b", "é", "𝒳#", "<|>", " ", " ", "  ", "\t", "\n", "\r\n", "\x0b", "\x85", "\u00a0", "\u3000", "\0"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(400)]
+    texts += [None, "", "\n", "a " * 50_000, "x" * 200_000, "$5 & more\n" * 3000]
+    made = spark.createDataFrame([(-i, t) for i, t in enumerate(texts, 1)], "doc_id long, text string")
+    docs = made.unionByName(spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text"))
+    got = {r["doc_id"]: tuple(r)[1:] for r in host_rules.rule_counts(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()}
+    assert got == {r["doc_id"]: plain_rule_counts(r["text"]) for r in docs.collect()}
+
+
 def test_rule_counts_and_host_verdicts(spark):
     texts = [None, "", " \n ", "a b c a b c", "a a a a", "x #1 $2\n\nx #1 $2\nx", "é é 𝒳", "one two three four one two three"]
     docs = spark.createDataFrame([(i, t, None if i % 2 else "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
