@@ -45,7 +45,9 @@ BLOCK_BYTES = 16 * 1024 * 1024
 # Bytes that the centroids of an index may take; every task holds them.
 MAX_CENTROID_BYTES = 256 * 1024 * 1024
 # Scores computed per matrix product (rows x queries), to bound worker memory.
-_CELLS_PER_PRODUCT = 4_000_000
+_CELLS_PER_PRODUCT = 2_000_000
+# Pairs of vectors that are compared one by one at a time.
+_PAIRS_AT_ONCE = 32_000
 
 HITS = "query_id bigint, id string, score double, k int"
 
@@ -90,31 +92,6 @@ def topk(
     return top.select(F.row_number().over(Window.orderBy(*rank_order())).alias("rank"), "id", "score")
 
 
-def _select_topk(key: np.ndarray, id_rank: np.ndarray, k: int) -> np.ndarray:
-    """Mask of the k best rows per column by (key desc, id asc); exact under ties."""
-    b = key.shape[0]
-    if b <= k:
-        return np.ones(key.shape, dtype=bool)
-    thr = -np.partition(-key, k - 1, axis=0)[k - 1]
-    gt = key > thr
-    eq = key == thr
-    need = k - gt.sum(axis=0)
-    mask = gt | eq
-    for j in np.nonzero(eq.sum(axis=0) > need)[0]:
-        tied = np.nonzero(eq[:, j])[0]
-        keep = tied[np.argsort(id_rank[tied], kind="stable")[: need[j]]]
-        col = gt[:, j].copy()
-        col[keep] = True
-        mask[:, j] = col
-    return mask
-
-
-def _k_groups(qk: np.ndarray, cols: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Split query columns into groups sharing a power-of-two k at least their own k."""
-    bucket = np.left_shift(1, np.ceil(np.log2(np.maximum(qk[cols], 1))).astype(np.int64))
-    return [(int(b), cols[bucket == b]) for b in np.unique(bucket)]
-
-
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows; a null element is NaN."""
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(vectors), -1)
@@ -164,43 +141,96 @@ def _query_blocks(queries: DataFrame, by: str, block_bytes: int) -> DataFrame:
     return checkpoint(blocks.withColumnRenamed("vectors", "query_vectors"))
 
 
-def _scores(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
-    """For each pair of blocks, in bounded steps: queries' ids and values, the documents' ids, and a column of scores per query."""
+def _unit_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows scaled to unit length, in single precision, and which rows have a direction; the others become zero."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
+    directed = np.isfinite(lengths) & (lengths > 0.0)
+    units = np.zeros_like(vectors)
+    np.divide(vectors, lengths[:, None], out=units, where=directed[:, None], casting="same_kind")
+    return units, directed
+
+
+def _cosines(a: np.ndarray, b: np.ndarray, rows_a: np.ndarray, rows_b: np.ndarray) -> np.ndarray:
+    """Cosines in double precision of the listed pairs of rows."""
+    out = np.empty(len(rows_a))
+    for first in range(0, len(out), _PAIRS_AT_ONCE):
+        part = slice(first, first + _PAIRS_AT_ONCE)
+        x, y = a[rows_a[part]].astype(np.float64), b[rows_b[part]].astype(np.float64)
+        dot = lambda u, v: np.einsum("ij,ij->i", u, v)
+        out[part] = dot(x, y) / (np.sqrt(dot(x, x)) * np.sqrt(dot(y, y)))
+    return out
+
+
+def _least_of_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row a bound that at least ``k`` of its scores reach, close to its ``k``-th best."""
+    width = scores.shape[1]
+    groups = 16 * k
+    if width > 2 * groups:
+        # The k best of the groups' maxima are k different scores.
+        whole = width // groups * groups
+        scores = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
+    return np.partition(scores, scores.shape[1] - k, axis=1)[:, -k]
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+    """For each pair of blocks: the documents' ids and vectors, the queries' ids, values and vectors."""
     for batch in batches:
         for row in range(batch.num_rows):
-            side = lambda name: np.frombuffer(batch.column(name)[row].as_buffer(), dtype=np.float32).reshape(-1, dim).astype(np.float64)
-            documents, queries = side("vectors"), side("query_vectors")
-            lengths, query_lengths = np.linalg.norm(documents, axis=1), np.linalg.norm(queries, axis=1)
+            side = lambda name: np.frombuffer(batch.column(name)[row].as_buffer(), dtype=np.float32).reshape(-1, dim)
             ids, query_ids, values = (batch.column(name)[row].values for name in ("ids", "query_ids", "values"))
-            query_ids, values = query_ids.to_numpy(), values.to_numpy()
-            steps = _row_steps(len(queries), len(documents))
-            for first in steps:
-                part = slice(first, first + steps.step)
-                denominator = lengths[:, None] * query_lengths[None, part]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    scores = np.where(denominator == 0.0, np.nan, documents @ queries[part].T / denominator)
-                yield query_ids[part], values[part], ids, scores
+            yield ids, side("vectors"), query_ids, values.to_numpy(), side("query_vectors")
 
 
 def _best(dim: int):
-    """Per pair of blocks the best documents of each query, at least as many as it wants."""
+    """Per pair of blocks the best documents of each query, as many as it wants.
+
+    Single precision finds the documents that may be among them; only those are
+    scored in double precision and ranked.
+    """
+    # Twice the largest error of a product of two unit vectors in single precision.
+    margin = np.float32(2.5e-7 * (dim + 8))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for query_ids, wanted, ids, scores in _scores(batches, dim):
+        for ids, documents, query_ids, wanted, queries in _pairs(batches, dim):
             names = ids.to_numpy(zero_copy_only=False)
             id_rank = np.empty(len(names), dtype=np.int64)
             id_rank[np.argsort(names, kind="stable")] = np.arange(len(names))
-            wanted = wanted.astype(np.int32)
-            key = np.where(np.isnan(scores), -np.inf, scores)
-            for k, columns in _k_groups(wanted, np.arange(len(query_ids))):
-                row, column = np.nonzero(_select_topk(key[:, columns], id_rank, k))
-                column = columns[column]
-                score = scores[row, column]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[column]), ids.take(pa.array(row)), pa.array(score, mask=np.isnan(score)), pa.array(wanted[column])],
+            wanted = np.minimum(wanted, np.iinfo(np.int32).max).astype(np.int32)
+            units, directed = _unit_rows(documents)
+            query_units, asked = _unit_rows(queries)
+            scored = np.flatnonzero(directed)
+            units = units[scored].T
+            by_id = np.argsort(id_rank)
+            undirected = by_id[~directed[by_id]]
+
+            def hits(query: np.ndarray, document: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays(
+                    [query_ids.take(pa.array(query)), ids.take(pa.array(document)), pa.array(score, mask=np.isnan(score)), pa.array(wanted[query])],
                     names=["query_id", "id", "score", "k"],
                 )
 
+            # Queries that want about as many documents are ranked together.
+            power = np.ceil(np.log2(np.maximum(wanted, 1))).astype(np.int64)
+            for exponent in np.unique(power).tolist():
+                k, same = 1 << exponent, np.flatnonzero(power == exponent)
+                # Without a score, documents rank by id, after all that have one.
+                for some, last in ((same[asked[same]], undirected[: max(0, k - len(scored))]), (same[~asked[same]], by_id[:k])):
+                    for first in (steps := _row_steps(len(some) if len(last) else 0, len(last))):
+                        part = some[first : first + steps.step]
+                        yield hits(np.repeat(part, len(last)), np.tile(last, len(part)), np.full(len(part) * len(last), np.nan))
+                same = same[asked[same]]
+                for first in (steps := _row_steps(len(same) if len(scored) else 0, len(scored))):
+                    part = same[first : first + steps.step]
+                    scores = query_units[part] @ units
+                    least = _least_of_best(scores, min(k, len(scored))) - margin
+                    query, document = np.divmod(np.flatnonzero(scores >= least[:, None]), len(scored))
+                    query, document = part[query], scored[document]
+                    score = _cosines(queries, documents, query, document)
+                    order = np.lexsort((id_rank[document], -score, query))
+                    query, document, score = query[order], document[order], score[order]
+                    keep = np.arange(len(query)) - np.searchsorted(query, query) < wanted[query]
+                    yield hits(query[keep], document[keep], score[keep])
+
     return run
 
 
@@ -264,9 +294,14 @@ def higher_scores(corpus: DataFrame, queries: DataFrame, dim: int = S.DECLARED_D
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for query_ids, least, _, scores in _scores(batches, dim):
-            counts = np.count_nonzero(scores > least + margin, axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(counts)], names=["query_id", "higher"])
+        for _, documents, query_ids, least, queries in _pairs(batches, dim):
+            with np.errstate(divide="ignore", invalid="ignore"):
+                documents, queries = (x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True) for x in (documents, queries))
+            counts = np.zeros(len(queries), dtype=np.int64)
+            for first in (steps := _row_steps(len(queries), len(documents))):
+                part = slice(first, first + steps.step)
+                counts[part] = np.count_nonzero(queries[part] @ documents.T > (least[part] + margin)[:, None], axis=1)
+            yield pa.RecordBatch.from_arrays([query_ids, pa.array(counts)], names=["query_id", "higher"])
 
     pairs = _grid(corpus, queries.select("query_id", F.col("score").alias("value"), "embedding"), dim, block_bytes)
     return pairs.mapInArrow(run, "query_id bigint, higher bigint").groupBy("query_id").agg(F.sum("higher").alias("higher"))

@@ -1,4 +1,8 @@
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpusflow.functions.text import content_id
@@ -103,3 +107,33 @@ def test_higher_scores_count_over_all_blocks(spark, vectors):
     got = {r["query_id"]: r["higher"] for r in SR.higher_scores(corpus, queries, DIM, block_bytes=7 * 4 * DIM).collect()}
     scores = [np.dot(query, v) / np.linalg.norm(query) / np.linalg.norm(np.float32(v)) for v in vectors.values()]
     assert got == {i: sum(x > s for x in scores) for i, s in enumerate((-1.0, 0.0, 0.5, 2.0))}
+
+
+def _pair_of_blocks(documents, queries, wanted):
+    lists = lambda x: pa.array([list(x)])
+    return pa.RecordBatch.from_arrays(
+        [lists(f"{i:06d}" for i in range(len(documents))), pa.array([documents.tobytes()]), lists(range(len(queries))), lists(map(float, wanted)), pa.array([queries.tobytes()])],
+        names=["ids", "vectors", "query_ids", "values", "query_vectors"],
+    )
+
+
+def test_the_best_of_a_pair_of_blocks_are_exact():
+    rng = np.random.default_rng(3)
+    documents, queries = rng.normal(size=(3000, DIM)).astype(np.float32), rng.normal(size=(40, DIM)).astype(np.float32)
+    # Closer together than single precision tells apart, equal, and without a direction.
+    documents[:600] = queries[0] + rng.normal(size=(600, DIM)).astype(np.float32) * np.float32(1e-5)
+    documents[600:900] = documents[0]
+    documents[900:905] = 0
+    queries[1] = 0
+    wanted = [(1, 5, 10, 50, 3001)[i % 5] for i in range(40)]
+    found = pa.Table.from_batches(SR._best(DIM)(iter([_pair_of_blocks(documents, queries, wanted)]))).to_pandas()
+    a, b = documents.astype(np.float64), queries.astype(np.float64)
+    for i, k in enumerate(wanted):
+        lengths = np.sqrt(np.einsum("ij,ij->i", a, a)) * np.sqrt(np.einsum("i,i->", b[i], b[i]))
+        with np.errstate(invalid="ignore"):
+            score = np.einsum("ij,ij->i", a, np.broadcast_to(b[i], a.shape)) / lengths
+        got = found[found["query_id"] == i].sort_values(["score", "id"], ascending=[False, True], na_position="last").head(k)
+        expected = np.sort(np.where(np.isnan(score), -2, score))[::-1][:k]
+        assert len(got) == min(k, 3000) == got["id"].nunique()
+        np.testing.assert_allclose(got["score"].fillna(-2), expected, atol=1e-14)
+        np.testing.assert_allclose(got["score"].fillna(-2), np.where(np.isnan(score), -2, score)[got["id"].astype(int)], atol=1e-14)
