@@ -40,7 +40,8 @@ from corpusflow.functions import vectors as V
 from corpusflow.session import ship_package
 from corpusflow.sources.store import checkpoint
 
-# Bytes of the vectors in one block; a task holds one block of each side at a time.
+# Bytes of the vectors in one block of documents; blocks of queries hold a quarter of it,
+# since every block of documents meets all of them.
 BLOCK_BYTES = 16 * 1024 * 1024
 # Bytes that the centroids of an index may take; every task holds them.
 MAX_CENTROID_BYTES = 256 * 1024 * 1024
@@ -255,7 +256,7 @@ def _grid(corpus: DataFrame, queries: DataFrame, dim: int, block_bytes: int) ->
     documents = _corpus_blocks(corpus.where(V.well_formed("embedding", dim)).select(everywhere, "id", "embedding"), block_bytes)
     asked = queries.where(F.size("embedding") == dim).select(everywhere, "query_id", "value", "embedding")
     # Executors fetch the written query blocks themselves; a broadcast would collect them first.
-    return documents.drop("cell").crossJoin(_query_blocks(asked, "query_id", block_bytes).drop("cell").hint("shuffle_replicate_nl"))
+    return documents.drop("cell").crossJoin(_query_blocks(asked, "query_id", block_bytes // 4).drop("cell").hint("shuffle_replicate_nl"))
 
 
 def knn(
@@ -557,7 +558,7 @@ def ivf_search(
         _probe_kernel(cbc, n_probe), "query_id bigint, embedding array<float>, cells array<int>"
     )
     asked = probed.select(F.explode("cells").alias("cell"), "query_id", F.lit(k).alias("value"), "embedding")
-    asked = _query_blocks(asked, "cell", block_bytes)
+    asked = _query_blocks(asked, "cell", block_bytes // 4)
     # At most one row per cell; as literals they keep Spark from reading other cells.
     wanted = [r["cell"] for r in asked.select("cell").distinct().collect()]
     documents = _corpus_blocks(index.where(F.col("cell").isin(wanted)), block_bytes)

@@ -137,3 +137,15 @@ def test_the_best_of_a_pair_of_blocks_are_exact():
         assert len(got) == min(k, 3000) == got["id"].nunique()
         np.testing.assert_allclose(got["score"].fillna(-2), expected, atol=1e-14)
         np.testing.assert_allclose(got["score"].fillna(-2), np.where(np.isnan(score), -2, score)[got["id"].astype(int)], atol=1e-14)
+
+
+def test_a_pair_of_full_blocks_needs_little_memory():
+    rng = np.random.default_rng(4)
+    documents, queries = rng.normal(size=(SR.BLOCK_BYTES // 256, 64)).astype(np.float32), rng.normal(size=(100, 64)).astype(np.float32)
+    batch = _pair_of_blocks(documents, queries, [10] * 100)
+    tracemalloc.start()
+    try:
+        assert sum(x.num_rows for x in SR._best(64)(iter([batch]))) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 8 * SR.BLOCK_BYTES
+    finally:
+        tracemalloc.stop()
