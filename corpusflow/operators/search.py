@@ -318,6 +318,11 @@ def unit_vectors(corpus: DataFrame, dim: int = S.DECLARED_DIM) -> DataFrame:
     return vecs.select("id", "embedding", F.transform("embedding", lambda x: x.cast("double") / n).alias("unit"))
 
 
+# Centroids that differ by no more than this in any element are the same.
+_SAME_CENTROID = 1e-13
+# Groups of cells whose sums are added up by one call each.
+_CELL_GROUPS = 64
+
 _STATS = T.StructType(
     [
         T.StructField("cell", T.IntegerType()),
@@ -391,6 +396,21 @@ def _lloyd_step(bc):
     return run
 
 
+def _moved_centroids(bc):
+    """Per group of cells: every cell with members, and the mean of its vectors if it is not the centroid already."""
+
+    def run(stats: pa.Table) -> pa.Table:
+        cell, n = stats["cell"].to_numpy(), stats["n"].to_numpy()
+        order = np.argsort(cell, kind="stable")
+        cells, starts = np.unique(cell[order], return_index=True)
+        sums = stats["sums"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
+        means = np.add.reduceat(sums[order], starts, axis=0) / np.add.reduceat(n[order], starts)[:, None]
+        moved = np.max(np.abs(means - bc.value[cells]), axis=1) > _SAME_CENTROID
+        return pa.table({"cell": pa.array(cells, pa.int32()), "centroid": pa.array([m.tobytes() if x else None for m, x in zip(means, moved)], pa.binary())})
+
+    return run
+
+
 def nearest_cells(corpus: DataFrame, centroids: DataFrame, dim: int = S.DECLARED_DIM) -> DataFrame:
     """The searchable vectors of ``corpus``, each with the cell of its most similar centroid: (``id``, ``cell``, ``embedding``)."""
     rows = centroids.orderBy("cell").collect()
@@ -456,22 +476,14 @@ def build_ivf(
     for _ in count() if max_iter is None else range(max_iter):
         bc = spark.sparkContext.broadcast(cents)
         stats = units.select("unit").mapInPandas(_lloyd_step(bc), _STATS).persist()
-        members = (
-            stats.where(F.col("cell") >= 0)
-            .select("cell", "n", F.posexplode("sums").alias("pos", "v"))
-            .groupBy("cell", "pos")
-            .agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
-            .collect()
-        )
-        sums = np.zeros_like(cents)
-        counts = np.zeros(C, dtype=np.int64)
-        for r in members:
-            sums[r["cell"], r["pos"]] = r["v"]
-            if r["pos"] == 0:
-                counts[r["cell"]] = r["n"]
+        # Only centroids that still move come back, as bytes: late passes move few.
+        members = stats.where(F.col("cell") >= 0).groupBy(F.pmod("cell", F.lit(_CELL_GROUPS))).applyInArrow(_moved_centroids(bc), "cell int, centroid binary").collect()
         new = cents.copy()
-        filled = counts > 0
-        new[filled] = sums[filled] / counts[filled][:, None]
+        filled = np.zeros(C, dtype=bool)
+        for r in members:
+            filled[r["cell"]] = True
+            if r["centroid"] is not None:
+                new[r["cell"]] = np.frombuffer(r["centroid"])
         empty = np.nonzero(~filled)[0]
         if len(empty):
             # Re-seed empty cells with the worst-fitting vectors (one per batch).
@@ -480,7 +492,7 @@ def build_ivf(
                 new[c] = np.array(worst[i]["sums"], dtype=np.float64)
         stats.unpersist()
         bc.unpersist()
-        done = len(empty) == 0 and np.max(np.abs(new - cents)) <= 1e-13
+        done = len(empty) == 0 and np.array_equal(new, cents)
         cents = new
         if done:
             stable = True

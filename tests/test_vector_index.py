@@ -149,3 +149,10 @@ def test_a_pair_of_full_blocks_needs_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 8 * SR.BLOCK_BYTES
     finally:
         tracemalloc.stop()
+
+
+def test_centroids_that_stay_are_not_sent_back():
+    centroids = np.array([[1.0, 0.0], [0.0, 1.0], [0.6, 0.8]])
+    stats = pa.table({"cell": pa.array([0, 1, 0], pa.int32()), "n": [1, 2, 1], "sums": [[1.0, 0.0], [1.0, 1.0], [1.0, 0.0]]})
+    moved = SR._moved_centroids(SimpleNamespace(value=centroids))(stats).to_pylist()
+    assert [(r["cell"], r["centroid"] and np.frombuffer(r["centroid"]).tolist()) for r in moved] == [(0, None), (1, [0.5, 0.5])]
