@@ -4,7 +4,7 @@
   expressions; Spark cuts the top k per partition before merging
   (``TakeOrderedAndProject``), so only ``k`` rows per partition move.
 * :func:`knn` ranks the corpus against a whole table of query vectors. Both are
-  packed into blocks of bounded size and Spark joins every corpus block with
+  packed once into blocks of bounded size and Spark joins every corpus block with
   every query block; a pair of blocks is scored with one matrix product and only
   its partial top k per query leaves the task. A group-limited window then keeps
   the global top k per query. The corpus is never shuffled, query vectors never
@@ -29,9 +29,10 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,18 +96,21 @@ def topk(
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows; a null element is NaN."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float32, copy=False).reshape(len(vectors), -1)
 
 
 def _packed(names: dict[str, str], block_bytes: int):
     """Pack consecutive rows of one ``cell`` into blocks: the named columns as lists, the vectors as bytes."""
 
     def block(rows: list[pa.RecordBatch], cell: int) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        table = table.filter(pa.array(table["cell"].to_numpy() == cell)).combine_chunks().to_batches()[0]
+        table = pa.Table.from_batches(rows)
+        own = table["cell"].to_numpy() == cell
+        table = (table if own.all() else table.filter(pa.array(own))).combine_chunks().to_batches()[0]
         lists = [pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table.column(name)) for name in names]
-        vectors = _matrix(table.column("embedding")).tobytes()
-        return pa.RecordBatch.from_arrays([pa.array([cell], pa.int32()), *lists, pa.array([vectors], pa.large_binary()).cast(pa.binary())], names=["cell", *names.values(), "vectors"])
+        vectors = _matrix(table.column("embedding"))
+        # The matrix itself as one binary value, without a copy.
+        packed = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, vectors.nbytes], dtype=np.int32)), pa.py_buffer(vectors)])
+        return pa.RecordBatch.from_arrays([pa.array([cell], pa.int32()), *lists, packed], names=["cell", *names.values(), "vectors"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -193,15 +197,14 @@ def _best(dim: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, documents, query_ids, wanted, queries in _pairs(batches, dim):
-            names = ids.to_numpy(zero_copy_only=False)
-            id_rank = np.empty(len(names), dtype=np.int64)
-            id_rank[np.argsort(names, kind="stable")] = np.arange(len(names))
+            by_id = pc.array_sort_indices(ids, null_placement="at_start").to_numpy().astype(np.int64)
+            id_rank = np.empty(len(by_id), dtype=np.int64)
+            id_rank[by_id] = np.arange(len(by_id))
             wanted = np.minimum(wanted, np.iinfo(np.int32).max).astype(np.int32)
             units, directed = _unit_rows(documents)
             query_units, asked = _unit_rows(queries)
             scored = np.flatnonzero(directed)
-            units = units[scored].T
-            by_id = np.argsort(id_rank)
+            units = (units if directed.all() else units[scored]).T
             undirected = by_id[~directed[by_id]]
 
             def hits(query: np.ndarray, document: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
@@ -249,12 +252,25 @@ def final_topk(candidates: DataFrame, k: int, per_query: bool = False) -> DataFr
     return candidates.withColumn("rank", F.row_number().over(w)).where(keep).select("query_id", "rank", "id", "score")
 
 
+def _send_single_pairs(spark: SparkSession) -> None:
+    """Hand a Python worker one full pair of blocks at a time, not as many as fill Spark's usual batch.
+
+    The batch size is a setting of the session; one that the session already has stays.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BLOCK_BYTES))
+
+
 def _grid(corpus: DataFrame, queries: DataFrame, dim: int, block_bytes: int) -> DataFrame:
     """Every block of well-formed corpus vectors with every block of ``queries`` (``query_id``, ``value``, ``embedding``)."""
     ship_package(corpus.sparkSession)
+    _send_single_pairs(corpus.sparkSession)
     everywhere = F.lit(0).alias("cell")
     documents = _corpus_blocks(corpus.where(V.well_formed("embedding", dim)).select(everywhere, "id", "embedding"), block_bytes)
     asked = queries.where(F.size("embedding") == dim).select(everywhere, "query_id", "value", "embedding")
+    # Each block of documents is read again for every part of the queries, so it is packed once and written.
+    documents = checkpoint(documents)
     # Executors fetch the written query blocks themselves; a broadcast would collect them first.
     return documents.drop("cell").crossJoin(_query_blocks(asked, "query_id", block_bytes // 4).drop("cell").hint("shuffle_replicate_nl"))
 
@@ -563,6 +579,7 @@ def ivf_search(
     if k <= 0:
         return _empty_hits(spark)
     ship_package(spark)
+    _send_single_pairs(spark)
     cent_rows = centroids.orderBy("cell").collect()
     cents = np.array([r["centroid"] for r in cent_rows], dtype=np.float64)
     cbc = spark.sparkContext.broadcast(cents)

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpusflow.functions.text import content_id
 from corpusflow.operators import search as SR
@@ -151,6 +152,27 @@ def test_a_pair_of_full_blocks_needs_little_memory():
         tracemalloc.stop()
 
 
+def test_documents_are_packed_once_and_reach_a_worker_pair_by_pair(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    held = spark.conf.get(setting, None)
+    spark.conf.unset(setting)
+    size = 4 * DIM * 20
+    monkeypatch.setattr(SR, "BLOCK_BYTES", size)
+    vectors = F.array(*[(F.col("id") + i).cast("float") for i in range(DIM)]).alias("embedding")
+    corpus = spark.range(100).coalesce(1).select(F.col("id").cast("string").alias("id"), vectors)
+    queries = spark.range(20).select(F.col("id").alias("query_id"), F.lit(3).alias("value"), vectors)
+    try:
+        pairs = SR._grid(corpus, queries, DIM, size)
+        assert "MapInArrow" not in pairs._jdf.queryExecution().executedPlan().toString()
+        count = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+        batches = [r["n"] for r in pairs.mapInArrow(count, "n long").collect()]
+        assert sum(batches) >= 5 * 4 and max(batches) == 1
+    finally:
+        spark.conf.unset(setting)
+        if held is not None:
+            spark.conf.set(setting, held)
+
+
 def test_centroids_that_stay_are_not_sent_back():
     centroids = np.array([[1.0, 0.0], [0.0, 1.0], [0.6, 0.8]])
     stats = pa.table({"cell": pa.array([0, 1, 0], pa.int32()), "n": [1, 2, 1], "sums": [[1.0, 0.0], [1.0, 1.0], [1.0, 0.0]]})
